@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from homescope.plans import census as C
+from homescope.plans import prices as P
+from homescope.plans import profiles as Z
 from homescope.plans import recommend as R
 from homescope.session import fresh_dir
 from homescope.sources.tables import Tables
@@ -168,3 +170,108 @@ def recommendation_rank_trend(spark: SparkSession, source_dir: str) -> DataFrame
     report = _rank_report(t).select("zipcode", "years", "metric", "rank", "out_of", "caption")
     return ok.join(report, "zipcode").select(
         "request_id", "zipcode", "years", "metric", "rank", "out_of", "caption")
+
+
+# -- prices -----------------------------------------------------------------
+
+def _history(t: Tables) -> DataFrame:
+    return P.price_history(t["price_census"])
+
+
+def price_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _history(Tables(spark, source_dir))
+
+
+def price_trend_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ZIP-year HPI and change with the metro's chart range; stored by metro."""
+    t = Tables(spark, source_dir)
+    report = P.price_trend_report(_history(t), P.hpi_range(t["price_census"]))
+    return _write_read(spark, report, "price_trend_report", ["cbsa"])
+
+
+def hpi_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.hpi_series(_history(Tables(spark, source_dir)))
+
+
+def hpi_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.hpi_range(Tables(spark, source_dir)["price_census"])
+
+
+def zip_price_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return P.zip_price_change(_history(t), P.focus_zips(_scored(t)))
+
+
+def recommendation_price_context(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return P.recommendation_price_context(_history(t), P.focus_zips(_scored(t)))
+
+
+def price_change_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.price_change_consistency(Tables(spark, source_dir)["price_census"])
+
+
+def zip_price_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.zip_price_growth(Tables(spark, source_dir)["price_census"])
+
+
+def metro_hpi_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.metro_hpi_by_year(Tables(spark, source_dir)["price_census"])
+
+
+def price_change_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    return P.price_change_rank(_history(Tables(spark, source_dir)))
+
+
+# -- profiles ---------------------------------------------------------------
+
+def _facts(t: Tables) -> DataFrame:
+    enrichment = Z.yelp_zip_enrichment(t["yelp_zc"], t["listing"])
+    return Z.area_facts(t["census_final_2020"], enrichment, t["accessibility_enriched"],
+                        t["zipcode_level_listing_detail"], t["listings_enriched_final"])
+
+
+def yelp_zip_enrichment(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return Z.yelp_zip_enrichment(t["yelp_zc"], t["listing"])
+
+
+def business_density(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Z.business_density(Tables(spark, source_dir)["yelp_zc"])
+
+
+def area_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _facts(Tables(spark, source_dir)).select("zipcode", "cbsa", "d", "s", "joined")
+
+
+def zip_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Z.zip_profile(_facts(Tables(spark, source_dir)))
+
+
+def metro_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Z.metro_profile(_facts(Tables(spark, source_dir)))
+
+
+def metro_profile_mean(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Z.metro_profile_mean(_facts(Tables(spark, source_dir)))
+
+
+def _scorecard(t: Tables) -> DataFrame:
+    facts = _facts(t)
+    return Z.zip_scorecard(Z.zip_profile(facts), Z.metro_profile(facts))
+
+
+def zip_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Compare every joinable ZIP with its metro; store the table by ZIP and metric."""
+    card = _scorecard(Tables(spark, source_dir)).repartition("zipcode").sortWithinPartitions(
+        "zipcode", "metric")
+    return _write_read(spark, card, "zip_scorecard")
+
+
+def recommendation_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return Z.recommendation_scorecard(_scored(t), _scorecard(t))
+
+
+def school_rating_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    return Z.school_rating_summary(Tables(spark, source_dir)["listings_enriched_final"])
