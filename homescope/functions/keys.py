@@ -61,3 +61,15 @@ def address_key(street: Column | str, zipcode: Column | str) -> Column:
     s = F.regexp_replace(F.lower(strip_space(street)), r"\s+", " ")
     z = zip5(zipcode)
     return F.when(s.isNotNull() & z.isNotNull(), F.concat_ws("|", s, z))
+
+
+# The same ZIP5 rule as SQL text, for reference queries run outside Spark.
+_STRIPPED = "regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
+ZIP5_SQL = (f"CASE WHEN regexp_matches({_STRIPPED}, '^[0-9]{{{{1,5}}}}$') "
+            f"THEN lpad({_STRIPPED}, 5, '0') "
+            f"WHEN regexp_matches({_STRIPPED}, '^[0-9]{{{{5}}}}-[0-9]{{{{4}}}}$') "
+            f"THEN substr({_STRIPPED}, 1, 5) END")
+
+
+def zip5_sql(x: str) -> str:
+    return ZIP5_SQL.format(x=x)

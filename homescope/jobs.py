@@ -12,11 +12,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from homescope.plans import census as C
+from homescope.plans import entities as N
+from homescope.plans import estimates as E
+from homescope.plans import places as L
 from homescope.plans import prices as P
 from homescope.plans import profiles as Z
 from homescope.plans import recommend as R
 from homescope.session import fresh_dir
-from homescope.sources.tables import Tables
+from homescope.sources import curate as Q
+from homescope.sources.tables import Tables, table_path
+from homescope.streaming import listings as SL
+from homescope.streaming import requests as SR
 
 
 def _write_read(spark: SparkSession, df: DataFrame, name: str,
@@ -275,3 +281,116 @@ def recommendation_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def school_rating_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     return Z.school_rating_summary(Tables(spark, source_dir)["listings_enriched_final"])
+
+
+# -- listings and businesses ------------------------------------------------
+
+def _current(t: Tables) -> DataFrame:
+    return L.current_listings(t["listing"])
+
+
+def listing_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Merge the listing feed into a restart-safe current-listings store.
+
+    Each file of the feed is one batch; the store skips batches it has
+    already committed, so rerunning after a stop neither loses nor repeats
+    a batch.
+    """
+    store = L.ListingStore(spark, fresh_dir(spark, "stores", "listing_upsert"))
+    batch = table_path(source_dir, "listing")
+    store.merge(Tables(spark, source_dir)["listing"], batch)
+    return store.current()
+
+
+def sample_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Up to ten current listings per ZIP; stored as the per-ZIP sample table."""
+    sample = L.sample_listings(_current(Tables(spark, source_dir)))
+    return _write_read(spark, sample, "sample_listings")
+
+
+def top_businesses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each ZIP's ten best food and fun places; stored as the per-ZIP table."""
+    top = L.top_businesses(Tables(spark, source_dir)["yelp_zc"])
+    return _write_read(spark, top, "top_businesses")
+
+
+def business_map_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    return L.business_map_points(L.top_businesses(Tables(spark, source_dir)["yelp_zc"]))
+
+
+def geocode_listings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Coordinates per current listing; without a geocoder table, its ZIP centroid."""
+    t = Tables(spark, source_dir)
+    return L.geocode_listings(_current(t), L.zip_centroids(t["yelp_zc"]))
+
+
+def zip_listing_supply(spark: SparkSession, source_dir: str) -> DataFrame:
+    return L.zip_listing_supply(_current(Tables(spark, source_dir)))
+
+
+# -- curation and audits ------------------------------------------------------
+
+def zip_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return Q.zip_key_audit({name: t[name] for name, _ in Q.AUDITED_KEYS})
+
+
+def load_curated_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Curate all twelve tables into a new shared folder; one summary row per table."""
+    return Q.load_curated_tables(spark, source_dir, fresh_dir(spark, "curated"))
+
+
+# -- estimates and entities ---------------------------------------------------
+
+def approx_distinct_listings_per_zip(spark: SparkSession, source_dir: str) -> DataFrame:
+    return E.approx_distinct_listings_per_zip(Tables(spark, source_dir)["listing"])
+
+
+def approx_metro_price_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    t = Tables(spark, source_dir)
+    return E.approx_metro_price_quantiles(t["zipcode_level_listing_detail"], t["census_final"])
+
+
+def approx_category_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return E.approx_category_counts(Tables(spark, source_dir)["yelp_zc"])
+
+
+def listing_entity_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return N.listing_entity_resolution(Tables(spark, source_dir)["listing"])
+
+
+# -- streams ----------------------------------------------------------------
+
+def recommend_zip_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score the request feed as a stream to its end; return the results table."""
+    t = Tables(spark, source_dir)
+    root = fresh_dir(spark, "streams", "recommend_zip_stream")
+    SR.start_recommend_stream(t.stream("requests"), t["listings_enriched_final"],
+                              t["mapping"], t["mapping_metro"], t["predictions"],
+                              root).awaitTermination()
+    return SR.recommend_stream_results(spark, root)
+
+
+def request_volume_windows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count submissions per metro and hour from the request feed as a stream."""
+    t = Tables(spark, source_dir)
+    root = fresh_dir(spark, "streams", "request_volume_windows")
+    SR.start_request_volume_stream(t.stream("requests"), t["listings_enriched_final"],
+                                   root).awaitTermination()
+    return SR.request_volume_results(spark, root)
+
+
+def listing_stream_current(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Maintain the current-listings table from the listing feed as a stream."""
+    root = fresh_dir(spark, "streams", "listing_stream_current")
+    SL.start_current_listings_stream(Tables(spark, source_dir).stream("listing"),
+                                     root).awaitTermination()
+    return SL.current_listings_results(spark, root)
+
+
+def listing_arrivals_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """New listings per day and source from the listing feed as a stream."""
+    root = fresh_dir(spark, "streams", "listing_arrivals_daily")
+    SL.start_listing_arrivals_stream(Tables(spark, source_dir).stream("listing"),
+                                     root).awaitTermination()
+    return SL.listing_arrivals_results(spark, root)

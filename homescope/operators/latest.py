@@ -19,6 +19,13 @@ def to_state(df: DataFrame, version_col: str) -> DataFrame:
     return df.withColumn("versions_seen", F.array(F.col(version_col)))
 
 
+def preference_order(preference: Sequence[Column], value_cols: Sequence[str]) -> Column:
+    """A struct that sorts rows by ``preference``, then by every value (nulls last)."""
+    ties = [x for c in value_cols
+            for x in (F.col(c).isNull().alias(f"_n_{c}"), F.col(c).alias(f"_v_{c}"))]
+    return F.struct(*[p.alias(f"_p{i}") for i, p in enumerate(preference)], *ties)
+
+
 def reduce_states(states: DataFrame, key: str, preference: Sequence[Column],
                   value_cols: Sequence[str]) -> DataFrame:
     """Keep, per key, the row that sorts first by ``preference``.
@@ -29,9 +36,7 @@ def reduce_states(states: DataFrame, key: str, preference: Sequence[Column],
     Runs as one hash aggregation with map-side partial aggregation.
     """
     cols = [c for c in value_cols if c != key]
-    order = F.struct(*[p.alias(f"_p{i}") for i, p in enumerate(preference)],
-                     *[F.col(c).isNull().alias(f"_n_{c}") for c in cols],
-                     *[F.col(c).alias(f"_v_{c}") for c in cols])
+    order = preference_order(preference, cols)
     agg = states.groupBy(key).agg(
         F.min_by(F.struct(*[F.col(c) for c in cols]), order).alias("_w"),
         F.array_distinct(F.flatten(F.collect_list("versions_seen"))).alias("versions_seen"),

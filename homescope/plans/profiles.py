@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from homescope.constants import BUSINESS_TERMS, SCORECARD_METRICS
-from homescope.functions.keys import norm_term, zip5
+from homescope.functions.keys import norm_term, zip5, zip5_sql
 from homescope.functions.numeric import (
     as_decimal, r2, round_whole, safe_ratio, weighted_mean,
 )
@@ -226,17 +226,6 @@ def school_rating_summary(schools: DataFrame) -> DataFrame:
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB): the plain five-way join the dashboard runs.
 
-_STRIPPED = "regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
-ZIP5_SQL = (f"CASE WHEN regexp_matches({_STRIPPED}, '^[0-9]{{{{1,5}}}}$') "
-            f"THEN lpad({_STRIPPED}, 5, '0') "
-            f"WHEN regexp_matches({_STRIPPED}, '^[0-9]{{{{5}}}}-[0-9]{{{{4}}}}$') "
-            f"THEN substr({_STRIPPED}, 1, 5) END")
-
-
-def zip5_sql(x: str) -> str:
-    return ZIP5_SQL.format(x=x)
-
-
 BUSINESSES_SQL = f"""
 (SELECT DISTINCT {zip5_sql('zipcode')} AS zipcode,
         lower(regexp_replace(term, '^\\s+|\\s+$', '', 'g')) AS term,

@@ -1,0 +1,44 @@
+"""An idempotent micro-batch sink: one folder per batch id, newest version wins.
+
+``foreachBatch`` hands each micro-batch with its id. Writing it to
+``<root>/batch_id=<id>`` in overwrite mode makes a replayed batch (after a
+restart from the checkpoint) replace its own earlier, possibly partial,
+output instead of adding to it. Readers take, per key, the row of the
+highest batch id, which is the latest state of that key.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+
+class UpdateLog:
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+
+    def write(self, batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
+
+    def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
+        """Every logged row with its ``batch_id`` (empty when nothing was logged)."""
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.root)
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if not fs.exists(path):
+            if schema is None:
+                raise ValueError(f"nothing logged under {self.root}")
+            return spark.createDataFrame([], schema.add("batch_id", "long"))
+        return spark.read.parquet(self.root)
+
+    def latest(self, spark: SparkSession, keys: Sequence[str], schema: StructType | None = None
+               ) -> DataFrame:
+        """Per key, the columns of the row from the highest batch id."""
+        rows = self.read(spark, schema)
+        values = [c for c in rows.columns if c not in keys and c != "batch_id"]
+        agg = rows.groupBy(*keys).agg(
+            F.max_by(F.struct(*values), "batch_id").alias("_latest"))
+        return agg.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values])

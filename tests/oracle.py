@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -34,8 +35,11 @@ def _norm(v, digits: int):
         return tuple(_norm(x, digits) for x in v)
     if isinstance(v, dict):
         return tuple((k, _norm(x, digits)) for k, x in v.items())
-    if isinstance(v, pd.Timestamp):
-        return v.tz_localize(None) if v.tzinfo else v
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return pd.Timestamp(v)
+    if isinstance(v, (pd.Timestamp, datetime.datetime)):
+        v = pd.Timestamp(v)
+        return v.tz_convert(None) if v.tzinfo else v
     try:
         if pd.isna(v):
             return None
