@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from homescope.plans import census as C
 from homescope.plans import entities as N
 from homescope.plans import estimates as E
+from homescope.plans import models as M
 from homescope.plans import places as L
 from homescope.plans import prices as P
 from homescope.plans import profiles as Z
@@ -172,10 +173,7 @@ def census_snapshot_consistency(spark: SparkSession, source_dir: str) -> DataFra
 def recommendation_rank_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """The yearly census ranks of each successful request's recommended ZIP."""
     t = Tables(spark, source_dir)
-    ok = R.ok_requests(_scored(t)).select("request_id", "zipcode")
-    report = _rank_report(t).select("zipcode", "years", "metric", "rank", "out_of", "caption")
-    return ok.join(report, "zipcode").select(
-        "request_id", "zipcode", "years", "metric", "rank", "out_of", "caption")
+    return C.recommendation_rank_trend(_scored(t), _rank_report(t))
 
 
 # -- prices -----------------------------------------------------------------
@@ -394,3 +392,21 @@ def listing_arrivals_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     SL.start_listing_arrivals_stream(Tables(spark, source_dir).stream("listing"),
                                      root).awaitTermination()
     return SL.listing_arrivals_results(spark, root)
+
+
+# -- models -----------------------------------------------------------------
+
+def listing_price_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fit the price model on all priced rows; predict every listing-detail row."""
+    t = Tables(spark, source_dir)
+    return M.listing_price_predictions(t["zipcode_level_listing_detail"], t["census_final"])
+
+
+def prediction_grid_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fit the grid model and fill the ZIP of every requested key the grid lacks."""
+    t = Tables(spark, source_dir)
+    encoded = R.encode_preferences(t["requests"], t["listings_enriched_final"], t["mapping"],
+                                   t["mapping_metro"])
+    model = M.fit_grid_model(t["predictions"])
+    missing = M.missing_grid_keys(encoded, t["predictions"])
+    return M.fill_grid(model, missing, t["census_final"])

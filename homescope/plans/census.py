@@ -136,6 +136,18 @@ def rank_movement(ranks: DataFrame) -> DataFrame:
     return out.withColumn("change", F.col("first_rank") - F.col("last_rank"))
 
 
+def recommendation_rank_trend(scored: DataFrame, report: DataFrame) -> DataFrame:
+    """The yearly census ranks of each successful request's recommended ZIP.
+
+    A join on ZIP: a ZIP recommended to a large share of requests is a hot
+    key, which adaptive execution splits across tasks (skew join).
+    """
+    ok = scored.where(F.col("status") == "ok").select("request_id", "zipcode")
+    rows = report.select("zipcode", "years", "metric", "rank", "out_of", "caption")
+    return ok.join(rows, "zipcode").select(
+        "request_id", "zipcode", "years", "metric", "rank", "out_of", "caption")
+
+
 def census_snapshot_consistency(census_2020: DataFrame, panel: DataFrame) -> DataFrame:
     """The 2020 snapshot against the panel's 2020 year, column by column."""
     p2020 = panel.where(F.col("years") == 2020).select(
@@ -233,3 +245,11 @@ CENSUS_SNAPSHOT_CONSISTENCY_SQL = "\nUNION ALL\n".join(
        (s.{m} IS NULL) <> (p.{m} IS NULL) OR coalesce(s.{m} <> p.{m}, false) AS differs
 FROM census_final_2020 s LEFT JOIN (SELECT DISTINCT * FROM census_final WHERE years = 2020) p
   ON s.zipcode = p.zipcode""" for m in SNAPSHOT_METRICS)
+
+
+def recommendation_rank_trend_sql(scored_sql: str) -> str:
+    return f"""
+SELECT s.request_id, r.zipcode, r.years, r.metric, r.rank, r.out_of, r.caption
+FROM ({scored_sql}) s JOIN ({CENSUS_RANK_REPORT_SQL}) r ON s.zipcode = r.zipcode
+WHERE s.status = 'ok'
+"""

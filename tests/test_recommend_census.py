@@ -35,6 +35,7 @@ CENSUS = [
     ("metro_year_census_summary", C.METRO_YEAR_CENSUS_SUMMARY_SQL),
     ("rank_movement", C.RANK_MOVEMENT_SQL),
     ("census_snapshot_consistency", C.CENSUS_SNAPSHOT_CONSISTENCY_SQL),
+    ("recommendation_rank_trend", C.recommendation_rank_trend_sql(R.RECOMMEND_ZIP_BATCH_SQL)),
 ]
 
 
