@@ -30,6 +30,7 @@ def connected_components(edges: DataFrame, item: str, key: str,
     if checkpoint:
         e = e.checkpoint()
     labels = e.groupBy(item).agg(F.min(item).alias("label"))
+    total = _label_sum(labels)
     while True:
         key_label = (e.join(labels, item).groupBy(key)
                      .agg(F.min("label").alias("key_label")))
@@ -41,9 +42,15 @@ def connected_components(edges: DataFrame, item: str, key: str,
                   .select(item, F.least("label", F.coalesce("_ll", "label")).alias("label")))
         if checkpoint:
             jumped = jumped.checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), item)
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
         labels = jumped
-        if changed == 0:
+        # Labels never increase, so an unchanged sum means no label changed.
+        new_total = _label_sum(labels)
+        if new_total == total:
             break
+        total = new_total
     return labels.withColumnRenamed("label", "component")
+
+
+def _label_sum(labels: DataFrame) -> int:
+    """Exact sum of all labels (decimal, so it cannot overflow)."""
+    return labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]

@@ -137,13 +137,16 @@ def metro_profile(facts: DataFrame) -> DataFrame:
 
     The six snapshot values come from the metro's smallest joinable ZIP,
     one deterministic choice for values the dashboard selects without an
-    aggregate.
+    aggregate. Everything is one group-by over the per-ZIP facts.
     """
-    prof = zip_profile(facts)
-    rep = F.min_by(F.struct(*REPRESENTATIVE), F.col("zipcode")).alias("_rep")
-    reps = prof.groupBy("cbsa").agg(rep)
-    weighted = facts.groupBy("cbsa").agg(*_weighted_metro_measures(facts))
-    out = reps.join(weighted, "cbsa")
+    snap = [r2("percent_family_households_final").alias("pct_fam"),
+            r2("median_age_final").alias("val_age"),
+            F.col("majority_industry_final").alias("val_ind"),
+            r2("unemployment_rate_final").alias("pct_unemp"),
+            r2("mean_travel_time_to_work_minutes_final").alias("ind_com"),
+            r2("nat_walk_ind").alias("ind_walk")]
+    rep = F.min_by(F.struct(*snap), F.col("zipcode")).alias("_rep")
+    out = facts.groupBy("cbsa").agg(rep, *_weighted_metro_measures(facts))
     return out.select("cbsa", *[F.col(f"_rep.{c}").alias(c) for c in REPRESENTATIVE],
                       *PROFILE_COLUMNS[len(REPRESENTATIVE):])
 
@@ -197,20 +200,16 @@ def zip_scorecard(zip_prof: DataFrame, metro_prof: DataFrame) -> DataFrame:
 def recommendation_scorecard(scored: DataFrame, scorecard: DataFrame) -> DataFrame:
     """Every scored request with its recommended ZIP's scorecard, never dropping one.
 
-    Successful requests join the scorecard on ZIP (a hot ZIP is split by
-    adaptive skew-join handling); the rest keep one row with null cards and
-    never enter the join, so their null keys do not crowd one partition.
+    One left join on ZIP: successful requests match their ZIP's cards; other
+    requests have no ZIP and keep one row of nulls, as do successful ones
+    whose ZIP has no scorecard. A hot ZIP (or the null-key partition) is
+    split across tasks by adaptive skew-join handling.
     """
     cards = scorecard.select(F.col("zipcode").alias("_sz"), "metric", "value", "metro_value",
                              "delta")
-    ok = scored.where(F.col("status") == "ok")
-    matched = ok.join(cards, ok["zipcode"] == cards["_sz"], "left").drop("_sz")
-    rest = scored.where(F.col("status") != "ok").select(
-        "*", *[F.lit(None).cast(t).alias(c) for c, t in
-               [("metric", "string"), ("value", "double"), ("metro_value", "double"),
-                ("delta", "double")]])
-    cols = ["request_id", "status", "zipcode", "metric", "value", "metro_value", "delta"]
-    return matched.select(*cols).unionByName(rest.select(*cols))
+    cond = (scored["zipcode"] == cards["_sz"]) & (scored["status"] == F.lit("ok"))
+    return scored.join(cards, cond, "left").select(
+        "request_id", "status", "zipcode", "metric", "value", "metro_value", "delta")
 
 
 def school_rating_summary(schools: DataFrame) -> DataFrame:

@@ -29,8 +29,12 @@ STATUSES = ["incomplete", "unknown_metro", "unknown_label", "no_match", "ok"]
 
 
 def unique_requests(requests: DataFrame) -> DataFrame:
-    """One row per request_id: redelivered rows are exact copies."""
-    return requests.dropDuplicates(["request_id"])
+    """One row per request_id: redelivered rows are exact copies.
+
+    Because copies are identical, a plain ``distinct`` (a hash aggregate on
+    the row) de-duplicates them.
+    """
+    return requests.distinct()
 
 
 def _missing(field: str) -> Column:
@@ -93,37 +97,40 @@ def metro_options(mapping_metro: DataFrame) -> DataFrame:
             .select("kind", "cbsa", "dummy", "bucket").distinct())
 
 
-def _global_codes(mapping: DataFrame) -> DataFrame:
-    """(type, bucket) -> smallest code: duplicated labels resolve to one code."""
-    return mapping.groupBy("type", "bucket").agg(F.min("dummy").alias("dummy"))
+def global_dictionary(mapping: DataFrame) -> DataFrame:
+    """One row per label: its smallest code in each of the nine form dictionaries."""
+    return mapping.groupBy("bucket").pivot("type", FORM_TYPES).agg(F.min("dummy"))
 
 
-def _metro_codes(mapping_metro: DataFrame) -> DataFrame:
-    return mapping_metro.groupBy("kind", "cbsa", "bucket").agg(F.min("dummy").alias("dummy"))
+def metro_dictionary(mapping_metro: DataFrame) -> DataFrame:
+    """One row per (metro, label): its smallest price-band and age-band codes."""
+    return mapping_metro.groupBy("cbsa", "bucket").pivot("kind", METRO_KINDS).agg(F.min("dummy"))
 
 
 def with_codes(requests: DataFrame, mapping: DataFrame, mapping_metro: DataFrame) -> DataFrame:
     """Add the eleven grid code columns (null when a label is not in its dictionary).
 
-    Labels match exactly. Each dictionary lookup is a left join against a
-    pre-reduced dictionary (one row per label). The dictionaries are the
-    form's option lists, so the planner sees their measured size and runs
-    all eleven lookups as broadcast hash joins in one pipelined stage, with
+    Labels match exactly. Each dictionary is pivoted to one row per label
+    and every lookup joins that same relation, so the planner broadcasts
+    each dictionary once (measured size: the form's option lists) and all
+    eleven lookups run as broadcast hash joins in one pipelined stage, with
     no shuffle of the requests.
     """
-    codes = _global_codes(mapping)
+    glob = global_dictionary(mapping)
     out = requests
     for field, dtype, grid_col in GLOBAL_PREFERENCES:
-        d = (codes.where(F.col("type") == dtype)
-             .select(F.col("bucket").alias(f"_b_{field}"), F.col("dummy").alias(grid_col)))
-        out = out.join(d, out[field] == d[f"_b_{field}"], "left").drop(f"_b_{field}")
-    metro = _metro_codes(mapping_metro)
+        a = f"g_{field}"
+        cols = [F.col(f"r.`{c}`") for c in out.columns]
+        out = (out.alias("r").join(glob.alias(a), F.col(f"r.{field}") == F.col(f"{a}.bucket"),
+                                   "left")
+               .select(*cols, F.col(f"{a}.{dtype}").alias(grid_col)))
+    metro = metro_dictionary(mapping_metro)
     for field, kind, grid_col in METRO_PREFERENCES:
-        d = (metro.where(F.col("kind") == kind)
-             .select(F.col("cbsa").alias(f"_c_{field}"), F.col("bucket").alias(f"_b_{field}"),
-                     F.col("dummy").alias(grid_col)))
-        cond = (out["cbsa"] == d[f"_c_{field}"]) & (out[field] == d[f"_b_{field}"])
-        out = out.join(d, cond, "left").drop(f"_c_{field}", f"_b_{field}")
+        a = f"m_{field}"
+        cols = [F.col(f"r.`{c}`") for c in out.columns]
+        cond = (F.col("r.cbsa") == F.col(f"{a}.cbsa")) & (F.col(f"r.{field}") == F.col(f"{a}.bucket"))
+        out = (out.alias("r").join(metro.alias(a), cond, "left")
+               .select(*cols, F.col(f"{a}.{kind}").alias(grid_col)))
     return out
 
 
@@ -152,9 +159,11 @@ def score_requests(requests: DataFrame, schools: DataFrame, mapping: DataFrame,
     """Recommend a ZIP for every request: (request_id, cbsa, status, zipcode).
 
     Status is the first of incomplete, unknown_metro, unknown_label,
-    no_match and ok that applies. Only requests that can match are sent to
-    the grid join, so rows with null keys never pile into one shuffle
-    partition.
+    no_match and ok that applies. A request that cannot match has a null in
+    its grid key, so the single left join leaves it unmatched. When the grid
+    is too large to broadcast, those null keys share one shuffle partition;
+    adaptive execution's skew-join handling splits such an oversized
+    partition across tasks.
     """
     r = with_validation(unique_requests(requests))
     r = with_metro(r, schools)
@@ -164,18 +173,12 @@ def score_requests(requests: DataFrame, schools: DataFrame, mapping: DataFrame,
               .when(F.col("cbsa").isNull(), F.lit("unknown_metro"))
               .when(~all_codes, F.lit("unknown_label")))
     r = r.withColumn("status", status)
-    base = r.select("request_id",
-                    F.when(F.col("complete"), F.col("cbsa")).alias("cbsa"),
-                    "status", *GRID_CODE_COLUMNS)
-    settled = base.where(F.col("status").isNotNull()).select(
-        "request_id", "cbsa", "status", F.lit(None).cast("string").alias("zipcode"))
-    open_ = base.where(F.col("status").isNull())
-    matched = open_.join(grid_lookup(predictions), ["cbsa", *GRID_CODE_COLUMNS], "left")
-    matched = matched.select(
-        "request_id", "cbsa",
-        F.when(F.col("pred").isNull(), F.lit("no_match")).otherwise(F.lit("ok")).alias("status"),
-        F.col("pred").alias("zipcode"))
-    return settled.unionByName(matched)
+    joined = r.join(grid_lookup(predictions), ["cbsa", *GRID_CODE_COLUMNS], "left")
+    final = F.coalesce(F.col("status"),
+                       F.when(F.col("pred").isNull(), F.lit("no_match")).otherwise(F.lit("ok")))
+    return joined.select(
+        "request_id", F.when(F.col("complete"), F.col("cbsa")).alias("cbsa"),
+        final.alias("status"), F.col("pred").alias("zipcode"))
 
 
 def ok_requests(scored: DataFrame) -> DataFrame:

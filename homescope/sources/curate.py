@@ -8,6 +8,7 @@ the ZIP column into a five-digit key, sets aside rows without a usable key
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,27 +49,32 @@ def curate(df: DataFrame, has_zip: bool) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
+def _curate_one(spark: SparkSession, source_dir: str, out: str, name: str) -> tuple:
+    raw = read_table(spark, source_dir, name)
+    accepted, rejected = curate(raw, name in ZIP_KEYED_TABLES)
+    accepted.write.mode("errorifexists").parquet(f"{out}/curated/{name}")
+    (rejected.withColumn("table_name", F.lit(name))
+     .write.mode("errorifexists").parquet(f"{out}/quarantine/{name}"))
+    rows_in = raw.count()
+    rejected_n = spark.read.parquet(f"{out}/quarantine/{name}").count()
+    rows_out = spark.read.parquet(f"{out}/curated/{name}").count()
+    return name, rows_in, rejected_n, rows_out
+
+
 def load_curated_tables(spark: SparkSession, source_dir: str, out_dir: str,
-                        names: list[str] | None = None) -> DataFrame:
+                        names: list[str] | None = None, parallel: int = 4) -> DataFrame:
     """Curate every table into ``out_dir`` and return one summary row per table.
 
     Writes ``<out>/curated/<table>`` (distinct accepted rows) and
     ``<out>/quarantine/<table>`` (rejected rows with a ``table_name`` column).
-    The summary counts come from the written copies, not a second pass over
-    the sources.
+    Tables are curated as concurrent Spark jobs, and the summary counts come
+    from the written copies (Parquet footers), not a second pass over the
+    sources.
     """
     out = out_dir.rstrip("/")
-    summaries = []
-    for name in names or TABLE_NAMES:
-        raw = read_table(spark, source_dir, name)
-        accepted, rejected = curate(raw, name in ZIP_KEYED_TABLES)
-        accepted.write.mode("errorifexists").parquet(f"{out}/curated/{name}")
-        (rejected.withColumn("table_name", F.lit(name))
-         .write.mode("errorifexists").parquet(f"{out}/quarantine/{name}"))
-        rows_in = raw.count()
-        rejected_n = spark.read.parquet(f"{out}/quarantine/{name}").count()
-        rows_out = spark.read.parquet(f"{out}/curated/{name}").count()
-        summaries.append((name, rows_in, rejected_n, rows_out))
+    with ThreadPoolExecutor(max_workers=parallel) as pool:
+        summaries = list(pool.map(lambda n: _curate_one(spark, source_dir, out, n),
+                                  names or TABLE_NAMES))
     return spark.createDataFrame(
         summaries, "table_name string, rows_in bigint, rows_rejected bigint, rows_out bigint")
 
