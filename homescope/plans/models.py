@@ -73,7 +73,7 @@ def _price_features(rows: DataFrame, zip_codes: DataFrame, metro_codes: DataFram
     out = out.withColumn("metro_te", metro).withColumn("zip_te", zip_te)
     for c in NUMERIC:
         out = out.withColumn(f"{c}_missing", F.col(c).isNull().cast("double"))
-        out = out.withColumn(c, F.col(c).cast("double"))
+        out = out.withColumn(f"{c}_x", F.col(c).cast("double"))
     return out
 
 
@@ -88,7 +88,7 @@ def fit_price_model(detail: DataFrame, census: DataFrame, reg: float = 0.01) ->
     train = _price_features(rows.drop("log_sqft", "label"), zip_codes, metro_codes, global_mean)
     imputed = [f"{c}_filled" for c in NUMERIC]
     stages = [
-        Imputer(inputCols=NUMERIC, outputCols=imputed, strategy="median"),
+        Imputer(inputCols=[f"{c}_x" for c in NUMERIC], outputCols=imputed, strategy="median"),
         VectorAssembler(inputCols=["zip_te", "metro_te", *imputed,
                                    *[f"{c}_missing" for c in NUMERIC]],
                         outputCol="features"),
