@@ -42,5 +42,5 @@ def format_value(x: Column | str, style: str) -> Column:
         return F.format_number(c, 0)
     if style == "integer":
         # Python's '{:.0f}' rounds half to even, so 4.5 shows as '4'.
-        return F.format_string("%.0f", F.bround(c, 0))
+        return F.format_string("%.0f", F.bround(c.cast("double"), 0))
     raise ValueError(f"unknown style {style!r}")

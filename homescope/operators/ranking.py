@@ -43,3 +43,16 @@ def positions(df: DataFrame, partition_by: Sequence[str], order_by: Sequence[Col
     if limit is not None:
         out = out.where(F.col(position_col) <= limit)
     return out
+
+
+def metric_range(df: DataFrame, keys: Sequence[str], value: str, lower_pad: float,
+                 upper_pad: float) -> DataFrame:
+    """Min and max of ``value`` per key with padded chart bounds (min*lower, max*upper).
+
+    Keys whose values are all null are left out.
+    """
+    v = F.when(~F.isnan(F.col(value)), F.col(value))
+    out = df.groupBy(*keys).agg(F.min(v).alias("min_value"), F.max(v).alias("max_value"))
+    return (out.where(F.col("min_value").isNotNull())
+            .withColumn("lower", F.col("min_value") * F.lit(lower_pad))
+            .withColumn("upper", F.col("max_value") * F.lit(upper_pad)))

@@ -21,15 +21,21 @@ from homescope.operators.ranking import average_rank, positions
 KEYS = ["cbsa", "zipcode", "years"]
 
 
-def census_panel(census: DataFrame) -> DataFrame:
-    """Distinct panel rows; rows equal in (zipcode, years) are copies."""
+def census_panel(census: DataFrame, cbsa: int | None = None) -> DataFrame:
+    """Distinct panel rows, optionally of one metro; rows equal in (zipcode, years) are copies.
+
+    The metro filter is pushed into the Parquet scan.
+    """
+    if cbsa is not None:
+        census = census.where(F.col("cbsa") == F.lit(cbsa))
     return census.dropDuplicates(["zipcode", "years"])
 
 
-def census_long(panel: DataFrame) -> DataFrame:
+def census_long(panel: DataFrame, metrics: list[str] | None = None) -> DataFrame:
     """One row per ZIP, year and metric: (cbsa, zipcode, years, metric, value)."""
-    wide = panel.select(*KEYS, *[F.col(m).cast("double").alias(m) for m in CENSUS_METRIC_COLUMNS])
-    return wide.unpivot(KEYS, CENSUS_METRIC_COLUMNS, "metric", "value")
+    chosen = metrics or CENSUS_METRIC_COLUMNS
+    wide = panel.select(*KEYS, *[F.col(m).cast("double").alias(m) for m in chosen])
+    return wide.unpivot(KEYS, chosen, "metric", "value")
 
 
 def rank_metrics(long: DataFrame) -> DataFrame:
@@ -54,12 +60,16 @@ def _labels(df: DataFrame) -> DataFrame:
     return df.withColumn("label", expr[F.col("metric")])
 
 
-def census_rank_report(ranks: DataFrame, zip_counts: DataFrame) -> DataFrame:
+def census_rank_report(ranks: DataFrame, zip_counts: DataFrame,
+                       focus: str | None = None) -> DataFrame:
     """Ranks with the 'rank R out of N' caption of the dashboard.
 
     N counts the metro's ZIPs over all years (so it can exceed the ZIPs
     ranked in one year); it comes from a per-metro aggregate joined on cbsa.
+    ``focus`` keeps one ZIP's rows (ranks are still computed over its metro).
     """
+    if focus is not None:
+        ranks = ranks.where(F.col("zipcode") == F.lit(focus))
     out = _labels(ranks).withColumn("rank", truncate("rank"))
     out = out.join(zip_counts.select("cbsa", F.col("zips").alias("out_of")), "cbsa", "left")
     caption = rank_caption("label", "zipcode", "rank", "out_of", "years")

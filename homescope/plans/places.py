@@ -14,9 +14,9 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homescope.constants import SAMPLE_LISTINGS, TOP_BUSINESSES
+from homescope.constants import BUSINESS_TERMS, SAMPLE_LISTINGS, TOP_BUSINESSES
 from homescope.functions.keys import strip_space, zip5, zip5_sql
-from homescope.functions.text import full_address
+from homescope.functions.text import format_value, full_address
 from homescope.operators.latest import reduce_states, to_state
 from homescope.operators.ranking import positions
 from homescope.plans.profiles import businesses
@@ -127,29 +127,57 @@ class ListingStore:
         return True
 
 
-def sample_listings(current: DataFrame, n: int = SAMPLE_LISTINGS) -> DataFrame:
-    """Up to n current listings per ZIP in address order, numbered from 1.
+def sample_listings(current: DataFrame, zipcode: str | None = None,
+                    n: int = SAMPLE_LISTINGS) -> DataFrame:
+    """Up to n current listings per ZIP (or of one ZIP) in address order, numbered from 1.
 
     The row_number filter lets Spark cut each ZIP to n rows inside every map
     task before the shuffle, so the hot ZIP ships at most n rows per task.
     """
     rows = current.where(F.col("zipcode").isNotNull())
+    if zipcode is not None:
+        rows = rows.where(F.col("zipcode") == F.lit(zipcode))
     ranked = positions(rows, ["zipcode"],
                        [F.col("streetAddress").asc_nulls_last(), F.col("listing_id").asc()],
                        limit=n)
     return ranked.select("zipcode", "position", "listing_id", *SAMPLE_COLUMNS)
 
 
-def top_businesses(yelp: DataFrame, k: int = TOP_BUSINESSES) -> DataFrame:
-    """Each ZIP's best k food and k fun places: rating, then review count."""
+def top_businesses(yelp: DataFrame, zipcode: str | None = None,
+                   terms: tuple[str, ...] = tuple(BUSINESS_TERMS),
+                   k: int = TOP_BUSINESSES) -> DataFrame:
+    """Each ZIP's (or one ZIP's) best k places per term: rating, then review count."""
     order = [F.col("rating").desc_nulls_last(), F.col("review_count").desc_nulls_last(),
              F.col("name").asc_nulls_last(), F.col("categories").asc_nulls_last(),
              F.col("latitude").asc_nulls_last(), F.col("longitude").asc_nulls_last()]
-    ranked = positions(businesses(yelp), ["zipcode", "term"], order, limit=k)
+    biz = businesses(yelp).where(F.col("term").isin(list(terms)))
+    if zipcode is not None:
+        biz = biz.where(F.col("zipcode") == F.lit(zipcode))
+    ranked = positions(biz, ["zipcode", "term"], order, limit=k)
     return ranked.select("zipcode", "term", "position", "name", "rating", "review_count",
                          "categories", "latitude", "longitude")
 
 
+def listing_table(sample: DataFrame) -> DataFrame:
+    """Listings as the housing tab shows them: display names, whole numbers as text."""
+    return sample.select(
+        "zipcode", "position", F.col("streetAddress").alias("Street Address"), "city", "state",
+        F.col("hometype_cd").alias("Home Type"),
+        format_value("sqft", "integer").alias("Sqft"),
+        format_value("bedrooms", "integer").alias("Bedroom"),
+        format_value("bathrooms", "integer").alias("Bathroom"),
+        format_value("yearbuilt", "integer").alias("Year Built"))
+
+
+def business_table(top: DataFrame) -> DataFrame:
+    """Businesses as the food and fun tabs show them, without ZIP and coordinates."""
+    return top.select(
+        "position", F.col("term").alias("Yelp Category"), F.col("name").alias("Name"),
+        format_value("rating", "integer").alias("Rating"),
+        format_value("review_count", "integer").alias("Review Count"),
+        F.col("categories").alias("Business Categories"))
+
+
 def valid_point(lat: str = "latitude", lon: str = "longitude") -> Column:
     """A usable map point: both coordinates known and latitude not the 0 placeholder."""
     return F.col(lat).isNotNull() & F.col(lon).isNotNull() & (F.col(lat) != 0)

@@ -12,25 +12,25 @@ from pyspark.sql import functions as F
 
 from homescope.constants import HPI_LOWER_PAD, HPI_UPPER_PAD
 from homescope.functions.numeric import nan_to_null, safe_ratio, to_fraction
-from homescope.operators.ranking import average_rank
+from homescope.operators.ranking import average_rank, metric_range
 
 # Largest gap, in percent points, tolerated between a stored and an implied change.
 CHANGE_TOLERANCE = 0.01
 
 
-def price_history(prices: DataFrame) -> DataFrame:
-    """(cbsa, zipcode, years, hpi, change as a fraction)."""
+def price_history(prices: DataFrame, cbsa: int | None = None) -> DataFrame:
+    """(cbsa, zipcode, years, hpi, change as a fraction), optionally of one metro."""
+    if cbsa is not None:
+        prices = prices.where(F.col("cbsa") == F.lit(cbsa))
     return prices.select("cbsa", "zipcode", F.col("year").alias("years"), "hpi",
                          to_fraction("change").alias("change"))
 
 
 def hpi_range(prices: DataFrame) -> DataFrame:
     """Each metro's HPI min and max over all ZIPs and years, with chart bounds."""
-    hpi = nan_to_null("hpi")
-    out = prices.groupBy("cbsa").agg(F.min(hpi).alias("min_hpi"), F.max(hpi).alias("max_hpi"))
-    return (out.where(F.col("min_hpi").isNotNull())
-            .withColumn("lower", F.col("min_hpi") * F.lit(HPI_LOWER_PAD))
-            .withColumn("upper", F.col("max_hpi") * F.lit(HPI_UPPER_PAD)))
+    out = metric_range(prices, ["cbsa"], "hpi", HPI_LOWER_PAD, HPI_UPPER_PAD)
+    return out.select("cbsa", F.col("min_value").alias("min_hpi"),
+                      F.col("max_value").alias("max_hpi"), "lower", "upper")
 
 
 def price_trend_report(history: DataFrame, ranges: DataFrame) -> DataFrame:
@@ -52,13 +52,21 @@ def hpi_series(history: DataFrame) -> DataFrame:
 
 
 def focus_zips(scored: DataFrame) -> DataFrame:
-    """Distinct ZIPs recommended to some request."""
+    """Distinct ZIPs recommended to some request (at most one row per ZIP code)."""
     return scored.where(F.col("status") == "ok").select("zipcode").distinct()
 
 
 def zip_price_change(history: DataFrame, focus: DataFrame) -> DataFrame:
     """The annual price changes of the focus ZIPs (semi-join, no duplication)."""
-    return history.join(focus, "zipcode", "left_semi").select("zipcode", "years", "change")
+    return (history.join(F.broadcast(focus), "zipcode", "left_semi")
+            .select("zipcode", "years", "change"))
+
+
+def flag_focus(df: DataFrame, focus_zipcode: str) -> DataFrame:
+    """One ZIP's metro peers with the ZIP itself flagged (``is_focus``)."""
+    metro = df.where(F.col("zipcode") == F.lit(focus_zipcode)).select("cbsa").distinct()
+    return (df.join(metro, "cbsa", "left_semi")
+            .withColumn("is_focus", F.col("zipcode") == F.lit(focus_zipcode)))
 
 
 def recommendation_price_context(history: DataFrame, focus: DataFrame) -> DataFrame:
@@ -68,7 +76,7 @@ def recommendation_price_context(history: DataFrame, focus: DataFrame) -> DataFr
     100,000 rows whatever the data size); it is broadcast and the history is
     streamed past it, so the hot metro is never gathered in one task.
     """
-    metro_of = (history.join(focus, "zipcode", "left_semi")
+    metro_of = (history.join(F.broadcast(focus), "zipcode", "left_semi")
                 .select(F.col("zipcode").alias("focus_zipcode"), F.col("cbsa").alias("_fc"))
                 .distinct())
     joined = history.join(F.broadcast(metro_of), history["cbsa"] == metro_of["_fc"])

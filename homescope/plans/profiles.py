@@ -95,8 +95,10 @@ def area_facts(census_2020: DataFrame, enrichment: DataFrame, access: DataFrame,
     return facts.withColumn("joined", F.col("d") * F.col("s"))
 
 
-def zip_profile(facts: DataFrame) -> DataFrame:
+def zip_profile(facts: DataFrame, zipcode: str | None = None) -> DataFrame:
     """The eighteen measures per ZIP, rounded as the dashboard shows them."""
+    if zipcode is not None:
+        facts = facts.where(F.col("zipcode") == F.lit(zipcode))
     cols = [
         r2("percent_family_households_final").alias("pct_fam"),
         r2("median_age_final").alias("val_age"),
@@ -132,13 +134,21 @@ def _weighted_metro_measures(facts: DataFrame) -> list:
     return out
 
 
-def metro_profile(facts: DataFrame) -> DataFrame:
+def metro_profile(facts: DataFrame, cbsa: int | None = None,
+                  attrs: str = "representative") -> DataFrame:
     """Metro measures: twelve fan-out weighted means, six from the smallest ZIP.
 
     The six snapshot values come from the metro's smallest joinable ZIP,
     one deterministic choice for values the dashboard selects without an
     aggregate. Everything is one group-by over the per-ZIP facts.
+    ``attrs='mean'`` averages those values too (see ``metro_profile_mean``).
     """
+    if cbsa is not None:
+        facts = facts.where(F.col("cbsa") == F.lit(cbsa))
+    if attrs == "mean":
+        return metro_profile_mean(facts)
+    if attrs != "representative":
+        raise ValueError(f"attrs must be 'representative' or 'mean', not {attrs!r}")
     snap = [r2("percent_family_households_final").alias("pct_fam"),
             r2("median_age_final").alias("val_age"),
             F.col("majority_industry_final").alias("val_ind"),

@@ -91,8 +91,10 @@ def option_catalog(mapping: DataFrame, types: list[str] | None = None) -> DataFr
             .select("type", "dummy", "bucket").distinct())
 
 
-def metro_options(mapping_metro: DataFrame) -> DataFrame:
-    """Each metro's own price-band and age-band labels with their codes."""
+def metro_options(mapping_metro: DataFrame, cbsa: int | None = None) -> DataFrame:
+    """Each metro's (or one metro's) own price-band and age-band labels with their codes."""
+    if cbsa is not None:
+        mapping_metro = mapping_metro.where(F.col("cbsa") == F.lit(cbsa))
     return (mapping_metro.where(F.col("kind").isin(METRO_KINDS))
             .select("kind", "cbsa", "dummy", "bucket").distinct())
 

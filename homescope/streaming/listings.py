@@ -72,6 +72,6 @@ def listing_arrivals_results(spark: SparkSession, root: str) -> DataFrame:
 
 LISTING_ARRIVALS_DAILY_SQL = """
 WITH f AS (SELECT listing_id, min((scraped_at, source)) AS first FROM listing GROUP BY listing_id)
-SELECT CAST(first[1] AS DATE) AS day, first[2] AS source, count(*) AS new_listings
+SELECT CAST(timezone('UTC', first[1]) AS DATE) AS day, first[2] AS source, count(*) AS new_listings
 FROM f GROUP BY ALL
 """

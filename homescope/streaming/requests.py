@@ -95,6 +95,6 @@ REQUEST_VOLUME_WINDOWS_SQL = """
 WITH r AS (SELECT DISTINCT * FROM requests),
      d AS (SELECT cbsatitle AS t, min(cbsa) AS cbsa FROM listings_enriched_final
            WHERE cbsatitle <> '' GROUP BY cbsatitle)
-SELECT d.cbsa, date_trunc('hour', r.submitted_at) AS window_start, count(*) AS requests
+SELECT d.cbsa, date_trunc('hour', timezone('UTC', r.submitted_at)) AS window_start, count(*) AS requests
 FROM r LEFT JOIN d ON r.cbsatitle = d.t GROUP BY ALL
 """
