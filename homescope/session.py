@@ -37,13 +37,16 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and written tables.
 
     It is the folder named by ``spark.checkpoint.dir``. When the session names
-    none (a local test session), a fresh folder is made and registered so that
-    ``DataFrame.checkpoint()`` works too.
+    none and runs in local mode (a test session), a fresh folder is made and
+    registered so that ``DataFrame.checkpoint()`` works too; on a cluster a
+    machine-local folder would be wrong, so there the option must be set.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="homescope-")
         spark.conf.set("spark.checkpoint.dir", root)
     if spark.sparkContext.getCheckpointDir() is None:
