@@ -410,3 +410,17 @@ def prediction_grid_model(spark: SparkSession, source_dir: str) -> DataFrame:
     model = M.fit_grid_model(t["predictions"])
     missing = M.missing_grid_keys(encoded, t["predictions"])
     return M.fill_grid(model, missing, t["census_final"])
+
+
+# -- monitoring ---------------------------------------------------------------
+
+def metro_scorecard_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per metro and card, how its ZIPs compare with the metro."""
+    return Z.metro_scorecard_summary(_scorecard(Tables(spark, source_dir)))
+
+
+def request_funnel_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per day, forms submitted and how many pass each scoring stage."""
+    t = Tables(spark, source_dir)
+    return R.request_funnel_daily(t["requests"], t["listings_enriched_final"], t["mapping"],
+                                  t["mapping_metro"], t["predictions"])

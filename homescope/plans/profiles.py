@@ -207,6 +207,26 @@ def zip_scorecard(zip_prof: DataFrame, metro_prof: DataFrame) -> DataFrame:
                       "polarity", "industry")
 
 
+def metro_scorecard_summary(scorecard: DataFrame) -> DataFrame:
+    """Per metro and card: how many ZIPs beat, trail or equal the metro, and the mean delta.
+
+    "Better" follows the card's polarity (a higher walkability, a lower
+    commute); neutral cards count no better or worse ZIPs. A map-side
+    partial aggregation over at most sixteen rows per ZIP.
+    """
+    d, pol = F.col("delta"), F.col("polarity")
+    better = ((pol == "higher") & (d > 0)) | ((pol == "lower") & (d < 0))
+    worse = ((pol == "higher") & (d < 0)) | ((pol == "lower") & (d > 0))
+    neutral = pol == "neutral"
+    rows = scorecard.where(d.isNotNull())
+    return rows.groupBy("cbsa", "metric", "polarity").agg(
+        F.count(F.lit(1)).alias("zips"),
+        F.when(~F.first(neutral), F.count_if(better)).alias("better"),
+        F.when(~F.first(neutral), F.count_if(worse)).alias("worse"),
+        F.count_if(d == 0).alias("level"),
+        F.avg(d).alias("mean_delta"))
+
+
 def recommendation_scorecard(scored: DataFrame, scorecard: DataFrame) -> DataFrame:
     """Every scored request with its recommended ZIP's scorecard, never dropping one.
 
@@ -382,3 +402,15 @@ WITH r AS ({scored_sql}), sc AS ({ZIP_SCORECARD_SQL})
 SELECT r.request_id, r.status, r.zipcode, sc.metric, sc.value, sc.metro_value, sc.delta
 FROM r LEFT JOIN sc ON r.status = 'ok' AND r.zipcode = sc.zipcode
 """
+
+METRO_SCORECARD_SUMMARY_SQL = f"""
+SELECT cbsa, metric, polarity, count(*) AS zips,
+       CASE WHEN polarity <> 'neutral' THEN count(*) FILTER (
+         WHERE (polarity = 'higher' AND delta > 0) OR (polarity = 'lower' AND delta < 0)) END
+         AS better,
+       CASE WHEN polarity <> 'neutral' THEN count(*) FILTER (
+         WHERE (polarity = 'higher' AND delta < 0) OR (polarity = 'lower' AND delta > 0)) END
+         AS worse,
+       count(*) FILTER (WHERE delta = 0) AS level, avg(delta) AS mean_delta
+FROM ({ZIP_SCORECARD_SQL}) WHERE delta IS NOT NULL GROUP BY cbsa, metric, polarity
+"""

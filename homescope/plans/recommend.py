@@ -156,6 +156,23 @@ def combine_predictions(predictions: DataFrame) -> DataFrame:
             .agg(F.min("pred").alias("pred"), F.count(F.lit(1)).alias("rows")))
 
 
+def _scored_detail(requests: DataFrame, schools: DataFrame, mapping: DataFrame,
+                   mapping_metro: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Every request with its validation, metro, codes, grid match and final status."""
+    r = with_validation(unique_requests(requests))
+    r = with_metro(r, schools)
+    r = with_codes(r, mapping, mapping_metro)
+    all_codes = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in GRID_CODE_COLUMNS])
+    status = (F.when(~F.col("complete"), F.lit("incomplete"))
+              .when(F.col("cbsa").isNull(), F.lit("unknown_metro"))
+              .when(~all_codes, F.lit("unknown_label")))
+    r = r.withColumn("_early", status)
+    joined = r.join(grid_lookup(predictions), ["cbsa", *GRID_CODE_COLUMNS], "left")
+    final = F.coalesce(F.col("_early"),
+                       F.when(F.col("pred").isNull(), F.lit("no_match")).otherwise(F.lit("ok")))
+    return joined.withColumn("status", final)
+
+
 def score_requests(requests: DataFrame, schools: DataFrame, mapping: DataFrame,
                    mapping_metro: DataFrame, predictions: DataFrame) -> DataFrame:
     """Recommend a ZIP for every request: (request_id, cbsa, status, zipcode).
@@ -167,20 +184,31 @@ def score_requests(requests: DataFrame, schools: DataFrame, mapping: DataFrame,
     adaptive execution's skew-join handling splits such an oversized
     partition across tasks.
     """
-    r = with_validation(unique_requests(requests))
-    r = with_metro(r, schools)
-    r = with_codes(r, mapping, mapping_metro)
-    all_codes = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in GRID_CODE_COLUMNS])
-    status = (F.when(~F.col("complete"), F.lit("incomplete"))
-              .when(F.col("cbsa").isNull(), F.lit("unknown_metro"))
-              .when(~all_codes, F.lit("unknown_label")))
-    r = r.withColumn("status", status)
-    joined = r.join(grid_lookup(predictions), ["cbsa", *GRID_CODE_COLUMNS], "left")
-    final = F.coalesce(F.col("status"),
-                       F.when(F.col("pred").isNull(), F.lit("no_match")).otherwise(F.lit("ok")))
-    return joined.select(
+    scored = _scored_detail(requests, schools, mapping, mapping_metro, predictions)
+    return scored.select(
         "request_id", F.when(F.col("complete"), F.col("cbsa")).alias("cbsa"),
-        final.alias("status"), F.col("pred").alias("zipcode"))
+        "status", F.col("pred").alias("zipcode"))
+
+
+def request_funnel_daily(requests: DataFrame, schools: DataFrame, mapping: DataFrame,
+                         mapping_metro: DataFrame, predictions: DataFrame) -> DataFrame:
+    """Per UTC day of submission: forms submitted, complete, resolved, coded and matched.
+
+    Each stage counts the forms that passed it: complete (all eleven labels),
+    resolved (and a known metro), coded (and every label in its dictionary)
+    and matched (and a ZIP in the grid). One aggregation over the scored
+    requests, partial per task.
+    """
+    scored = _scored_detail(requests, schools, mapping, mapping_metro, predictions)
+    micros = F.unix_micros("submitted_at")
+    day = F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast("int"))
+    s = F.col("status")
+    return scored.groupBy(day.alias("day")).agg(
+        F.count(F.lit(1)).alias("submitted"),
+        F.count_if(F.col("complete")).alias("complete"),
+        F.count_if(~s.isin("incomplete", "unknown_metro")).alias("resolved"),
+        F.count_if(s.isin("no_match", "ok")).alias("coded"),
+        F.count_if(s == "ok").alias("matched"))
 
 
 def ok_requests(scored: DataFrame) -> DataFrame:
@@ -393,3 +421,14 @@ SELECT k.cbsa, sum(n) AS rows, count(*) AS keys, count(*) FILTER (WHERE n >= 2)
        coalesce(any_value(z.zips_without_census), 0) AS zips_without_census
 FROM k LEFT JOIN z ON k.cbsa = z.cbsa GROUP BY k.cbsa
 """
+
+REQUEST_FUNNEL_DAILY_SQL = f"""
+WITH s AS ({RECOMMEND_ZIP_BATCH_SQL}),
+     r AS (SELECT request_id, any_value(submitted_at) AS submitted_at FROM requests GROUP BY ALL)
+SELECT CAST(timezone('UTC', r.submitted_at) AS DATE) AS day, count(*) AS submitted,
+       count(*) FILTER (WHERE s.status <> 'incomplete') AS complete,
+       count(*) FILTER (WHERE s.status NOT IN ('incomplete', 'unknown_metro')) AS resolved,
+       count(*) FILTER (WHERE s.status IN ('no_match', 'ok')) AS coded,
+       count(*) FILTER (WHERE s.status = 'ok') AS matched
+FROM s JOIN r ON s.request_id = r.request_id GROUP BY 1
+"""

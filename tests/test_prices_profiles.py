@@ -28,6 +28,8 @@ CASES = [
     ("zip_scorecard", Z.ZIP_SCORECARD_SQL),
     ("recommendation_scorecard", Z.recommendation_scorecard_sql(SCORED)),
     ("school_rating_summary", Z.SCHOOL_RATING_SUMMARY_SQL),
+    ("metro_scorecard_summary", Z.METRO_SCORECARD_SUMMARY_SQL),
+    ("request_funnel_daily", R.REQUEST_FUNNEL_DAILY_SQL),
 ]
 
 
