@@ -3,6 +3,11 @@
 The panel has one row per ZIP and year with seven metrics. Rankings are
 computed for every metro, metric and year at once; filtering the result to
 one ZIP gives the dashboard's captions for that ZIP.
+
+Rank windows are partitioned by (metro, metric, year). A partition holds at
+most one row per ZIP code of the metro, so even the largest metro's window
+is bounded by the five-digit ZIP space (100,000 codes), and the window
+operator streams sorted rows, buffering only one tie group at a time.
 """
 
 from __future__ import annotations

@@ -19,6 +19,25 @@ DEFAULT_CONF = {
 }
 
 
+# Settings for a large cluster (hundreds of executors, tens of TB per job). Adaptive
+# execution starts from many shuffle partitions and coalesces them to about
+# 256 MB each, splits partitions more than 4x the median (and over 256 MB) in
+# sort-merge joins, and broadcasts join sides it measures below 64 MB. Scans read
+# 256 MB splits. Stream state lives in RocksDB, on local disk, not the JVM heap.
+CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "256m",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "64m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.parquet.filterPushdown": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def get_spark(master: str = "local[*]", shuffle_partitions: int = 8,
               app_name: str = "homescope", extra: dict | None = None) -> SparkSession:
     """Build (or reuse) a session with adaptive execution and UTC time."""
