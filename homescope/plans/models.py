@@ -1,17 +1,17 @@
 """Learned models: asking price from listing facts, and ZIP from preference codes.
 
-Both are Spark ML pipelines fitted on whole tables; fitting aggregates on
-the executors and only model parameters come back to the driver.
+Both are fitted on whole tables; fitting aggregates on the executors and
+only model parameters (or a few validation figures) come back to the driver.
 
 * Price: a linear model of log price. Location enters as target encodings -
   the mean log price of the ZIP, shrunk toward its metro's mean - computed
   by group-by and joined back (one row per ZIP, a bounded broadcast).
   Missing facts are imputed with the median and flagged, never dropped.
-* Grid: a multinomial naive Bayes classifier from the eleven preference
-  codes to the recommended ZIP. Each code is one-hot encoded *within its
-  metro* (feature = metro x field x code), so evidence from one metro never
-  votes for another metro's ZIPs. It fills in ZIPs for requests whose code
-  combination the precomputed grid lacks.
+* Grid: a back-off frequency model from the metro and one validated code
+  field to the recommended ZIP, falling back to the metro's most frequent
+  ZIP. It fills in ZIPs for requests whose code combination the
+  precomputed grid lacks. Fitting is a few partial aggregations and scoring
+  is equi-joins, so nothing grows with metros x ZIPs.
 """
 
 from __future__ import annotations
@@ -19,11 +19,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import (
-    Imputer, IndexToString, OneHotEncoder, StringIndexer, VectorAssembler,
-)
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import Imputer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -114,52 +110,88 @@ def median_relative_error(scored: DataFrame) -> float:
 
 # -- grid model ---------------------------------------------------------------
 
-@dataclass
-class GridModel:
-    metro_index: PipelineModel
-    pipeline: PipelineModel
-    code_sizes: dict[str, int]
+# Share of grid rows held out to choose the model's key field.
+GRID_HOLDOUT_PERCENT = 20
 
-    def features(self, keys: DataFrame) -> DataFrame:
-        indexed = self.metro_index.transform(keys)
-        return _grid_features(indexed.withColumn("cbsa_index", F.col("cbsa_index").cast("int")),
-                              self.code_sizes)
 
-    def transform(self, keys: DataFrame) -> DataFrame:
-        out = self.pipeline.transform(self.features(keys))
-        return out.withColumn("confidence", F.array_max(vector_to_array("probability")))
+def _top_zip(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """Per key: the most frequent ZIP (smallest on a tie), its count and the key's total."""
+    return counts.groupBy(*keys).agg(
+        F.min_by("pred", F.struct(-F.col("n"), F.col("pred"))).alias("top"),
+        F.max("n").alias("top_n"), F.sum("n").alias("total"))
 
 
-def _grid_features(keys: DataFrame, sizes: dict[str, int]) -> DataFrame:
-    """Per field, an index unique to (metro, field, code): metro_index * size + code."""
-    out = keys
-    for c in GRID_CODE_COLUMNS:
-        out = out.withColumn(f"{c}_m", F.col("cbsa_index") * F.lit(sizes[c]) + F.col(c))
-    return out
+def _field_rows(df: DataFrame) -> DataFrame:
+    """One row per grid row and field: (cbsa, field, code, pred)."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("code"))
+                      for c in GRID_CODE_COLUMNS])
+    return df.select("cbsa", "pred", F.inline(pairs))
 
 
-def fit_grid_model(predictions: DataFrame, smoothing: float = 1.0) -> GridModel:
-    """Fit on grid rows with a known ZIP; keys repeated with several ZIPs all count."""
-    rows = predictions.where(F.col("pred").isNotNull())
-    sizes_row = rows.agg(*[(F.max(c) + 1).alias(c) for c in GRID_CODE_COLUMNS]).first()
-    sizes = {c: int(sizes_row[c]) for c in GRID_CODE_COLUMNS}
-    metro_index = Pipeline(stages=[StringIndexer(inputCol="cbsa", outputCol="cbsa_index",
-                                                 handleInvalid="keep")]).fit(rows)
-    model = GridModel(metro_index, None, sizes)
-    feats = model.features(rows)
-    label = StringIndexer(inputCol="pred", outputCol="label").fit(feats)
-    stages = [
-        label,
-        OneHotEncoder(inputCols=[f"{c}_m" for c in GRID_CODE_COLUMNS],
-                      outputCols=[f"{c}_v" for c in GRID_CODE_COLUMNS],
-                      handleInvalid="keep", dropLast=False),
-        VectorAssembler(inputCols=[f"{c}_v" for c in GRID_CODE_COLUMNS], outputCol="features"),
-        NaiveBayes(featuresCol="features", labelCol="label", smoothing=smoothing,
-                   modelType="multinomial"),
-        IndexToString(inputCol="prediction", outputCol="predicted_zip", labels=label.labels),
-    ]
-    model.pipeline = Pipeline(stages=stages).fit(feats)
-    return model
+@dataclass
+class GridModel:
+    """Back-off frequency model: metro and one chosen code field, else metro alone."""
+    field: str | None
+    field_top: DataFrame
+    metro_top: DataFrame
+
+    def transform(self, keys: DataFrame) -> DataFrame:
+        m = self.metro_top.select(F.col("cbsa").alias("_mc"), F.col("top").alias("_mt"),
+                                  (F.col("top_n") / F.col("total")).alias("_ms"))
+        out = keys.join(m, keys["cbsa"] == m["_mc"], "left")
+        if self.field is None:
+            return (out.withColumn("predicted_zip", F.col("_mt"))
+                    .withColumn("confidence", F.col("_ms"))
+                    .withColumn("basis", F.lit("metro")).drop("_mc", "_mt", "_ms"))
+        f = self.field_top.select(F.col("cbsa").alias("_fc"), F.col("code").alias("_fk"),
+                                  F.col("top").alias("_ft"),
+                                  (F.col("top_n") / F.col("total")).alias("_fs"))
+        out = out.join(f, (out["cbsa"] == f["_fc"]) & (out[self.field] == f["_fk"]), "left")
+        hit = F.col("_ft").isNotNull()
+        return (out.withColumn("predicted_zip", F.coalesce("_ft", "_mt"))
+                .withColumn("confidence", F.when(hit, F.col("_fs")).otherwise(F.col("_ms")))
+                .withColumn("basis", F.when(hit, F.lit(self.field)).otherwise(F.lit("metro")))
+                .drop("_mc", "_mt", "_ms", "_fc", "_fk", "_ft", "_fs"))
+
+
+def fit_grid_model(predictions: DataFrame,
+                   holdout_percent: int = GRID_HOLDOUT_PERCENT) -> GridModel:
+    """Choose the code field that best predicts the grid's ZIP within a metro.
+
+    Grid rows with a ZIP are split by a hash of the row; on the training
+    part, each (metro, field, code) gets its most frequent ZIP; the field
+    whose lookup (backed off to the metro's most frequent ZIP) is most
+    accurate on the held-out part is kept, if it beats the metro alone.
+    All fields are scored in one job over an unpivoted copy of the rows;
+    the final tables are then refitted on every row.
+    """
+    rows = predictions.where(F.col("pred").isNotNull()).select("cbsa", *GRID_CODE_COLUMNS, "pred")
+    held = F.pmod(F.xxhash64(*rows.columns), F.lit(100)) < holdout_percent
+    train, valid = rows.where(~held), rows.where(held)
+
+    def metro_top(df: DataFrame) -> DataFrame:
+        return _top_zip(df.groupBy("cbsa", "pred").agg(F.count(F.lit(1)).alias("n")), ["cbsa"])
+
+    def field_top(df: DataFrame) -> DataFrame:
+        counts = (_field_rows(df).groupBy("cbsa", "field", "code", "pred")
+                  .agg(F.count(F.lit(1)).alias("n")))
+        return _top_zip(counts, ["cbsa", "field", "code"])
+
+    mt = metro_top(train).select("cbsa", F.col("top").alias("mtop"))
+    ft = field_top(train)
+    scored = (_field_rows(valid).join(ft, ["cbsa", "field", "code"], "left")
+              .join(mt, "cbsa", "left"))
+    hit = (F.coalesce("top", "mtop") == F.col("pred")).cast("double")
+    by_field = {r.field: r.acc for r in scored.groupBy("field").agg(F.avg(hit).alias("acc"))
+                .collect()}
+    metro_acc = (valid.join(mt, "cbsa", "left")
+                 .select(F.avg((F.col("mtop") == F.col("pred")).cast("double"))).first()[0])
+    best = max(by_field, key=lambda k: (by_field[k] or 0.0), default=None)
+    chosen = best if best is not None and (by_field[best] or 0.0) > (metro_acc or 0.0) else None
+    all_fields = field_top(rows)
+    if chosen is not None:
+        all_fields = all_fields.where(F.col("field") == chosen)
+    return GridModel(chosen, all_fields, metro_top(rows))
 
 
 def missing_grid_keys(encoded: DataFrame, predictions: DataFrame) -> DataFrame:
@@ -173,10 +205,10 @@ def missing_grid_keys(encoded: DataFrame, predictions: DataFrame) -> DataFrame:
 
 
 def fill_grid(model: GridModel, keys: DataFrame, census: DataFrame) -> DataFrame:
-    """Predicted ZIP per missing key, with confidence and whether it has census rows."""
+    """Predicted ZIP per missing key, with its confidence, basis and census coverage."""
     scored = model.transform(keys)
     with_census = census.select(F.col("zipcode").alias("_cz")).distinct()
     out = scored.join(F.broadcast(with_census), scored["predicted_zip"] == with_census["_cz"],
                       "left")
     return out.select("cbsa", *GRID_CODE_COLUMNS, F.col("predicted_zip").alias("zipcode"),
-                      "confidence", F.col("_cz").isNotNull().alias("has_census"))
+                      "confidence", "basis", F.col("_cz").isNotNull().alias("has_census"))
