@@ -5,6 +5,11 @@
 restart from the checkpoint) replace its own earlier, possibly partial,
 output instead of adding to it. Readers take, per key, the row of the
 highest batch id, which is the latest state of that key.
+
+``compact`` folds every batch up to the newest into one snapshot folder
+(``<root>/_compact_<id>``, hidden from the batch listing); readers then
+combine the newest snapshot with the batches after it, so reading cost
+follows the live keys rather than the length of the stream's history.
 """
 
 from __future__ import annotations
@@ -23,16 +28,48 @@ class UpdateLog:
     def write(self, batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
 
-    def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
-        """Every logged row with its ``batch_id`` (empty when nothing was logged)."""
+    def _entries(self, spark: SparkSession) -> list[str] | None:
         jvm = spark.sparkContext._jvm
         path = jvm.org.apache.hadoop.fs.Path(self.root)
         fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         if not fs.exists(path):
+            return None
+        return [s.getPath().getName() for s in fs.listStatus(path)]
+
+    def _snapshot(self, names: list[str]) -> int | None:
+        done = [int(n.split("_")[-1]) for n in names
+                if n.startswith("_compact_") and n.split("_")[-1].isdigit()
+                and f"_compact_{n.split('_')[-1]}.done" in names]
+        return max(done, default=None)
+
+    def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
+        """Every live logged row with its ``batch_id`` (empty when nothing was logged)."""
+        names = self._entries(spark)
+        if names is None:
             if schema is None:
                 raise ValueError(f"nothing logged under {self.root}")
             return spark.createDataFrame([], schema.add("batch_id", "long"))
-        return spark.read.parquet(self.root)
+        upto = self._snapshot(names)
+        rows = spark.read.parquet(self.root)
+        if upto is None:
+            return rows
+        snap = spark.read.parquet(f"{self.root}/_compact_{upto}")
+        return snap.unionByName(rows.where(F.col("batch_id") > upto))
+
+    def compact(self, spark: SparkSession, keys: Sequence[str]) -> int | None:
+        """Fold all logged batches into one snapshot; returns the last batch id it covers."""
+        names = self._entries(spark)
+        if not names:
+            return None
+        ids = [int(n.split("=")[1]) for n in names if n.startswith("batch_id=")]
+        if not ids:
+            return self._snapshot(names)
+        upto = max(ids)
+        latest = self.latest(spark, keys).withColumn("batch_id", F.lit(upto).cast("long"))
+        latest.write.mode("errorifexists").parquet(f"{self.root}/_compact_{upto}")
+        spark.createDataFrame([(upto,)], "batch_id long").write.mode("errorifexists").json(
+            f"{self.root}/_compact_{upto}.done")
+        return upto
 
     def latest(self, spark: SparkSession, keys: Sequence[str], schema: StructType | None = None
                ) -> DataFrame:

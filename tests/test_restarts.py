@@ -103,3 +103,20 @@ def test_arrivals_stream_counts_each_listing_once(spark, odd_dir):
     SL.start_listing_arrivals_stream(Tables(spark, base).stream("listing", 1), root).awaitTermination()
     got = SL.listing_arrivals_results(spark, root)
     assert got.agg(F.sum("new_listings")).first()[0] == listing.select("listing_id").distinct().count()
+
+
+def test_compacted_log_reads_the_same(spark, odd_dir):
+    from homescope.streaming.update_log import UpdateLog
+
+    listing = Tables(spark, odd_dir)["listing"]
+    base = tempfile.mkdtemp(prefix="feed-")
+    root = tempfile.mkdtemp(prefix="stream-")
+    parts = _split(listing, 3)
+    _write_parts(base, "listing", parts[:2])
+    SL.start_current_listings_stream(Tables(spark, base).stream("listing", 1), root).awaitTermination()
+    log = UpdateLog(f"{root}/updates")
+    assert log.compact(spark, ["listing_id"]) == 1
+    _write_parts(base, "listing", parts[2:])
+    SL.start_current_listings_stream(Tables(spark, base).stream("listing", 1), root).awaitTermination()
+    assert (_rows(SL.current_listings_results(spark, root), "listing_id")
+            == _rows(L.current_listings(listing), "listing_id"))
