@@ -290,13 +290,12 @@ def _current(t: Tables) -> DataFrame:
 def listing_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     """Merge the listing feed into a restart-safe current-listings store.
 
-    Each file of the feed is one batch; the store skips batches it has
-    already committed, so rerunning after a stop neither loses nor repeats
-    a batch.
+    Every file of the feed not yet applied is merged in one rewrite; the
+    store records the files it applied, so rerunning after a stop neither
+    loses nor repeats a file.
     """
     store = L.ListingStore(spark, fresh_dir(spark, "stores", "listing_upsert"))
-    batch = table_path(source_dir, "listing")
-    store.merge(Tables(spark, source_dir)["listing"], batch)
+    store.merge_new_files(table_path(source_dir, "listing"))
     return store.current()
 
 

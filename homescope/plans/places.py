@@ -20,6 +20,7 @@ from homescope.functions.text import format_value, full_address
 from homescope.operators.latest import reduce_states, to_state
 from homescope.operators.ranking import positions
 from homescope.plans.profiles import businesses
+from homescope.schemas import SCHEMAS
 
 LISTING_COLUMNS = ["listing_id", "source", "scraped_at", "streetAddress", "city", "state",
                    "zipcode", "hometype_cd", "sqft", "bedrooms", "bathrooms", "yearbuilt"]
@@ -109,10 +110,15 @@ class ListingStore:
             raise ValueError(f"no committed snapshot under {self.root}")
         return current_from_states(states)
 
-    def merge(self, batch: DataFrame, batch_name: str) -> bool:
-        """Merge one raw listing batch; returns False when it was already applied."""
+    def merge(self, batch: DataFrame, batch_name: str | list[str]) -> bool:
+        """Merge one raw listing batch; returns False when it was already applied.
+
+        ``batch_name`` may list several names (the files a batch was read
+        from); the batch counts as applied when all of them are.
+        """
+        names = [batch_name] if isinstance(batch_name, str) else list(batch_name)
         applied = self.applied_batches()
-        if batch_name in applied:
+        if all(n in applied for n in names):
             return False
         incoming = listing_states(batch)
         previous = self.states()
@@ -122,10 +128,42 @@ class ListingStore:
         version = max(used, default=0) + 1
         merged.write.mode("errorifexists").parquet(f"{self.root}/v{version:06d}")
         record = self.spark.createDataFrame(
-            [(version, json.dumps(applied + [batch_name]))], "version int, batches string")
+            [(version, json.dumps(applied + [n for n in names if n not in applied]))],
+            "version int, batches string")
         record.coalesce(1).write.mode("errorifexists").json(self._commit_path(version))
         return True
 
+    def merge_new_files(self, path: str) -> list[str]:
+        """Merge every Parquet file under ``path`` not applied yet, as one batch.
+
+        ``path`` is a listing file or a folder that feed files land in. One
+        run rewrites the table once however many files arrived; the files
+        it read are recorded, so a rerun after a stop skips them.
+        """
+        files = _parquet_files(self.spark, path)
+        applied = set(self.applied_batches())
+        new = [f for f in files if f not in applied]
+        if new:
+            batch = self.spark.read.schema(SCHEMAS["listing"]).parquet(*new)
+            self.merge(batch, new)
+        return new
+
+
+def _parquet_files(spark: SparkSession, path: str) -> list[str]:
+    """The data files of a Parquet file or folder, in name order (hidden files skipped)."""
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getFileStatus(p).isFile():
+        return [p.toString()]
+    out = []
+    files = fs.listFiles(p, True)
+    while files.hasNext():
+        f = files.next().getPath()
+        if not f.getName().startswith(("_", ".")) and f.getName().endswith(".parquet"):
+            out.append(f.toString())
+    return sorted(out)
+
 
 def sample_listings(current: DataFrame, zipcode: str | None = None,
                     n: int = SAMPLE_LISTINGS) -> DataFrame:

@@ -120,3 +120,17 @@ def test_compacted_log_reads_the_same(spark, odd_dir):
     SL.start_current_listings_stream(Tables(spark, base).stream("listing", 1), root).awaitTermination()
     assert (_rows(SL.current_listings_results(spark, root), "listing_id")
             == _rows(L.current_listings(listing), "listing_id"))
+
+
+def test_store_merges_new_feed_files_once(spark, odd_dir):
+    listing = Tables(spark, odd_dir)["listing"]
+    base = tempfile.mkdtemp(prefix="feed-")
+    parts = _split(listing, 4)
+    path = _write_parts(base, "listing", parts[:3])
+    store = L.ListingStore(spark, tempfile.mkdtemp(prefix="store-"))
+    assert len(store.merge_new_files(path)) == 3
+    assert store.merge_new_files(path) == []
+    _write_parts(base, "listing", parts[3:])
+    assert len(store.merge_new_files(path)) == 1
+    assert store.latest_version() == 2
+    assert _rows(store.current(), "listing_id") == _rows(L.current_listings(listing), "listing_id")
