@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from homescope.constants import (
     FORM_TYPES, GLOBAL_PREFERENCES, IMAGE_PREFIX, METRO_KINDS, METRO_PREFERENCES,
-    PREFERENCE_FIELDS, PREFERENCES,
+    PREFERENCE_FIELDS,
 )
 from homescope.functions.text import image_url
 from homescope.schemas import GRID_CODE_COLUMNS

@@ -2,8 +2,6 @@
 
 import collections
 
-from pyspark.sql import functions as F
-
 from homescope import jobs
 from homescope.functions.keys import zip5
 from homescope.plans import places as L
