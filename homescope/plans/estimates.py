@@ -36,11 +36,13 @@ def approx_metro_price_quantiles(detail: DataFrame, census: DataFrame,
                                  accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """Estimated price quartiles per metro.
 
-    The ZIP -> metro map has one row per ZIP code (at most 100,000 rows),
-    so it is broadcast and the detail rows never shuffle by metro.
+    The ZIP -> metro map has one row per ZIP code; adaptive execution
+    measures it after its de-duplication and broadcasts it (it is a few MB
+    even for every US ZIP), so the detail rows never shuffle by metro; were
+    it larger, the planner would fall back to a shuffle join.
     """
     priced = detail.where(F.col("price").isNotNull()).select("zipcode", "price")
-    joined = priced.join(F.broadcast(zip_metros(census)), "zipcode")
+    joined = priced.join(zip_metros(census), "zipcode")
     q = F.percentile_approx("price", [0.25, 0.5, 0.75], accuracy)
     out = joined.groupBy("cbsa").agg(q.alias("_q"))
     return out.select("cbsa", F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"),

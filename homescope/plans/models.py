@@ -5,7 +5,8 @@ only model parameters (or a few validation figures) come back to the driver.
 
 * Price: a linear model of log price. Location enters as target encodings -
   the mean log price of the ZIP, shrunk toward its metro's mean - computed
-  by group-by and joined back (one row per ZIP, a bounded broadcast).
+  by group-by and joined back (one row per ZIP; adaptive execution measures
+  and broadcasts it).
   Missing facts are imputed with the median and flagged, never dropped.
 * Grid: a back-off frequency model from the metro and one validated code
   field to the recommended ZIP, falling back to the metro's most frequent
@@ -50,7 +51,7 @@ class PriceModel:
 
 def _with_metro(detail: DataFrame, census: DataFrame) -> DataFrame:
     """Detail rows with their ZIP's metro (null when the census lacks the ZIP)."""
-    return detail.join(F.broadcast(zip_metros(census)), "zipcode", "left")
+    return detail.join(zip_metros(census), "zipcode", "left")
 
 
 def _base(rows: DataFrame) -> DataFrame:
@@ -61,8 +62,8 @@ def _base(rows: DataFrame) -> DataFrame:
 
 def _price_features(rows: DataFrame, zip_codes: DataFrame, metro_codes: DataFrame,
                     global_mean: float) -> DataFrame:
-    out = _base(rows).join(F.broadcast(metro_codes), "cbsa", "left")
-    out = out.join(F.broadcast(zip_codes), "zipcode", "left")
+    out = _base(rows).join(metro_codes, "cbsa", "left")
+    out = out.join(zip_codes, "zipcode", "left")
     metro = F.coalesce("metro_mean", F.lit(global_mean))
     zip_te = ((F.coalesce("zip_sum", F.lit(0.0)) + F.lit(ZIP_SHRINKAGE) * metro)
               / (F.coalesce("zip_n", F.lit(0)) + F.lit(ZIP_SHRINKAGE)))
@@ -208,7 +209,7 @@ def fill_grid(model: GridModel, keys: DataFrame, census: DataFrame) -> DataFrame
     """Predicted ZIP per missing key, with its confidence, basis and census coverage."""
     scored = model.transform(keys)
     with_census = census.select(F.col("zipcode").alias("_cz")).distinct()
-    out = scored.join(F.broadcast(with_census), scored["predicted_zip"] == with_census["_cz"],
+    out = scored.join(with_census, scored["predicted_zip"] == with_census["_cz"],
                       "left")
     return out.select("cbsa", *GRID_CODE_COLUMNS, F.col("predicted_zip").alias("zipcode"),
                       "confidence", "basis", F.col("_cz").isNotNull().alias("has_census"))

@@ -230,8 +230,8 @@ def business_map_points(top: DataFrame) -> DataFrame:
 def zip_centroids(yelp: DataFrame) -> DataFrame:
     """Mean position of each ZIP's businesses with usable coordinates.
 
-    One row per ZIP5 code, so the table holds at most 100,000 rows however
-    large the business table grows.
+    One row per ZIP5 code, so the table stays small however large the
+    business table grows.
     """
     pts = (yelp.select(zip5("zipcode").alias("zipcode"), "latitude", "longitude")
            .where(F.col("zipcode").isNotNull() & valid_point()))
@@ -255,14 +255,15 @@ def geocode_listings(current: DataFrame, centroids: DataFrame,
     An address-level geocoder hit wins when a ``geocodes`` table
     (address, hit_rank, lat, lon) is given; otherwise the listing falls back
     to its ZIP's centroid. ``precision`` says which one was used. The
-    centroid table has one row per ZIP code, a bounded broadcast.
+    centroid table has one row per ZIP code; adaptive execution measures it
+    and broadcasts it when small, else shuffle-joins.
     """
     rows = current.select("listing_id", "zipcode",
                           full_address("streetAddress", "city", "state", "zipcode")
                           .alias("address"))
     c = centroids.select(F.col("zipcode").alias("_cz"), F.col("latitude").alias("_clat"),
                          F.col("longitude").alias("_clon"))
-    out = rows.join(F.broadcast(c), rows["zipcode"] == c["_cz"], "left")
+    out = rows.join(c, rows["zipcode"] == c["_cz"], "left")
     if geocodes is not None:
         g = best_geocodes(geocodes).select(F.col("address").alias("_ga"),
                                            F.col("latitude").alias("_glat"),

@@ -58,7 +58,7 @@ def focus_zips(scored: DataFrame) -> DataFrame:
 
 def zip_price_change(history: DataFrame, focus: DataFrame) -> DataFrame:
     """The annual price changes of the focus ZIPs (semi-join, no duplication)."""
-    return (history.join(F.broadcast(focus), "zipcode", "left_semi")
+    return (history.join(focus, "zipcode", "left_semi")
             .select("zipcode", "years", "change"))
 
 
@@ -72,14 +72,16 @@ def flag_focus(df: DataFrame, focus_zipcode: str) -> DataFrame:
 def recommendation_price_context(history: DataFrame, focus: DataFrame) -> DataFrame:
     """Each focus ZIP with every metro peer's series, the focus ZIP flagged.
 
-    The focus side has at most one row per ZIP code (five digits, so at most
-    100,000 rows whatever the data size); it is broadcast and the history is
-    streamed past it, so the hot metro is never gathered in one task.
+    The focus side has at most one row per ZIP code. Adaptive execution
+    measures it after its de-duplication and broadcasts it, so the history
+    is streamed past it and the hot metro is never gathered in one task; if
+    it were ever too large, the join falls back to a shuffle join whose hot
+    metro partition the skew-join handling splits.
     """
-    metro_of = (history.join(F.broadcast(focus), "zipcode", "left_semi")
+    metro_of = (history.join(focus, "zipcode", "left_semi")
                 .select(F.col("zipcode").alias("focus_zipcode"), F.col("cbsa").alias("_fc"))
                 .distinct())
-    joined = history.join(F.broadcast(metro_of), history["cbsa"] == metro_of["_fc"])
+    joined = history.join(metro_of, history["cbsa"] == metro_of["_fc"])
     return joined.select("focus_zipcode", "zipcode", "years", "hpi",
                          (F.col("zipcode") == F.col("focus_zipcode")).alias("is_focus"))
 
