@@ -56,19 +56,26 @@ def current_listings(listing: DataFrame) -> DataFrame:
 
 
 class ListingStore:
-    """A restart-safe current-listings table under one folder.
-
-    Each merge writes a new snapshot folder ``v000001``, ``v000002``, ...
-    holding the reduced states, then a commit record naming the batches it
-    includes. A snapshot without its commit record (a merge that stopped
-    half way) is ignored on restart and its number is never reused, so a
-    batch is neither lost nor applied twice. Because the merge is
-    idempotent and order-independent, re-applying a batch is also harmless.
+    """A restart-safe current-listings table under one folder, kept as a log of parts.
+
+    A merge writes only the incoming batch, reduced to one state per
+    listing, as a new part folder (``p000001``, ``p000002``, ...), then a
+    commit record (``p000002.commit``) naming the live parts and every batch
+    applied so far. The table is the reduction of its live parts; because
+    that reduction is associative, commutative and idempotent, the result
+    equals a full rewrite, but a merge costs the size of its batch rather
+    than of the table. Every ``compact_every`` parts, the live parts are
+    reduced into a single part.
+
+    A part without its commit record (a merge that stopped half way) is
+    ignored on restart and its number is never reused, so a batch is
+    neither lost nor applied twice; re-applying a batch is also harmless.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 8):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.compact_every = compact_every
         jvm = spark.sparkContext._jvm
         self._path = jvm.org.apache.hadoop.fs.Path
         conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -80,29 +87,34 @@ class ListingStore:
             return []
         return [s.getPath().getName() for s in self._fs.listStatus(root)]
 
-    def _committed(self) -> list[int]:
-        return sorted(int(n[1:7]) for n in self._names()
-                      if n.startswith("v") and n.endswith(".commit"))
-
     def _commit_path(self, version: int) -> str:
-        return f"{self.root}/v{version:06d}.commit"
+        return f"{self.root}/p{version:06d}.commit"
 
     def latest_version(self) -> int | None:
-        done = self._committed()
+        done = sorted(int(n[1:7]) for n in self._names()
+                      if n.startswith("p") and n.endswith(".commit"))
         return done[-1] if done else None
 
-    def applied_batches(self) -> list[str]:
+    def _record(self) -> dict:
         v = self.latest_version()
         if v is None:
-            return []
-        rows = self.spark.read.json(self._commit_path(v)).collect()
-        return json.loads(rows[0]["batches"])
+            return {"batches": [], "parts": []}
+        row = self.spark.read.json(self._commit_path(v)).first()
+        return {"batches": json.loads(row["batches"]), "parts": json.loads(row["parts"])}
+
+    def applied_batches(self) -> list[str]:
+        return self._record()["batches"]
 
     def states(self) -> DataFrame | None:
-        v = self.latest_version()
-        if v is None:
+        """One reduced state per listing (the live parts reduced together)."""
+        parts = self._record()["parts"]
+        if not parts:
             return None
-        return self.spark.read.parquet(f"{self.root}/v{v:06d}")
+        frames = [self.spark.read.parquet(f"{self.root}/{p}") for p in parts]
+        union = frames[0]
+        for f in frames[1:]:
+            union = union.unionByName(f)
+        return union if len(frames) == 1 else merge_listing_states(union)
 
     def current(self) -> DataFrame:
         states = self.states()
@@ -110,6 +122,16 @@ class ListingStore:
             raise ValueError(f"no committed snapshot under {self.root}")
         return current_from_states(states)
 
+    def _next_number(self) -> int:
+        used = [int(n[1:7]) for n in self._names() if n[:1] in "pv" and n[1:7].isdigit()]
+        return max(used, default=0) + 1
+
+    def _commit(self, version: int, batches: list[str], parts: list[str]) -> None:
+        record = self.spark.createDataFrame(
+            [(version, json.dumps(batches), json.dumps(parts))],
+            "version int, batches string, parts string")
+        record.coalesce(1).write.mode("errorifexists").json(self._commit_path(version))
+
     def merge(self, batch: DataFrame, batch_name: str | list[str]) -> bool:
         """Merge one raw listing batch; returns False when it was already applied.
 
@@ -117,28 +139,36 @@ class ListingStore:
         from); the batch counts as applied when all of them are.
         """
         names = [batch_name] if isinstance(batch_name, str) else list(batch_name)
-        applied = self.applied_batches()
+        record = self._record()
+        applied = record["batches"]
         if all(n in applied for n in names):
             return False
-        incoming = listing_states(batch)
-        previous = self.states()
-        union = incoming if previous is None else previous.unionByName(incoming)
-        merged = merge_listing_states(union)
-        used = [int(n[1:7]) for n in self._names() if n.startswith("v") and n[1:7].isdigit()]
-        version = max(used, default=0) + 1
-        merged.write.mode("errorifexists").parquet(f"{self.root}/v{version:06d}")
-        record = self.spark.createDataFrame(
-            [(version, json.dumps(applied + [n for n in names if n not in applied]))],
-            "version int, batches string")
-        record.coalesce(1).write.mode("errorifexists").json(self._commit_path(version))
+        version = self._next_number()
+        part = f"p{version:06d}"
+        merge_listing_states(listing_states(batch)).write.mode("errorifexists").parquet(
+            f"{self.root}/{part}")
+        self._commit(version, applied + [n for n in names if n not in applied],
+                     record["parts"] + [part])
+        if len(record["parts"]) + 1 >= self.compact_every:
+            self.compact()
         return True
 
+    def compact(self) -> None:
+        """Reduce the live parts into one part and commit it."""
+        record = self._record()
+        if len(record["parts"]) <= 1:
+            return
+        version = self._next_number()
+        part = f"p{version:06d}"
+        self.states().write.mode("errorifexists").parquet(f"{self.root}/{part}")
+        self._commit(version, record["batches"], [part])
+
     def merge_new_files(self, path: str) -> list[str]:
         """Merge every Parquet file under ``path`` not applied yet, as one batch.
 
         ``path`` is a listing file or a folder that feed files land in. One
-        run rewrites the table once however many files arrived; the files
-        it read are recorded, so a rerun after a stop skips them.
+        run writes one part however many files arrived; the files it read
+        are recorded, so a rerun after a stop skips them.
         """
         files = _parquet_files(self.spark, path)
         applied = set(self.applied_batches())

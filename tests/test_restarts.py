@@ -27,9 +27,10 @@ def test_store_merges_in_any_order_and_skips_repeats(spark, odd_dir):
     # Batches split by scrape month, so re-scrapes of one listing land in different batches.
     month = F.month("scraped_at")
     batches = [(f"m{m}", listing.where(month == m)) for m in range(1, 13)]
-    forward = L.ListingStore(spark, tempfile.mkdtemp(prefix="store-"))
+    forward = L.ListingStore(spark, tempfile.mkdtemp(prefix="store-"), compact_every=5)
     for name, b in batches:
         forward.merge(b, name)
+    assert len(forward._record()["parts"]) < 5
     backward = L.ListingStore(spark, tempfile.mkdtemp(prefix="store-"))
     for name, b in reversed(batches):
         backward.merge(b, name)
@@ -44,8 +45,8 @@ def test_store_ignores_an_uncommitted_snapshot(spark, odd_dir):
     root = tempfile.mkdtemp(prefix="store-")
     store = L.ListingStore(spark, root)
     store.merge(halves[0], "a")
-    # A merge that stopped after writing its snapshot but before its commit record.
-    L.merge_listing_states(L.listing_states(listing)).write.parquet(os.path.join(root, "v000002"))
+    # A merge that stopped after writing its part but before its commit record.
+    L.merge_listing_states(L.listing_states(listing)).write.parquet(os.path.join(root, "p000002"))
     restarted = L.ListingStore(spark, root)
     assert restarted.applied_batches() == ["a"]
     assert restarted.merge(halves[0], "a") is False
@@ -133,4 +134,6 @@ def test_store_merges_new_feed_files_once(spark, odd_dir):
     _write_parts(base, "listing", parts[3:])
     assert len(store.merge_new_files(path)) == 1
     assert store.latest_version() == 2
+    store.compact()
+    assert store.latest_version() == 3
     assert _rows(store.current(), "listing_id") == _rows(L.current_listings(listing), "listing_id")
