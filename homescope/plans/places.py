@@ -21,6 +21,7 @@ from homescope.operators.latest import reduce_states, to_state
 from homescope.operators.ranking import positions
 from homescope.plans.profiles import businesses
 from homescope.schemas import SCHEMAS
+from homescope.sources.files import list_names, read_text, write_text
 
 LISTING_COLUMNS = ["listing_id", "source", "scraped_at", "streetAddress", "city", "state",
                    "zipcode", "hometype_cd", "sqft", "bedrooms", "bathrooms", "yearbuilt"]
@@ -76,16 +77,9 @@ class ListingStore:
         self.spark = spark
         self.root = root.rstrip("/")
         self.compact_every = compact_every
-        jvm = spark.sparkContext._jvm
-        self._path = jvm.org.apache.hadoop.fs.Path
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        self._fs = self._path(self.root).getFileSystem(conf)
 
     def _names(self) -> list[str]:
-        root = self._path(self.root)
-        if not self._fs.exists(root):
-            return []
-        return [s.getPath().getName() for s in self._fs.listStatus(root)]
+        return list_names(self.spark, self.root)
 
     def _commit_path(self, version: int) -> str:
         return f"{self.root}/p{version:06d}.commit"
@@ -99,8 +93,7 @@ class ListingStore:
         v = self.latest_version()
         if v is None:
             return {"batches": [], "parts": []}
-        row = self.spark.read.json(self._commit_path(v)).first()
-        return {"batches": json.loads(row["batches"]), "parts": json.loads(row["parts"])}
+        return json.loads(read_text(self.spark, self._commit_path(v)))
 
     def applied_batches(self) -> list[str]:
         return self._record()["batches"]
@@ -127,10 +120,8 @@ class ListingStore:
         return max(used, default=0) + 1
 
     def _commit(self, version: int, batches: list[str], parts: list[str]) -> None:
-        record = self.spark.createDataFrame(
-            [(version, json.dumps(batches), json.dumps(parts))],
-            "version int, batches string, parts string")
-        record.coalesce(1).write.mode("errorifexists").json(self._commit_path(version))
+        record = {"version": version, "batches": batches, "parts": parts}
+        write_text(self.spark, self._commit_path(version), json.dumps(record))
 
     def merge(self, batch: DataFrame, batch_name: str | list[str]) -> bool:
         """Merge one raw listing batch; returns False when it was already applied.

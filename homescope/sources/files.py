@@ -1,0 +1,56 @@
+"""Small metadata files on the cluster file system, through Hadoop's FileSystem API.
+
+Commit records and folder listings are a few bytes; reading them with a Spark
+job would cost more than the merge they describe. These helpers work on any
+file system Spark is configured for (local, HDFS, object stores).
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names directly under ``folder`` (empty when it does not exist)."""
+    p, fs = _fs(spark, folder)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write ``text`` so that readers see the whole file or none of it.
+
+    The bytes go to a hidden temporary file that is then renamed into place;
+    an existing file at ``path`` is an error.
+    """
+    p, fs = _fs(spark, path)
+    if fs.exists(p):
+        raise FileExistsError(path)
+    tmp, _ = _fs(spark, f"{p.getParent().toString()}/_tmp-{uuid.uuid4().hex}")
+    out = fs.create(tmp, False)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+    if not fs.rename(tmp, p):
+        raise OSError(f"could not commit {path}")
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    p, fs = _fs(spark, path)
+    stream = fs.open(p)
+    jvm = spark.sparkContext._jvm
+    try:
+        data = jvm.org.apache.commons.io.IOUtils.toByteArray(stream)
+    finally:
+        stream.close()
+    return bytes(data).decode("utf-8")

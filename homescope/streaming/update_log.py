@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from homescope.sources.files import list_names, write_text
+
 
 class UpdateLog:
     def __init__(self, root: str):
@@ -29,12 +31,8 @@ class UpdateLog:
         batch.write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
 
     def _entries(self, spark: SparkSession) -> list[str] | None:
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if not fs.exists(path):
-            return None
-        return [s.getPath().getName() for s in fs.listStatus(path)]
+        names = list_names(spark, self.root)
+        return names or None
 
     def _snapshot(self, names: list[str]) -> int | None:
         done = [int(n.split("_")[-1]) for n in names
@@ -67,8 +65,7 @@ class UpdateLog:
         upto = max(ids)
         latest = self.latest(spark, keys).withColumn("batch_id", F.lit(upto).cast("long"))
         latest.write.mode("errorifexists").parquet(f"{self.root}/_compact_{upto}")
-        spark.createDataFrame([(upto,)], "batch_id long").write.mode("errorifexists").json(
-            f"{self.root}/_compact_{upto}.done")
+        write_text(spark, f"{self.root}/_compact_{upto}.done", str(upto))
         return upto
 
     def latest(self, spark: SparkSession, keys: Sequence[str], schema: StructType | None = None
