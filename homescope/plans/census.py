@@ -29,18 +29,26 @@ KEYS = ["cbsa", "zipcode", "years"]
 def census_panel(census: DataFrame, cbsa: int | None = None) -> DataFrame:
     """Distinct panel rows, optionally of one metro; rows equal in (zipcode, years) are copies.
 
-    The metro filter is pushed into the Parquet scan.
+    Rows are hash-partitioned by (cbsa, years) once; that partitioning
+    serves the de-duplication, the (cbsa, metric, years) rank and position
+    windows and the per-metro-year summaries, so each needs no further
+    shuffle. The metro filter is pushed into the Parquet scan.
     """
     if cbsa is not None:
         census = census.where(F.col("cbsa") == F.lit(cbsa))
-    return census.dropDuplicates(["zipcode", "years"])
+    return census.repartition("cbsa", "years").dropDuplicates(["cbsa", "zipcode", "years"])
 
 
 def census_long(panel: DataFrame, metrics: list[str] | None = None) -> DataFrame:
-    """One row per ZIP, year and metric: (cbsa, zipcode, years, metric, value)."""
+    """One row per ZIP, year and metric: (cbsa, zipcode, years, metric, value).
+
+    Built with ``inline`` over an array of structs, a generator that keeps
+    the panel's partitioning (an ``unpivot`` would not).
+    """
     chosen = metrics or CENSUS_METRIC_COLUMNS
-    wide = panel.select(*KEYS, *[F.col(m).cast("double").alias(m) for m in chosen])
-    return wide.unpivot(KEYS, chosen, "metric", "value")
+    pairs = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"))
+                      for m in chosen])
+    return panel.select(*KEYS, F.inline(pairs))
 
 
 def rank_metrics(long: DataFrame) -> DataFrame:
