@@ -27,9 +27,16 @@ from homescope.streaming import requests as SR
 
 
 def _write_read(spark: SparkSession, df: DataFrame, name: str,
-                partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet under a new shared folder and read it back."""
+                partition_by: list[str] | None = None,
+                sort_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as Parquet under a new shared folder and read it back.
+
+    ``sort_by`` orders rows within each task by the table's lookup key, so
+    Parquet row-group statistics let a lookup by that key skip most data.
+    """
     path = fresh_dir(spark, "tables", name)
+    if sort_by:
+        df = df.sortWithinPartitions(*(partition_by or []), *sort_by)
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -47,7 +54,8 @@ def _scored(t: Tables) -> DataFrame:
 
 def recommend_zip_batch(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score every preference form and store the results keyed by request_id."""
-    return _write_read(spark, _scored(Tables(spark, source_dir)), "recommend_zip_batch")
+    return _write_read(spark, _scored(Tables(spark, source_dir)), "recommend_zip_batch",
+                       sort_by=["request_id"])
 
 
 def validate_requests(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -80,7 +88,8 @@ def metro_options(spark: SparkSession, source_dir: str) -> DataFrame:
 def combine_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store the grid as one table partitioned by metro, one ZIP per key."""
     grid = R.combine_predictions(Tables(spark, source_dir)["predictions"])
-    return _write_read(spark, grid, "combine_predictions", ["cbsa"])
+    return _write_read(spark, grid, "combine_predictions", ["cbsa"],
+                       sort_by=["majority_income_dummy", "majority_education_dummy"])
 
 
 def zip_image_url(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -134,7 +143,7 @@ def _rank_report(t: Tables) -> DataFrame:
 def census_rank_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rank every ZIP per metro, metric and year; store it partitioned by metro."""
     return _write_read(spark, _rank_report(Tables(spark, source_dir)), "census_rank_report",
-                       ["cbsa"])
+                       ["cbsa"], sort_by=["zipcode"])
 
 
 def metric_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -190,7 +199,7 @@ def price_trend_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """ZIP-year HPI and change with the metro's chart range; stored by metro."""
     t = Tables(spark, source_dir)
     report = P.price_trend_report(_history(t), P.hpi_range(t["price_census"]))
-    return _write_read(spark, report, "price_trend_report", ["cbsa"])
+    return _write_read(spark, report, "price_trend_report", ["cbsa"], sort_by=["zipcode", "years"])
 
 
 def hpi_series(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -267,9 +276,8 @@ def _scorecard(t: Tables) -> DataFrame:
 
 def zip_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compare every joinable ZIP with its metro; store the table by ZIP and metric."""
-    card = _scorecard(Tables(spark, source_dir)).repartition("zipcode").sortWithinPartitions(
-        "zipcode", "metric")
-    return _write_read(spark, card, "zip_scorecard")
+    return _write_read(spark, _scorecard(Tables(spark, source_dir)), "zip_scorecard",
+                       sort_by=["zipcode", "metric"])
 
 
 def recommendation_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -302,13 +310,13 @@ def listing_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
 def sample_listings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Up to ten current listings per ZIP; stored as the per-ZIP sample table."""
     sample = L.sample_listings(_current(Tables(spark, source_dir)))
-    return _write_read(spark, sample, "sample_listings")
+    return _write_read(spark, sample, "sample_listings", sort_by=["zipcode", "position"])
 
 
 def top_businesses(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each ZIP's ten best food and fun places; stored as the per-ZIP table."""
     top = L.top_businesses(Tables(spark, source_dir)["yelp_zc"])
-    return _write_read(spark, top, "top_businesses")
+    return _write_read(spark, top, "top_businesses", sort_by=["zipcode", "term", "position"])
 
 
 def business_map_points(spark: SparkSession, source_dir: str) -> DataFrame:
