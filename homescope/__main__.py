@@ -1,7 +1,7 @@
 """Run one job from the command line.
 
     python -m homescope list
-    python -m homescope <job> <source_dir> [--out PATH] [--show N] [--master URL]
+    python -m homescope <job> <source_dir> [--out PATH] [--show N] [--master URL] [--cluster]
 
 The job reads the tables under ``source_dir``; its result is written as
 Parquet to ``--out`` (which must not exist yet) and/or its first rows shown.
@@ -16,7 +16,7 @@ import sys
 from pyspark.sql import SparkSession
 
 from homescope import jobs
-from homescope.session import get_spark
+from homescope.session import CLUSTER_CONF, get_spark
 
 
 def job_names() -> list[str]:
@@ -37,6 +37,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="write the result as Parquet to this new folder")
     parser.add_argument("--show", type=int, default=0, help="print the first N rows")
     parser.add_argument("--master", default="local[*]")
+    parser.add_argument("--cluster", action="store_true",
+                        help="apply the large-cluster settings of homescope.session.CLUSTER_CONF")
     args = parser.parse_args(argv)
     names = job_names()
     if args.job == "list":
@@ -45,7 +47,10 @@ def main(argv: list[str] | None = None) -> int:
     if args.job not in names or not args.source_dir:
         parser.error(f"unknown job {args.job!r} or missing source_dir; try 'list'")
     owned = SparkSession.getActiveSession() is None
-    spark = get_spark(args.master)
+    if args.cluster:
+        spark = get_spark(args.master, shuffle_partitions=None, extra=CLUSTER_CONF)
+    else:
+        spark = get_spark(args.master)
     df = getattr(jobs, args.job)(spark, args.source_dir)
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)

@@ -38,12 +38,16 @@ CLUSTER_CONF = {
 }
 
 
-def get_spark(master: str = "local[*]", shuffle_partitions: int = 8,
+def get_spark(master: str = "local[*]", shuffle_partitions: int | None = 8,
               app_name: str = "homescope", extra: dict | None = None) -> SparkSession:
-    """Build (or reuse) a session with adaptive execution and UTC time."""
+    """Build (or reuse) a session with adaptive execution and UTC time.
+
+    ``shuffle_partitions=None`` leaves the setting to ``extra`` or the cluster.
+    """
     builder = SparkSession.builder.master(master).appName(app_name)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions is not None:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
