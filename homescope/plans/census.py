@@ -185,7 +185,7 @@ def census_snapshot_consistency(census_2020: DataFrame, panel: DataFrame) -> Dat
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) used by the tests to check the operators above.
+# Expected-result SQL (DuckDB): the tests compare the operators above with it.
 
 _PANEL = "(SELECT DISTINCT * FROM census_final)"
 _LONG = "\nUNION ALL\n".join(

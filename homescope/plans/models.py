@@ -1,7 +1,7 @@
 """Learned models: asking price from listing facts, and ZIP from preference codes.
 
 Both are fitted on whole tables; fitting aggregates on the executors and
-only model parameters (or a few validation figures) come back to the driver.
+only model parameters (or a few validation figures) come back to Spark's driver.
 
 * Price: a linear model of log price. Location enters as target encodings -
   the mean log price of the ZIP, shrunk toward its metro's mean - computed

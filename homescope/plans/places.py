@@ -316,7 +316,7 @@ def zip_listing_supply(current: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) used by the tests to check the operators above.
+# Expected-result SQL (DuckDB): the tests compare the operators above with it.
 
 _STRIP = "regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
 

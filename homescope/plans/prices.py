@@ -130,7 +130,7 @@ def price_change_rank(history: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) used by the tests to check the operators above.
+# Expected-result SQL (DuckDB): the tests compare the operators above with it.
 
 PRICE_HISTORY_SQL = """
 SELECT DISTINCT cbsa, zipcode, year AS years, hpi, change / 100.0 AS change FROM price_census

@@ -1,6 +1,6 @@
 """Area profiles: each ZIP and each metro on eighteen measures, and the scorecard.
 
-The dashboard's profile joins five tables on ZIP: the census snapshot, a
+A ZIP profile joins five tables on ZIP: the census snapshot, a
 business score, accessibility, listing details and school ratings. The two
 listing tables have many rows per ZIP, so the plain join multiplies them: a
 ZIP with ``d`` detail rows and ``s`` school rows yields ``d * s`` rows and
@@ -253,7 +253,7 @@ def school_rating_summary(schools: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB): the plain five-way join the dashboard runs.
+# Expected-result SQL (DuckDB), written as the plain five-way join.
 
 BUSINESSES_SQL = f"""
 (SELECT DISTINCT {zip5_sql('zipcode')} AS zipcode,

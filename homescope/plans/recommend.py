@@ -290,7 +290,7 @@ def grid_coverage(predictions: DataFrame, census_2020: DataFrame) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) used by the tests to check the operators above.
+# Expected-result SQL (DuckDB): the tests compare the operators above with it.
 
 _DEDUP_REQUESTS = "(SELECT DISTINCT * FROM requests)"
 _MISSING = " OR ".join(f"{f} IS NULL OR {f} = ''" for f in PREFERENCE_FIELDS)

@@ -80,7 +80,7 @@ def load_curated_tables(spark: SparkSession, source_dir: str, out_dir: str,
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) used by the tests to check the functions above.
+# Expected-result SQL (DuckDB): the tests compare the functions above with it.
 
 _FORM = """CASE WHEN {c} IS NULL THEN 'null'
      WHEN regexp_full_match({c}, '[0-9]{{5}}') THEN 'five'

@@ -68,7 +68,7 @@ def listing_arrivals_results(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the final result of the arrivals stream.
+# Expected-result SQL (DuckDB) for the final result of the arrivals stream.
 
 LISTING_ARRIVALS_DAILY_SQL = """
 WITH f AS (SELECT listing_id, min((scraped_at, source)) AS first FROM listing GROUP BY listing_id)

@@ -89,7 +89,7 @@ def request_volume_results(spark: SparkSession, root: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the final result of the volume stream.
+# Expected-result SQL (DuckDB) for the final result of the volume stream.
 
 REQUEST_VOLUME_WINDOWS_SQL = """
 WITH r AS (SELECT DISTINCT * FROM requests),
