@@ -7,9 +7,9 @@ label (pointer jumping), which roughly halves the remaining distance each
 round. All steps are group-bys with map-side partial aggregation, so a key
 shared by a third of the rows costs one small partial row per task.
 
-Each round's labels are written as a Parquet table under the folder named
-by ``spark.checkpoint.dir`` and read back, which cuts the lineage and lets a
-lost executor recompute from the last round instead of from the start.
+Each round's labels are saved with ``checkpoint()`` to the shared folder
+named by ``spark.checkpoint.dir``, which cuts the lineage and lets a lost
+executor recompute from the last round instead of from the start.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from homescope.session import materialize
+from homescope.session import shared_root
 
 
 def connected_components(edges: DataFrame, item: str, key: str,
@@ -30,7 +30,8 @@ def connected_components(edges: DataFrame, item: str, key: str,
     """
     e = edges.where(F.col(key).isNotNull()).select(item, key).distinct()
     if checkpoint:
-        e = materialize(e, "component_edges")
+        shared_root(e.sparkSession)
+        e = e.checkpoint()
     labels = e.groupBy(item).agg(F.min(item).alias("label"))
     total = _label_sum(labels)
     while True:
@@ -43,7 +44,7 @@ def connected_components(edges: DataFrame, item: str, key: str,
         jumped = (pulled.join(hop, pulled["label"] == hop["_l"], "left")
                   .select(item, F.least("label", F.coalesce("_ll", "label")).alias("label")))
         if checkpoint:
-            jumped = materialize(jumped, "component_labels")
+            jumped = jumped.checkpoint()
         labels = jumped
         # Labels never increase, so an unchanged sum means no label changed.
         new_total = _label_sum(labels)

@@ -81,15 +81,3 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new, unused folder under the shared root for one run of a job."""
     return "/".join([shared_root(spark), "homescope", *parts, uuid.uuid4().hex])
 
-
-def materialize(df, name: str):
-    """Write ``df`` as Parquet under a new shared folder and return it read back.
-
-    Cuts the lineage like ``checkpoint()``, in a columnar file that any
-    executor can read, so a lost executor recomputes from this table rather
-    than from the start of an iterative job.
-    """
-    spark = df.sparkSession
-    path = fresh_dir(spark, "materialized", name)
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
