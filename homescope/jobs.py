@@ -431,3 +431,10 @@ def request_funnel_daily(spark: SparkSession, source_dir: str) -> DataFrame:
     t = Tables(spark, source_dir)
     return R.request_funnel_daily(t["requests"], t["listings_enriched_final"], t["mapping"],
                                   t["mapping_metro"], t["predictions"])
+
+
+def listing_price_bands(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each metro's price-band labels beside equal-count asking-price boundaries."""
+    t = Tables(spark, source_dir)
+    return E.listing_price_bands(t["zipcode_level_listing_detail"], t["census_final"],
+                                 t["mapping_metro"])

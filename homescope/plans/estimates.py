@@ -67,3 +67,34 @@ def approx_category_counts(yelp: DataFrame, top: int = TOP_CATEGORIES) -> DataFr
     counts = category_mentions(yelp).groupBy("category").agg(
         F.count(F.lit(1)).alias("mentions"))
     return counts.orderBy(F.col("mentions").desc(), F.col("category").asc()).limit(top)
+
+
+# Quantile grid used to place band boundaries (percent steps).
+BAND_GRID = [p / 100 for p in range(1, 100)]
+
+
+def listing_price_bands(detail: DataFrame, census: DataFrame, mapping_metro: DataFrame,
+                        accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Each metro's price-band labels beside equal-count boundaries from its asking prices.
+
+    A metro with k price bands gets the k - 1 asking prices that would split
+    its listings into k equally large bands (taken from a 1%-step quantile
+    sketch per metro), next to its labels in code order, so the dictionary
+    can be checked against the market. ``listings`` counts the priced rows.
+    """
+    bands = (mapping_metro.where(F.col("kind") == "price")
+             .groupBy("cbsa").agg(F.array_sort(F.collect_set(F.struct("dummy", "bucket")))
+                                  .alias("_b")))
+    priced = detail.where(F.col("price").isNotNull()).select("zipcode", "price")
+    sketch = (priced.join(zip_metros(census), "zipcode").groupBy("cbsa")
+              .agg(F.percentile_approx("price", BAND_GRID, accuracy).alias("_q"),
+                   F.count(F.lit(1)).alias("listings")))
+    out = bands.join(sketch, "cbsa", "left")
+    k = F.size("_b")
+    boundaries = F.transform(
+        F.sequence(F.lit(1), k - 1),
+        lambda i: F.element_at("_q", F.round(i * 100 / k).cast("int")))
+    return out.select(
+        "cbsa", k.alias("bands"), F.transform("_b", lambda b: b["bucket"]).alias("labels"),
+        F.when(F.col("_q").isNotNull() & (k > 1), boundaries).alias("boundaries"),
+        F.coalesce("listings", F.lit(0)).alias("listings"))

@@ -163,3 +163,28 @@ def test_grid_fill_only_for_missing_keys(spark, sf_mid):
     assert out.join(grid.select(*keys).distinct(), keys).count() == 0
     assert out.where("zipcode IS NULL").count() == 0
     assert out.count() > 0
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_price_band_boundaries_split_listings_evenly(spark, request, folder):
+    src = request.getfixturevalue(folder)
+    t = Tables(spark, src)
+    got = {r.cbsa: r for r in jobs.listing_price_bands(spark, src).collect()}
+    metros = t["census_final"].select("zipcode", "cbsa").distinct()
+    prices = collections.defaultdict(list)
+    for r in t["zipcode_level_listing_detail"].join(metros, "zipcode").where("price IS NOT NULL").collect():
+        prices[r.cbsa].append(r.price)
+    labels = collections.defaultdict(list)
+    for r in t["mapping_metro"].where("kind = 'price'").distinct().orderBy("dummy", "bucket").collect():
+        labels[r.cbsa].append(r.bucket)
+    assert set(got) == set(labels)
+    for cbsa, row in got.items():
+        assert row.labels == labels[cbsa] and row.bands == len(labels[cbsa])
+        assert row.listings == len(prices[cbsa])
+        vals = sorted(prices[cbsa])
+        n = len(vals)
+        for i, b in enumerate(row.boundaries or [], start=1):
+            below = sum(1 for x in vals if x < b)
+            at_most = sum(1 for x in vals if x <= b)
+            target = n * round(i * 100 / row.bands) / 100
+            assert below - 0.01 * n <= target <= at_most + 0.01 * n, (cbsa, i, b)
