@@ -60,8 +60,9 @@ class UpdateLog:
         if not names:
             return None
         ids = [int(n.split("=")[1]) for n in names if n.startswith("batch_id=")]
-        if not ids:
-            return self._snapshot(names)
+        done = self._snapshot(names)
+        if not ids or (done is not None and max(ids) <= done):
+            return done
         upto = max(ids)
         latest = self.latest(spark, keys).withColumn("batch_id", F.lit(upto).cast("long"))
         latest.write.mode("errorifexists").parquet(f"{self.root}/_compact_{upto}")

@@ -117,10 +117,14 @@ def test_compacted_log_reads_the_same(spark, odd_dir):
     SL.start_current_listings_stream(Tables(spark, base).stream("listing", 1), root).awaitTermination()
     log = UpdateLog(f"{root}/updates")
     assert log.compact(spark, ["listing_id"]) == 1
+    assert log.compact(spark, ["listing_id"]) == 1
     _write_parts(base, "listing", parts[2:])
     SL.start_current_listings_stream(Tables(spark, base).stream("listing", 1), root).awaitTermination()
     assert (_rows(SL.current_listings_results(spark, root), "listing_id")
             == _rows(L.current_listings(listing), "listing_id"))
+    assert log.compact(spark, ["listing_id"]) == 2
+    assert (_rows(SL.current_listings_results(spark, root), "listing_id")
+            == _rows(L.current_listings(listing), "listing_id"))
 
 
 def test_store_merges_new_feed_files_once(spark, odd_dir):
