@@ -64,6 +64,7 @@ def test_hot_zip_listing_sample_and_businesses(spark, sf_mid):
 
 
 def test_display_tables(spark):
+    # A made-up listing and business.
     sample = spark.createDataFrame(
         [("00101", 1, 7, "1 Main St", "Town", "GA", "CONDO", 1234.5, 4.5, 2.0, 1999)],
         "zipcode string, position int, listing_id long, streetAddress string, city string, "
