@@ -13,7 +13,8 @@ from homescope.streaming import requests as SR
 
 
 def _rows(df, key):
-    return sorted(tuple(r) for r in df.orderBy(key).collect())
+    return sorted((tuple(r) for r in df.orderBy(key).collect()),
+                  key=lambda r: tuple((x is None, str(x)) for x in r))
 
 
 def _split(df, parts):
@@ -141,3 +142,41 @@ def test_store_merges_new_feed_files_once(spark, odd_dir):
     store.compact()
     assert store.latest_version() == 3
     assert _rows(store.current(), "listing_id") == _rows(L.current_listings(listing), "listing_id")
+
+
+def test_volume_counts_resume_after_stop(spark, odd_dir):
+    t = Tables(spark, odd_dir)
+    requests = t["requests"]
+    base = tempfile.mkdtemp(prefix="feed-")
+    root = tempfile.mkdtemp(prefix="stream-")
+    h = F.pmod(F.xxhash64("request_id"), F.lit(2))
+    first, second = requests.where(h == 0), requests.where(h == 1)
+    schools = t["listings_enriched_final"]
+    _write_parts(base, "requests", [first])
+    SR.start_request_volume_stream(Tables(spark, base).stream("requests", 1), schools,
+                                   root).awaitTermination()
+    _write_parts(base, "requests", [second, first.limit(25)])
+    SR.start_request_volume_stream(Tables(spark, base).stream("requests", 1), schools,
+                                   root).awaitTermination()
+    lookup = R.metro_lookup(schools)
+    uniq = requests.dropDuplicates(["request_id"])
+    want = (uniq.join(lookup, uniq["cbsatitle"] == lookup["_title"], "left")
+            .groupBy(F.col("_cbsa").alias("cbsa"), SR.hour_start("submitted_at").alias("window_start"))
+            .count())
+    assert _rows(SR.request_volume_results(spark, root), "cbsa") == _rows(want, "cbsa")
+
+
+def test_arrivals_resume_after_stop(spark, odd_dir):
+    listing = Tables(spark, odd_dir)["listing"]
+    base = tempfile.mkdtemp(prefix="feed-")
+    root = tempfile.mkdtemp(prefix="stream-")
+    parts = _split(listing, 2)
+    _write_parts(base, "listing", [parts[0]])
+    SL.start_listing_arrivals_stream(Tables(spark, base).stream("listing", 1), root).awaitTermination()
+    _write_parts(base, "listing", [parts[1], parts[0].limit(30)])
+    SL.start_listing_arrivals_stream(Tables(spark, base).stream("listing", 1), root).awaitTermination()
+    first = listing.groupBy("listing_id").agg(F.min(F.struct("scraped_at", "source")).alias("f"))
+    want = (first.select(F.to_date(F.col("f.scraped_at")).alias("day"),
+                         F.col("f.source").alias("source"))
+            .groupBy("day", "source").agg(F.count(F.lit(1)).alias("new_listings")))
+    assert _rows(SL.listing_arrivals_results(spark, root), "day") == _rows(want, "day")
