@@ -11,7 +11,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from homescope.functions.keys import zip5, zip5_sql, zip_form
@@ -50,15 +50,20 @@ def curate(df: DataFrame, has_zip: bool) -> tuple[DataFrame, DataFrame]:
 
 
 def _curate_one(spark: SparkSession, source_dir: str, out: str, name: str) -> tuple:
+    """Curate one table; its counts are observed while the two writes run."""
+    has_zip = name in ZIP_KEYED_TABLES
     raw = read_table(spark, source_dir, name)
-    accepted, rejected = curate(raw, name in ZIP_KEYED_TABLES)
-    accepted.write.mode("errorifexists").parquet(f"{out}/curated/{name}")
-    (rejected.withColumn("table_name", F.lit(name))
+    seen, kept = Observation(f"{name}_in"), Observation(f"{name}_out")
+    rejected_expr = F.count_if(zip5("zipcode").isNull()) if has_zip else F.lit(0).cast("long")
+    observed = raw.observe(seen, F.count(F.lit(1)).alias("rows_in"),
+                           rejected_expr.alias("rows_rejected"))
+    accepted, rejected = curate(observed, has_zip)
+    accepted.observe(kept, F.count(F.lit(1)).alias("rows_out")) \
+        .write.mode("errorifexists").parquet(f"{out}/curated/{name}")
+    (curate(raw, has_zip)[1].withColumn("table_name", F.lit(name))
      .write.mode("errorifexists").parquet(f"{out}/quarantine/{name}"))
-    rows_in = raw.count()
-    rejected_n = spark.read.parquet(f"{out}/quarantine/{name}").count()
-    rows_out = spark.read.parquet(f"{out}/curated/{name}").count()
-    return name, rows_in, rejected_n, rows_out
+    counts = seen.get
+    return name, counts["rows_in"], counts["rows_rejected"], kept.get["rows_out"]
 
 
 def load_curated_tables(spark: SparkSession, source_dir: str, out_dir: str,
@@ -67,9 +72,8 @@ def load_curated_tables(spark: SparkSession, source_dir: str, out_dir: str,
 
     Writes ``<out>/curated/<table>`` (distinct accepted rows) and
     ``<out>/quarantine/<table>`` (rejected rows with a ``table_name`` column).
-    Tables are curated as concurrent Spark jobs, and the summary counts come
-    from the written copies (Parquet footers), not a second pass over the
-    sources.
+    Tables are curated as concurrent Spark jobs, and the summary counts are
+    observed metrics of those writes, so no extra pass counts anything.
     """
     out = out_dir.rstrip("/")
     with ThreadPoolExecutor(max_workers=parallel) as pool:
