@@ -42,7 +42,9 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     names = job_names()
     if args.job == "list":
-        print("\n".join(names))
+        for name in names:
+            doc = (getattr(jobs, name).__doc__ or "").strip().splitlines()
+            print(f"{name:36s} {doc[0] if doc else ''}")
         return 0
     if args.job not in names or not args.source_dir:
         parser.error(f"unknown job {args.job!r} or missing source_dir; try 'list'")

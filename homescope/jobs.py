@@ -59,29 +59,35 @@ def recommend_zip_batch(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def validate_requests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which forms filled in all eleven labels, and which are missing."""
     return R.validate_requests(Tables(spark, source_dir)["requests"])
 
 
 def resolve_metro(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each request's metro code from its title."""
     t = Tables(spark, source_dir)
     return R.resolve_metro(t["requests"], t["listings_enriched_final"])
 
 
 def encode_preferences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Integer grid codes of every complete request whose metro resolves."""
     t = Tables(spark, source_dir)
     return R.encode_preferences(t["requests"], t["listings_enriched_final"], t["mapping"],
                                 t["mapping_metro"])
 
 
 def metro_directory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The metros users can choose, numbered by code."""
     return R.metro_directory(Tables(spark, source_dir)["listings_enriched_final"])
 
 
 def option_catalog(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Labels and codes of the nine global preference dictionaries."""
     return R.option_catalog(Tables(spark, source_dir)["mapping"])
 
 
 def metro_options(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each metro's own price-band and age-band labels and codes."""
     return R.metro_options(Tables(spark, source_dir)["mapping_metro"])
 
 
@@ -93,31 +99,38 @@ def combine_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def zip_image_url(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The map image link of each successful recommendation."""
     return R.zip_image_urls(_scored(Tables(spark, source_dir)))
 
 
 def request_status_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Scored requests counted by metro and outcome."""
     return R.request_status_summary(_scored(Tables(spark, source_dir)))
 
 
 def recommendation_popularity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per metro, ZIPs by how often they were recommended."""
     return R.recommendation_popularity(_scored(Tables(spark, source_dir)))
 
 
 def label_popularity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How often each label of each preference field is chosen, per metro title."""
     return R.label_popularity(Tables(spark, source_dir)["requests"])
 
 
 def dictionary_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Form labels that map to more than one code in their dictionary."""
     t = Tables(spark, source_dir)
     return R.dictionary_conflicts(t["mapping"], t["mapping_metro"])
 
 
 def metro_title_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Metros listed under several titles and titles shared by several metros."""
     return R.metro_title_conflicts(Tables(spark, source_dir)["listings_enriched_final"])
 
 
 def grid_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per metro: grid size, repeated and conflicting keys, null and orphan predictions."""
     t = Tables(spark, source_dir)
     return R.grid_coverage(t["predictions"], t["census_final_2020"])
 
@@ -129,10 +142,12 @@ def _long(t: Tables) -> DataFrame:
 
 
 def census_long(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The census panel as one row per ZIP, year and metric."""
     return _long(Tables(spark, source_dir))
 
 
 def rank_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Average-tie rank of every ZIP within its metro per census metric and year."""
     return C.rank_metrics(_long(Tables(spark, source_dir)))
 
 
@@ -147,34 +162,42 @@ def census_rank_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def metric_leaderboard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each metro's ZIPs in bar-chart order for every census metric and year."""
     return C.metric_leaderboard(_long(Tables(spark, source_dir)))
 
 
 def metro_zip_count(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct ZIPs each metro has in the census panel."""
     return C.metro_zip_count(Tables(spark, source_dir)["census_final"])
 
 
 def metro_years(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The years each metro has census data for."""
     return C.metro_years(Tables(spark, source_dir)["census_final"])
 
 
 def census_metric_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each metro's range of every census metric, with padded chart bounds."""
     return C.census_metric_range(Tables(spark, source_dir)["census_final"])
 
 
 def census_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per ZIP: census years present and missing, null values and repeated rows."""
     return C.census_completeness(Tables(spark, source_dir)["census_final"])
 
 
 def metro_year_census_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per metro, year and metric: ZIPs reporting, mean, minimum and maximum."""
     return C.metro_year_census_summary(_long(Tables(spark, source_dir)))
 
 
 def rank_movement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each ZIP's rank moved between its first and last ranked year."""
     return C.rank_movement(C.rank_metrics(_long(Tables(spark, source_dir))))
 
 
 def census_snapshot_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 2020 census snapshot compared with the panel's 2020 rows."""
     t = Tables(spark, source_dir)
     return C.census_snapshot_consistency(t["census_final_2020"], C.census_panel(t["census_final"]))
 
@@ -192,6 +215,7 @@ def _history(t: Tables) -> DataFrame:
 
 
 def price_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each ZIP's yearly house price index and annual change as a fraction."""
     return _history(Tables(spark, source_dir))
 
 
@@ -203,36 +227,44 @@ def price_trend_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def hpi_series(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each ZIP's house price index as one series ordered by year."""
     return P.hpi_series(_history(Tables(spark, source_dir)))
 
 
 def hpi_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each metro's house price index range, with padded chart bounds."""
     return P.hpi_range(Tables(spark, source_dir)["price_census"])
 
 
 def zip_price_change(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Annual price changes of every ZIP some request was recommended."""
     t = Tables(spark, source_dir)
     return P.zip_price_change(_history(t), P.focus_zips(_scored(t)))
 
 
 def recommendation_price_context(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each recommended ZIP's metro peers' price series, the ZIP flagged."""
     t = Tables(spark, source_dir)
     return P.recommendation_price_context(_history(t), P.focus_zips(_scored(t)))
 
 
 def price_change_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stored price changes that disagree with the index values."""
     return P.price_change_consistency(Tables(spark, source_dir)["price_census"])
 
 
 def zip_price_growth(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each ZIP's house price growth, total and per year."""
     return P.zip_price_growth(Tables(spark, source_dir)["price_census"])
 
 
 def metro_hpi_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each metro's mean house price index per year."""
     return P.metro_hpi_by_year(Tables(spark, source_dir)["price_census"])
 
 
 def price_change_rank(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Average-tie rank of each ZIP's annual price change within its metro and year."""
     return P.price_change_rank(_history(Tables(spark, source_dir)))
 
 
@@ -245,27 +277,33 @@ def _facts(t: Tables) -> DataFrame:
 
 
 def yelp_zip_enrichment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per ZIP: review-weighted business score and businesses per listed home."""
     t = Tables(spark, source_dir)
     return Z.yelp_zip_enrichment(t["yelp_zc"], t["listing"])
 
 
 def business_density(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct food and fun businesses, reviews and rated places per ZIP and term."""
     return Z.business_density(Tables(spark, source_dir)["yelp_zc"])
 
 
 def area_facts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """ZIPs present in all five profile inputs, with their join fan-out."""
     return _facts(Tables(spark, source_dir)).select("zipcode", "cbsa", "d", "s", "joined")
 
 
 def zip_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each joinable ZIP's eighteen area measures, rounded as displayed."""
     return Z.zip_profile(_facts(Tables(spark, source_dir)))
 
 
 def metro_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each metro's eighteen measures, weighted as the five-way join weights them."""
     return Z.metro_profile(_facts(Tables(spark, source_dir)))
 
 
 def metro_profile_mean(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each metro's eighteen measures with every number a weighted mean."""
     return Z.metro_profile_mean(_facts(Tables(spark, source_dir)))
 
 
@@ -281,11 +319,13 @@ def zip_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def recommendation_scorecard(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every scored request with its recommended ZIP's scorecard."""
     t = Tables(spark, source_dir)
     return Z.recommendation_scorecard(_scored(t), _scorecard(t))
 
 
 def school_rating_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per ZIP: school-rated listings, mean ratings and missing ratings."""
     return Z.school_rating_summary(Tables(spark, source_dir)["listings_enriched_final"])
 
 
@@ -320,6 +360,7 @@ def top_businesses(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def business_map_points(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Map points of each ZIP's top businesses, without placeholder coordinates."""
     return L.business_map_points(L.top_businesses(Tables(spark, source_dir)["yelp_zc"]))
 
 
@@ -330,12 +371,14 @@ def geocode_listings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def zip_listing_supply(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current listings per ZIP and home type, with median size and mean bedrooms."""
     return L.zip_listing_supply(_current(Tables(spark, source_dir)))
 
 
 # -- curation and audits ------------------------------------------------------
 
 def zip_key_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How each raw table writes its ZIP codes."""
     t = Tables(spark, source_dir)
     return Q.zip_key_audit({name: t[name] for name, _ in Q.AUDITED_KEYS})
 
@@ -348,19 +391,23 @@ def load_curated_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- estimates and entities ---------------------------------------------------
 
 def approx_distinct_listings_per_zip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated distinct listings per ZIP (HyperLogLog++, within a few percent)."""
     return E.approx_distinct_listings_per_zip(Tables(spark, source_dir)["listing"])
 
 
 def approx_metro_price_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated asking-price quartiles per metro."""
     t = Tables(spark, source_dir)
     return E.approx_metro_price_quantiles(t["zipcode_level_listing_detail"], t["census_final"])
 
 
 def approx_category_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty most mentioned categories among food and fun businesses."""
     return E.approx_category_counts(Tables(spark, source_dir)["yelp_zc"])
 
 
 def listing_entity_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Listing ids grouped into properties by shared normalised address."""
     return N.listing_entity_resolution(Tables(spark, source_dir)["listing"])
 
 
