@@ -23,7 +23,8 @@ DEFAULT_CONF = {
 # execution starts from many shuffle partitions and coalesces them to about
 # 256 MB each, splits partitions more than 4x the median (and over 256 MB) in
 # sort-merge joins, and broadcasts join sides it measures below 64 MB. Scans read
-# 256 MB splits. Stream state lives in RocksDB, on local disk, not the JVM heap.
+# 256 MB splits. Stream state lives in RocksDB, on local disk, not the JVM heap, and
+# each micro-batch checkpoints only its state changes.
 CLUSTER_CONF = {
     "spark.sql.shuffle.partitions": "8000",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
@@ -35,6 +36,7 @@ CLUSTER_CONF = {
     "spark.sql.parquet.filterPushdown": "true",
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
