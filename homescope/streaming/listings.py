@@ -17,22 +17,24 @@ from pyspark.sql.streaming import StreamingQuery
 from homescope.functions.keys import zip5
 from homescope.operators.latest import preference_order
 from homescope.plans.places import LISTING_COLUMNS, newest_first
+from homescope.streaming.start import start
 from homescope.streaming.update_log import UpdateLog
 
 DAY_MICROS = 86_400_000_000
 
 
-def _start(agg: DataFrame, root: str, available_now: bool) -> StreamingQuery:
+def _start(agg: DataFrame, root: str, available_now: bool,
+           state_partitions: int | None) -> StreamingQuery:
     log = UpdateLog(f"{root}/updates")
     writer = (agg.writeStream.outputMode("update")
               .foreachBatch(lambda batch, batch_id: log.write(batch, batch_id))
               .option("checkpointLocation", f"{root}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return start(writer, agg.sparkSession, state_partitions)
 
 
-def start_current_listings_stream(listing: DataFrame, root: str,
-                                  available_now: bool = True) -> StreamingQuery:
+def start_current_listings_stream(listing: DataFrame, root: str, available_now: bool = True,
+                                  state_partitions: int | None = None) -> StreamingQuery:
     """Upsert each micro-batch into the per-listing state (newest scrape wins)."""
     rows = listing.select(*LISTING_COLUMNS).withColumn("zipcode", zip5("zipcode"))
     cols = [c for c in LISTING_COLUMNS if c != "listing_id"]
@@ -40,7 +42,7 @@ def start_current_listings_stream(listing: DataFrame, root: str,
     agg = rows.groupBy("listing_id").agg(
         F.min_by(F.struct(*cols), order).alias("current"),
         F.collect_set("scraped_at").alias("scrapes"))
-    return _start(agg, root, available_now)
+    return _start(agg, root, available_now, state_partitions)
 
 
 def current_listings_results(spark: SparkSession, root: str) -> DataFrame:
@@ -50,12 +52,12 @@ def current_listings_results(spark: SparkSession, root: str) -> DataFrame:
                          F.size("scrapes").cast("long").alias("versions"))
 
 
-def start_listing_arrivals_stream(listing: DataFrame, root: str,
-                                  available_now: bool = True) -> StreamingQuery:
+def start_listing_arrivals_stream(listing: DataFrame, root: str, available_now: bool = True,
+                                  state_partitions: int | None = None) -> StreamingQuery:
     """Track each listing's first sighting (earliest scrape, smallest source on a tie)."""
     agg = listing.groupBy("listing_id").agg(
         F.min(F.struct("scraped_at", "source")).alias("first"))
-    return _start(agg, root, available_now)
+    return _start(agg, root, available_now, state_partitions)
 
 
 def listing_arrivals_results(spark: SparkSession, root: str) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from homescope.plans.recommend import metro_lookup, score_requests
+from homescope.streaming.start import start
 from homescope.streaming.update_log import UpdateLog
 
 REDELIVERY_WINDOW = "1 hour"
@@ -39,7 +40,8 @@ def hour_start(ts: Column | str) -> Column:
 
 def start_recommend_stream(requests: DataFrame, schools: DataFrame, mapping: DataFrame,
                            mapping_metro: DataFrame, predictions: DataFrame, root: str,
-                           available_now: bool = True) -> StreamingQuery:
+                           available_now: bool = True,
+                           state_partitions: int | None = None) -> StreamingQuery:
     """Score each micro-batch of requests and log the results by batch id.
 
     ``root`` holds the checkpoint and the results log; restarting with the
@@ -53,7 +55,7 @@ def start_recommend_stream(requests: DataFrame, schools: DataFrame, mapping: Dat
     writer = (drop_redeliveries(requests).writeStream.foreachBatch(score_batch)
               .option("checkpointLocation", f"{root}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return start(writer, requests.sparkSession, state_partitions)
 
 
 def recommend_stream_results(spark: SparkSession, root: str) -> DataFrame:
@@ -63,7 +65,8 @@ def recommend_stream_results(spark: SparkSession, root: str) -> DataFrame:
 
 
 def start_request_volume_stream(requests: DataFrame, schools: DataFrame, root: str,
-                                available_now: bool = True) -> StreamingQuery:
+                                available_now: bool = True,
+                                state_partitions: int | None = None) -> StreamingQuery:
     """Distinct submissions per (metro, UTC hour), updated every micro-batch.
 
     The per-hour counts are a streaming aggregation in update mode; its state
@@ -80,7 +83,7 @@ def start_request_volume_stream(requests: DataFrame, schools: DataFrame, root: s
               .foreachBatch(lambda batch, batch_id: log.write(batch, batch_id))
               .option("checkpointLocation", f"{root}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer
-    return writer.start()
+    return start(writer, requests.sparkSession, state_partitions)
 
 
 def request_volume_results(spark: SparkSession, root: str) -> DataFrame:

@@ -180,3 +180,18 @@ def test_arrivals_resume_after_stop(spark, odd_dir):
                          F.col("f.source").alias("source"))
             .groupBy("day", "source").agg(F.count(F.lit(1)).alias("new_listings")))
     assert _rows(SL.listing_arrivals_results(spark, root), "day") == _rows(want, "day")
+
+
+def test_streams_cap_their_state_partitions(spark, odd_dir):
+    t = Tables(spark, odd_dir)
+    root = tempfile.mkdtemp(prefix="stream-")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "300")
+    try:
+        SR.start_request_volume_stream(t.stream("requests"), t["listings_enriched_final"],
+                                       root).awaitTermination()
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "300"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    with open(os.path.join(root, "checkpoint", "offsets", "0")) as fh:
+        assert '"spark.sql.shuffle.partitions":"200"' in fh.read()
