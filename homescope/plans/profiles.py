@@ -217,14 +217,18 @@ def metro_scorecard_summary(scorecard: DataFrame) -> DataFrame:
     d, pol = F.col("delta"), F.col("polarity")
     better = ((pol == "higher") & (d > 0)) | ((pol == "lower") & (d < 0))
     worse = ((pol == "higher") & (d < 0)) | ((pol == "lower") & (d > 0))
-    neutral = pol == "neutral"
     rows = scorecard.where(d.isNotNull())
-    return rows.groupBy("cbsa", "metric", "polarity").agg(
+    out = rows.groupBy("cbsa", "metric", "polarity").agg(
         F.count(F.lit(1)).alias("zips"),
-        F.when(~F.first(neutral), F.count_if(better)).alias("better"),
-        F.when(~F.first(neutral), F.count_if(worse)).alias("worse"),
+        F.count_if(better).alias("_better"),
+        F.count_if(worse).alias("_worse"),
         F.count_if(d == 0).alias("level"),
         F.avg(d).alias("mean_delta"))
+    directed = pol != "neutral"
+    return out.select("cbsa", "metric", "polarity", "zips",
+                      F.when(directed, F.col("_better")).alias("better"),
+                      F.when(directed, F.col("_worse")).alias("worse"),
+                      "level", "mean_delta")
 
 
 def recommendation_scorecard(scored: DataFrame, scorecard: DataFrame) -> DataFrame:
