@@ -102,3 +102,12 @@ def test_every_request_yields_exactly_one_row(spark, odd_dir):
     assert scored.count() == t["requests"].select("request_id").distinct().count()
     assert scored.groupBy("request_id").count().where("count > 1").count() == 0
     assert {r.status for r in scored.select("status").distinct().collect()} <= set(R.STATUSES)
+
+
+def test_funnel_stages_only_narrow(spark, odd_dir):
+    t = Tables(spark, odd_dir)
+    funnel = R.request_funnel_daily(t["requests"], t["listings_enriched_final"], t["mapping"],
+                                    t["mapping_metro"], t["predictions"]).collect()
+    for r in funnel:
+        assert r.submitted >= r.complete >= r.resolved >= r.coded >= r.matched >= 0
+    assert sum(r.submitted for r in funnel) == t["requests"].select("request_id").distinct().count()
