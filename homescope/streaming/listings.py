@@ -25,7 +25,7 @@ DAY_MICROS = 86_400_000_000
 
 def _start(agg: DataFrame, root: str, available_now: bool,
            state_partitions: int | None) -> StreamingQuery:
-    log = UpdateLog(f"{root}/updates")
+    log = UpdateLog(f"{root}/updates", keys=["listing_id"])
     writer = (agg.writeStream.outputMode("update")
               .foreachBatch(lambda batch, batch_id: log.write(batch, batch_id))
               .option("checkpointLocation", f"{root}/checkpoint"))

@@ -47,7 +47,7 @@ def start_recommend_stream(requests: DataFrame, schools: DataFrame, mapping: Dat
     ``root`` holds the checkpoint and the results log; restarting with the
     same root resumes after the last committed batch.
     """
-    log = UpdateLog(f"{root}/results")
+    log = UpdateLog(f"{root}/results", keys=["request_id"])
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
         log.write(score_requests(batch, schools, mapping, mapping_metro, predictions), batch_id)
@@ -78,7 +78,7 @@ def start_request_volume_stream(requests: DataFrame, schools: DataFrame, root: s
     counts = (resolved.groupBy(F.col("_cbsa").alias("cbsa"),
                                hour_start("submitted_at").alias("window_start"))
               .agg(F.count(F.lit(1)).alias("requests")))
-    log = UpdateLog(f"{root}/counts")
+    log = UpdateLog(f"{root}/counts", keys=["cbsa", "window_start"])
     writer = (counts.writeStream.outputMode("update")
               .foreachBatch(lambda batch, batch_id: log.write(batch, batch_id))
               .option("checkpointLocation", f"{root}/checkpoint"))

@@ -23,12 +23,22 @@ from pyspark.sql.types import StructType
 from homescope.sources.files import list_names, write_text
 
 
+# Micro-batches between automatic compactions of a stream's log.
+COMPACT_EVERY = 50
+
+
 class UpdateLog:
-    def __init__(self, root: str):
+    def __init__(self, root: str, keys: Sequence[str] | None = None,
+                 compact_every: int | None = None):
         self.root = root.rstrip("/")
+        self.keys = list(keys) if keys else None
+        self.compact_every = COMPACT_EVERY if compact_every is None else compact_every
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
+        """Log one micro-batch; every ``compact_every`` batches, fold the log up to it."""
         batch.write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
+        if self.keys and self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
+            self.compact(batch.sparkSession, self.keys)
 
     def _entries(self, spark: SparkSession) -> list[str] | None:
         names = list_names(spark, self.root)

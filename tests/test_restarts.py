@@ -195,3 +195,19 @@ def test_streams_cap_their_state_partitions(spark, odd_dir):
         spark.conf.set("spark.sql.shuffle.partitions", before)
     with open(os.path.join(root, "checkpoint", "offsets", "0")) as fh:
         assert '"spark.sql.shuffle.partitions":"200"' in fh.read()
+
+
+def test_stream_log_compacts_itself(spark, odd_dir, monkeypatch):
+    from homescope.streaming import update_log
+
+    listing = Tables(spark, odd_dir)["listing"]
+    base = tempfile.mkdtemp(prefix="feed-")
+    root = tempfile.mkdtemp(prefix="stream-")
+    _write_parts(base, "listing", _split(listing, 5))
+    monkeypatch.setattr(update_log, "COMPACT_EVERY", 2)
+    SL.start_current_listings_stream(Tables(spark, base).stream("listing", 1),
+                                     root).awaitTermination()
+    names = os.listdir(os.path.join(root, "updates"))
+    assert "_compact_4.done" in names and "_compact_2.done" in names
+    assert (_rows(SL.current_listings_results(spark, root), "listing_id")
+            == _rows(L.current_listings(listing), "listing_id"))
