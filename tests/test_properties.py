@@ -111,3 +111,11 @@ def test_funnel_stages_only_narrow(spark, odd_dir):
     for r in funnel:
         assert r.submitted >= r.complete >= r.resolved >= r.coded >= r.matched >= 0
     assert sum(r.submitted for r in funnel) == t["requests"].select("request_id").distinct().count()
+
+
+def test_label_counts_cover_every_form_once_per_field(spark, odd_dir):
+    t = Tables(spark, odd_dir)
+    totals = (R.label_popularity(t["requests"]).groupBy("field")
+              .agg(F.sum("requests").alias("n")).collect())
+    forms = t["requests"].select("request_id").distinct().count()
+    assert len(totals) == 11 and all(r.n == forms for r in totals)
