@@ -119,3 +119,11 @@ def test_label_counts_cover_every_form_once_per_field(spark, odd_dir):
               .agg(F.sum("requests").alias("n")).collect())
     forms = t["requests"].select("request_id").distinct().count()
     assert len(totals) == 11 and all(r.n == forms for r in totals)
+
+
+def test_price_change_ranks_sum_per_metro_year(spark, sf_mid):
+    ranks = P.price_change_rank(P.price_history(Tables(spark, sf_mid)["price_census"]))
+    bad = (ranks.where("rank IS NOT NULL").groupBy("cbsa", "years")
+           .agg(F.sum("rank").alias("s"), F.count(F.lit(1)).alias("n"), F.max("zips").alias("z"))
+           .where((F.col("s") != F.col("n") * (F.col("n") + 1) / 2) | (F.col("z") != F.col("n"))))
+    assert bad.count() == 0
