@@ -190,8 +190,10 @@ def fit_rules(docs: DataFrame, labels: DataFrame,
     """
     sample = (labelled_documents(docs, labels, labelled_rows)
               .select("doc_id", "quality", measured(F.col("text")).alias("rules"))
-              .where(~base_failed(F.col("rules"))).select("doc_id", "quality", "rules.*")
+              .select("doc_id", "quality", "rules.*", base_failed(F.col("rules")).alias("failed"))
               .toPandas().sort_values(["doc_id", *STATISTICS]))
+    # Filtering here and not in Spark, which would measure all documents before the join.
+    sample = sample[~sample["failed"].astype(bool)]
     x = features(sample[list(STATISTICS)].to_numpy(np.int64))
     return fit_families(x, sample["quality"].to_numpy() == 0)
 
