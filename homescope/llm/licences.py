@@ -25,6 +25,9 @@ from homescope.llm.licence_templates import LICENCE_TEMPLATES
 
 LEAST_SCORE = 0.8
 PUNCTUATION = r"[^\p{L}\p{N}]+"
+# Words too frequent in any English text to tell a licence by.
+FREQUENT = {"a", "and", "any", "be", "by", "can", "for", "free", "in", "is", "it", "of", "or", "that",
+            "the", "this", "to", "under", "use", "with", "work", "you"}
 PARAGRAPHS, LINES, SENTENCES = r"\n\s*\n", r"\n", r"(?<=[.!?])\s+"
 
 
@@ -43,13 +46,13 @@ def anchor_words(templates: Sequence[tuple[str, str]], least: float) -> list[str
 
     Such a passage shares at least ``least / (2 - least)`` of the template's
     bigrams. So the words need only cover all but fewer than that many. Long
-    words come first, as they are rare elsewhere.
+    words come first and frequent ones last, as few other texts should hold them.
     """
     anchors: set[str] = set()
     for _, text in templates:
         bigrams = template_bigrams(text)
         shared = math.ceil(least / (2 - least) * len(bigrams) - 1e-9)
-        for word in sorted({w for b in bigrams for w in b}, key=lambda w: (-len(w), w)):
+        for word in sorted({w for b in bigrams for w in b}, key=lambda w: (w in FREQUENT, -len(w), w)):
             if sum(anchors.isdisjoint(b) for b in bigrams) < shared:
                 break
             anchors.add(word)
@@ -73,7 +76,8 @@ def scan_licences(docs: DataFrame, templates: Sequence[tuple[str, str]] = LICENC
     licence-free texts give no row. ``score`` is the Dice coefficient, at least
     ``least``.
     """
-    anchors = "|".join(map(re.escape, anchor_words(templates, least)))
+    words = "|".join(map(re.escape, anchor_words(templates, least)))
+    anchors = rf"(?:^|[^\p{{L}}\p{{N}}])(?:{words})"
     known = F.array(*(F.struct(
         F.lit(name).alias("licence"),
         F.array(*(F.lit(" ".join(b)) for b in sorted(template_bigrams(text)))).alias("bigrams"))
