@@ -14,6 +14,7 @@ import math
 import os
 from array import array
 from collections.abc import Callable, Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +31,11 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 GROUP_BYTES = 16 << 20
 CACHED_WORDS = 500_000
 CACHED_WORD_BYTES = 64
+MARKS = (b".", b",", b"!", b"?", b":", b";")
+# Byte-level vocabularies write printable bytes as themselves and the others, in order, as the
+# characters from 256 on.
+PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate(sorted({*range(256)} - PRINTABLE))}
 ROWS_PER_BATCH = 500
 ID_BYTES = 4
 PIECES = "doc_id long, start long, ids binary, doc_tokens long"
@@ -45,17 +51,42 @@ class WordIds(dict):
     def __init__(self, tokenizer_json: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.model = self.tokenizer.model
 
     def __missing__(self, word: bytes) -> bytes:
-        text = word.decode("utf-8", "replace")
-        ids = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        ids = self._from_parts(word) or self._tokenised(word)
         if len(word) <= CACHED_WORD_BYTES:
             if len(self) >= CACHED_WORDS:
                 self.clear()
             self[word] = ids
         return ids
 
+    def _tokenised(self, word: bytes) -> bytes:
+        text = word.decode("utf-8", "replace")
+        if text.isalpha() and text == text.lower() and is_normalized("NFC", text):
+            # Nothing to normalise or split, which is most of the tokenizer's work.
+            letters = word.decode("latin-1").translate(BYTE_LETTERS)
+            ids = [token.id for token in self.model.tokenize(letters)]
+        else:
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        return array("I", ids).tobytes()
+
+    def _from_parts(self, word: bytes) -> bytes | None:
+        """Ids by way of a more frequent word, where that is sure to give the same.
+
+        The tokenizer ignores case, and keeps a mark apart from a letter or digit
+        before it. Special tokens are the exception; all of them hold ``<|``.
+        """
+        if b"<|" in word:
+            return None
+        if word[-1:] in MARKS and word[:-1].decode("utf-8", "replace")[-1:].isalnum():
+            return self[word[:-1]] + self[word[-1:]]
+        lower = word.lower()
+        return self[lower] if lower != word else None
+
     def encode(self, text: bytes) -> bytes:
+        if b"<|" not in text:
+            text = text.lower()
         return b"".join(map(self.__getitem__, text.split()))
 
 
