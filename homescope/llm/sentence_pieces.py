@@ -13,7 +13,7 @@ merging their joined characters gives back the same two pieces.
 from __future__ import annotations
 
 import functools
-import heapq
+import math
 import os
 import re
 from collections.abc import Iterable
@@ -46,7 +46,7 @@ class Pieces:
         self.byte = {int(self.text[i][3:5], 16): i for i in ids if processor.is_byte(i)}
         plain = [i for i in ids if not (processor.is_byte(i) or processor.is_control(i)
                                         or processor.is_unknown(i) or processor.is_unused(i))]
-        self.rank = {self.text[i]: (-processor.get_score(i), i) for i in plain}
+        self.rank = {self.text[i]: -processor.get_score(i) for i in plain}
         self.alphabet = {c for piece in self.rank for c in piece}
         if any(SPACE in piece.lstrip(SPACE) for piece in self.rank):
             raise ValueError("the model joins words; pieces may hold blanks only in front")
@@ -110,31 +110,14 @@ class Pieces:
 
     def merged(self, text: str) -> list[str]:
         """The pieces of ``text`` by repeated merging of the best pair, leftmost first."""
-        parts: list[str | None] = list(text)
-        after = list(range(1, len(parts) + 1))
-        before = list(range(-1, len(parts) - 1))
-        heap: list[tuple] = []
-
-        def offer(i: int) -> None:
-            if i >= 0 and after[i] < len(parts):
-                joined = parts[i] + parts[after[i]]
-                if joined in self.rank:
-                    heapq.heappush(heap, (self.rank[joined], i, joined))
-
-        for i in range(len(parts)):
-            offer(i)
-        while heap:
-            _, i, joined = heapq.heappop(heap)
-            if parts[i] is None or after[i] >= len(parts) or parts[i] + parts[after[i]] != joined:
-                continue
-            gone = after[i]
-            parts[i], parts[gone] = joined, None
-            after[i] = after[gone]
-            if after[i] < len(parts):
-                before[after[i]] = i
-            offer(before[i])
-            offer(i)
-        return [p for p in parts if p is not None]
+        parts = list(text)
+        while True:
+            ranks = [self.rank.get(a + b, math.inf) for a, b in zip(parts, parts[1:])]
+            best = min(ranks, default=math.inf)
+            if best == math.inf:
+                return parts
+            i = ranks.index(best)
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
 
     def can_stand(self, pairs: np.ndarray) -> np.ndarray:
         """Whether the pieces of each pair (first times vocabulary size, plus second) can be neighbours."""
