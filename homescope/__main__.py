@@ -2,6 +2,7 @@
 
     python -m homescope list
     python -m homescope <job> <source_dir> [--out PATH] [--show N] [--master URL] [--cluster]
+                        [--state PATH]
 
 The job reads the tables under ``source_dir``; its result is written as
 Parquet to ``--out`` (which must not exist yet) and/or its first rows shown.
@@ -25,7 +26,7 @@ def job_names() -> list[str]:
     for name, fn in inspect.getmembers(jobs, inspect.isfunction):
         if name.startswith("_") or fn.__module__ != jobs.__name__:
             continue
-        if list(inspect.signature(fn).parameters) == ["spark", "source_dir"]:
+        if list(inspect.signature(fn).parameters)[:2] == ["spark", "source_dir"]:
             out.append(name)
     return sorted(out)
 
@@ -39,6 +40,8 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", default="local[*]")
     parser.add_argument("--cluster", action="store_true",
                         help="apply the large-cluster settings of homescope.session.CLUSTER_CONF")
+    parser.add_argument("--state", help="folder in which streams and stores keep what they have "
+                        "read; name it again to go on from there")
     args = parser.parse_args(argv)
     names = job_names()
     if args.job == "list":
@@ -48,12 +51,15 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.job not in names or not args.source_dir:
         parser.error(f"unknown job {args.job!r} or missing source_dir; try 'list'")
+    job = getattr(jobs, args.job)
+    if args.state and "state_dir" not in inspect.signature(job).parameters:
+        parser.error(f"{args.job} keeps no state")
     owned = SparkSession.getActiveSession() is None
     if args.cluster:
         spark = get_spark(args.master, shuffle_partitions=None, extra=CLUSTER_CONF)
     else:
         spark = get_spark(args.master)
-    df = getattr(jobs, args.job)(spark, args.source_dir)
+    df = job(spark, args.source_dir, **({"state_dir": args.state} if args.state else {}))
     if args.out:
         df.write.mode("errorifexists").parquet(args.out)
     if args.show:

@@ -42,6 +42,9 @@ CENSUS_METRICS = [
     ("median_age_final", "Median Age"),
 ]
 CENSUS_METRIC_COLUMNS = [m for m, _ in CENSUS_METRICS]
+# Metrics kept as fractions and shown as percentages.
+RATE_METRICS = ["unemployment_rate_final", "percent_population_work_from_home_final",
+                "percent_family_households_final"]
 CENSUS_YEARS = list(range(2016, 2021))
 
 # The five snapshot columns compared with the panel's 2020 year.

@@ -30,19 +30,19 @@ def zip5(x: Column | str) -> Column:
     null included, gives null.
     """
     s = strip_space(x)
-    return (F.when(s.rlike(r"^[0-9]{1,5}$"), F.lpad(s, 5, "0"))
-            .when(s.rlike(r"^[0-9]{5}-[0-9]{4}$"), F.substring(s, 1, 5)))
+    return (F.when(s.rlike(r"^[0-9]{1,5}\z"), F.lpad(s, 5, "0"))
+            .when(s.rlike(r"^[0-9]{5}-[0-9]{4}\z"), F.substring(s, 1, 5)))
 
 
 def zip_form(x: Column | str) -> Column:
     """Classify how a ZIP is written: null, five, short, plus4, padded or other."""
     c = _col(x)
     s = strip_space(c)
-    clean = r"^([0-9]{1,5}|[0-9]{5}-[0-9]{4})$"
+    clean = r"^([0-9]{1,5}|[0-9]{5}-[0-9]{4})\z"
     return (F.when(c.isNull(), F.lit("null"))
-            .when(c.rlike(r"^[0-9]{5}$"), F.lit("five"))
-            .when(c.rlike(r"^[0-9]{1,4}$"), F.lit("short"))
-            .when(c.rlike(r"^[0-9]{5}-[0-9]{4}$"), F.lit("plus4"))
+            .when(c.rlike(r"^[0-9]{5}\z"), F.lit("five"))
+            .when(c.rlike(r"^[0-9]{1,4}\z"), F.lit("short"))
+            .when(c.rlike(r"^[0-9]{5}-[0-9]{4}\z"), F.lit("plus4"))
             .when(s.rlike(clean), F.lit("padded"))
             .otherwise(F.lit("other")))
 

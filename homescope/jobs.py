@@ -25,6 +25,9 @@ from homescope.sources.tables import Tables, table_path
 from homescope.streaming import listings as SL
 from homescope.streaming import requests as SR
 
+# Bound on the files one micro-batch reads, so that a long backlog is worked off in steps.
+FILES_PER_BATCH = 1000
+
 
 def _write_read(spark: SparkSession, df: DataFrame, name: str,
                 partition_by: list[str] | None = None,
@@ -35,6 +38,9 @@ def _write_read(spark: SparkSession, df: DataFrame, name: str,
     Parquet row-group statistics let a lookup by that key skip most data.
     """
     path = fresh_dir(spark, "tables", name)
+    if partition_by:
+        # Else every task would write a file to every partition. Large partitions are split.
+        df = df.hint("rebalance", *partition_by)
     if sort_by:
         df = df.sortWithinPartitions(*(partition_by or []), *sort_by)
     writer = df.write.mode("errorifexists")
@@ -98,6 +104,17 @@ def combine_predictions(spark: SparkSession, source_dir: str) -> DataFrame:
                        sort_by=["majority_income_dummy", "majority_education_dummy"])
 
 
+def grid_demand(spark: SparkSession, source_dir: str, cbsa: int | None = None) -> DataFrame:
+    """How often each preference combination is asked for, with the stored grid's answer.
+
+    For one metro (``cbsa``), only that metro's part of the stored grid is read.
+    """
+    t = Tables(spark, source_dir)
+    encoded = R.encode_preferences(t["requests"], t["listings_enriched_final"], t["mapping"],
+                                   t["mapping_metro"])
+    return R.grid_demand(encoded, combine_predictions(spark, source_dir), cbsa)
+
+
 def zip_image_url(spark: SparkSession, source_dir: str) -> DataFrame:
     """The map image link of each successful recommendation."""
     return R.zip_image_urls(_scored(Tables(spark, source_dir)))
@@ -176,6 +193,11 @@ def metro_years(spark: SparkSession, source_dir: str) -> DataFrame:
     return C.metro_years(Tables(spark, source_dir)["census_final"])
 
 
+def census_charts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bars, texts and axis range of every yearly census chart."""
+    return C.census_charts(Tables(spark, source_dir)["census_final"])
+
+
 def census_metric_range(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each metro's range of every census metric, with padded chart bounds."""
     return C.census_metric_range(Tables(spark, source_dir)["census_final"])
@@ -248,6 +270,13 @@ def recommendation_price_context(spark: SparkSession, source_dir: str) -> DataFr
     return P.recommendation_price_context(_history(t), P.focus_zips(_scored(t)))
 
 
+def recommendation_price_position(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each recommended ZIP's price index against its metro's range, per year."""
+    t = Tables(spark, source_dir)
+    return P.recommendation_price_position(P.price_history(t["price_census"]),
+                                           P.focus_zips(_scored(t)))
+
+
 def price_change_consistency(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stored price changes that disagree with the index values."""
     return P.price_change_consistency(Tables(spark, source_dir)["price_census"])
@@ -335,14 +364,15 @@ def _current(t: Tables) -> DataFrame:
     return L.current_listings(t["listing"])
 
 
-def listing_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+def listing_upsert(spark: SparkSession, source_dir: str,
+                   state_dir: str | None = None) -> DataFrame:
     """Merge the listing feed into a restart-safe current-listings store.
 
     Every file of the feed not yet applied is merged in one rewrite; the
-    store records the files it applied, so rerunning after a stop neither
-    loses nor repeats a file.
+    store records the files it applied, so a rerun with the same ``state_dir``
+    neither loses nor repeats a file.
     """
-    store = L.ListingStore(spark, fresh_dir(spark, "stores", "listing_upsert"))
+    store = L.ListingStore(spark, state_dir or fresh_dir(spark, "stores", "listing_upsert"))
     store.merge_new_files(table_path(source_dir, "listing"))
     return store.current()
 
@@ -359,15 +389,25 @@ def top_businesses(spark: SparkSession, source_dir: str) -> DataFrame:
     return _write_read(spark, top, "top_businesses", sort_by=["zipcode", "term", "position"])
 
 
+def housing_tab(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The listing sample of each ZIP as the housing tab shows it."""
+    return L.listing_table(L.sample_listings(_current(Tables(spark, source_dir))))
+
+
+def business_tabs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each ZIP's top businesses as the food and fun tabs show them."""
+    return L.business_table(L.top_businesses(Tables(spark, source_dir)["yelp_zc"]))
+
+
 def business_map_points(spark: SparkSession, source_dir: str) -> DataFrame:
     """Map points of each ZIP's top businesses, without placeholder coordinates."""
     return L.business_map_points(L.top_businesses(Tables(spark, source_dir)["yelp_zc"]))
 
 
 def geocode_listings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Coordinates per current listing; without a geocoder table, its ZIP centroid."""
+    """Coordinates per current listing: the geocoder's best hit, else its ZIP's centroid."""
     t = Tables(spark, source_dir)
-    return L.geocode_listings(_current(t), L.zip_centroids(t["yelp_zc"]))
+    return L.geocode_listings(_current(t), L.zip_centroids(t["yelp_zc"]), t["geocodes"])
 
 
 def zip_listing_supply(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -412,38 +452,44 @@ def listing_entity_resolution(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 # -- streams ----------------------------------------------------------------
+# A stream called again with the same ``state_dir`` goes on where it stopped; without one, it
+# reads its feed from the start into a new folder.
 
-def recommend_zip_stream(spark: SparkSession, source_dir: str) -> DataFrame:
+def recommend_zip_stream(spark: SparkSession, source_dir: str,
+                         state_dir: str | None = None) -> DataFrame:
     """Score the request feed as a stream to its end; return the results table."""
     t = Tables(spark, source_dir)
-    root = fresh_dir(spark, "streams", "recommend_zip_stream")
-    SR.start_recommend_stream(t.stream("requests"), t["listings_enriched_final"],
+    root = state_dir or fresh_dir(spark, "streams", "recommend_zip_stream")
+    SR.start_recommend_stream(t.stream("requests", FILES_PER_BATCH), t["listings_enriched_final"],
                               t["mapping"], t["mapping_metro"], t["predictions"],
                               root).awaitTermination()
     return SR.recommend_stream_results(spark, root)
 
 
-def request_volume_windows(spark: SparkSession, source_dir: str) -> DataFrame:
+def request_volume_windows(spark: SparkSession, source_dir: str,
+                           state_dir: str | None = None) -> DataFrame:
     """Count submissions per metro and hour from the request feed as a stream."""
     t = Tables(spark, source_dir)
-    root = fresh_dir(spark, "streams", "request_volume_windows")
-    SR.start_request_volume_stream(t.stream("requests"), t["listings_enriched_final"],
+    root = state_dir or fresh_dir(spark, "streams", "request_volume_windows")
+    SR.start_request_volume_stream(t.stream("requests", FILES_PER_BATCH), t["listings_enriched_final"],
                                    root).awaitTermination()
     return SR.request_volume_results(spark, root)
 
 
-def listing_stream_current(spark: SparkSession, source_dir: str) -> DataFrame:
+def listing_stream_current(spark: SparkSession, source_dir: str,
+                           state_dir: str | None = None) -> DataFrame:
     """Maintain the current-listings table from the listing feed as a stream."""
-    root = fresh_dir(spark, "streams", "listing_stream_current")
-    SL.start_current_listings_stream(Tables(spark, source_dir).stream("listing"),
+    root = state_dir or fresh_dir(spark, "streams", "listing_stream_current")
+    SL.start_current_listings_stream(Tables(spark, source_dir).stream("listing", FILES_PER_BATCH),
                                      root).awaitTermination()
     return SL.current_listings_results(spark, root)
 
 
-def listing_arrivals_daily(spark: SparkSession, source_dir: str) -> DataFrame:
+def listing_arrivals_daily(spark: SparkSession, source_dir: str,
+                           state_dir: str | None = None) -> DataFrame:
     """New listings per day and source from the listing feed as a stream."""
-    root = fresh_dir(spark, "streams", "listing_arrivals_daily")
-    SL.start_listing_arrivals_stream(Tables(spark, source_dir).stream("listing"),
+    root = state_dir or fresh_dir(spark, "streams", "listing_arrivals_daily")
+    SL.start_listing_arrivals_stream(Tables(spark, source_dir).stream("listing", FILES_PER_BATCH),
                                      root).awaitTermination()
     return SL.listing_arrivals_results(spark, root)
 

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from homescope.constants import (
     CENSUS_LOWER_PAD, CENSUS_METRIC_COLUMNS, CENSUS_METRICS, CENSUS_UPPER_PAD,
-    CENSUS_YEARS, SNAPSHOT_METRICS,
+    CENSUS_YEARS, RATE_METRICS, SNAPSHOT_METRICS,
 )
-from homescope.functions.numeric import nan_to_null, truncate
+from homescope.functions.numeric import as_decimal, nan_to_null, truncate
 from homescope.functions.text import rank_caption
 from homescope.operators.ranking import average_rank, positions
 
@@ -27,7 +27,7 @@ KEYS = ["cbsa", "zipcode", "years"]
 
 
 def census_panel(census: DataFrame, cbsa: int | None = None) -> DataFrame:
-    """Distinct panel rows, optionally of one metro; rows equal in (zipcode, years) are copies.
+    """Distinct panel rows, optionally of one metro.
 
     Rows are hash-partitioned by (cbsa, years) once; that partitioning
     serves the de-duplication, the (cbsa, metric, years) rank and position
@@ -36,7 +36,7 @@ def census_panel(census: DataFrame, cbsa: int | None = None) -> DataFrame:
     """
     if cbsa is not None:
         census = census.where(F.col("cbsa") == F.lit(cbsa))
-    return census.repartition("cbsa", "years").dropDuplicates(["cbsa", "zipcode", "years"])
+    return census.repartition("cbsa", "years").distinct()
 
 
 def census_long(panel: DataFrame, metrics: list[str] | None = None) -> DataFrame:
@@ -97,6 +97,24 @@ def metric_leaderboard(long: DataFrame) -> DataFrame:
                      [F.col("value").desc_nulls_last(), F.col("zipcode").asc()])
 
 
+def census_charts(census: DataFrame) -> DataFrame:
+    """The bar charts of each metro, metric and year: bars in order, texts on them, axis range.
+
+    Rates are written as percentages with two decimals, the others as whole
+    numbers in groups of three digits.
+    """
+    bars = metric_leaderboard(census_long(census_panel(census)))
+    ranges = census_metric_range(census).select("cbsa", "metric", "lower", "upper")
+    is_rate = F.col("metric").isin(RATE_METRICS)
+    percent = F.format_number(F.round(as_decimal(F.col("value") * 100), 2), 2)
+    whole = F.format_number(F.round(as_decimal("value"), 0), 0)
+    labels = F.create_map(*(F.lit(x) for pair in CENSUS_METRICS for x in pair))
+    return bars.join(ranges, ["cbsa", "metric"], "left").select(
+        "cbsa", "zipcode", "years", "metric", labels[F.col("metric")].alias("label"), "position",
+        "value", F.when(is_rate, F.concat(percent, F.lit("%"))).otherwise(whole).alias("value_text"),
+        "lower", "upper")
+
+
 def census_metric_range(census: DataFrame) -> DataFrame:
     """Each metro's min and max of every metric, with padded chart bounds.
 

@@ -159,31 +159,33 @@ class ListingStore:
 
         ``path`` is a listing file or a folder that feed files land in. One
         run writes one part however many files arrived; the files it read
-        are recorded, so a rerun after a stop skips them.
+        are recorded, so a rerun after a stop skips them. A file that was
+        replaced under its old name counts as new.
         """
-        files = _parquet_files(self.spark, path)
         applied = set(self.applied_batches())
-        new = [f for f in files if f not in applied]
+        new = {f: p for f, p in _parquet_files(self.spark, path).items() if f not in applied}
         if new:
-            batch = self.spark.read.schema(SCHEMAS["listing"]).parquet(*new)
-            self.merge(batch, new)
-        return new
+            batch = self.spark.read.schema(SCHEMAS["listing"]).parquet(*new.values())
+            self.merge(batch, list(new))
+        return list(new.values())
 
 
-def _parquet_files(spark: SparkSession, path: str) -> list[str]:
-    """The data files of a Parquet file or folder, in name order (hidden files skipped)."""
+def _parquet_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """Identity (path, length and modification time) -> path of a table's data files.
+
+    ``path`` is a Parquet file or a folder; hidden files are skipped.
+    """
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if fs.getFileStatus(p).isFile():
-        return [p.toString()]
-    out = []
+    out = {}
     files = fs.listFiles(p, True)
     while files.hasNext():
-        f = files.next().getPath()
-        if not f.getName().startswith(("_", ".")) and f.getName().endswith(".parquet"):
-            out.append(f.toString())
-    return sorted(out)
+        f = files.next()
+        name, full = f.getPath().getName(), f.getPath().toString()
+        if not name.startswith(("_", ".")) and name.endswith(".parquet"):
+            out[f"{full} {f.getLen()} {f.getModificationTime()}"] = full
+    return dict(sorted(out.items()))
 
 
 def sample_listings(current: DataFrame, zipcode: str | None = None,
@@ -229,9 +231,9 @@ def listing_table(sample: DataFrame) -> DataFrame:
 
 
 def business_table(top: DataFrame) -> DataFrame:
-    """Businesses as the food and fun tabs show them, without ZIP and coordinates."""
+    """Businesses as the food and fun tabs show them, without coordinates."""
     return top.select(
-        "position", F.col("term").alias("Yelp Category"), F.col("name").alias("Name"),
+        "zipcode", "position", F.col("term").alias("Yelp Category"), F.col("name").alias("Name"),
         format_value("rating", "integer").alias("Rating"),
         format_value("review_count", "integer").alias("Review Count"),
         F.col("categories").alias("Business Categories"))

@@ -86,6 +86,23 @@ def recommendation_price_context(history: DataFrame, focus: DataFrame) -> DataFr
                          (F.col("zipcode") == F.col("focus_zipcode")).alias("is_focus"))
 
 
+def recommendation_price_position(history: DataFrame, focus: DataFrame) -> DataFrame:
+    """Where each focus ZIP's price index stands in its metro, year by year.
+
+    One row per focus ZIP and year: its index, its rank (1 is the highest, ties
+    share the best rank), and the metro's number of indexed ZIPs, lowest, mean
+    and highest index. The result grows with the ZIPs, not with their pairs.
+    """
+    year = Window.partitionBy("cbsa", "years")
+    placed = history.select(
+        "cbsa", "zipcode", "years", "hpi",
+        F.when(F.col("hpi").isNotNull(), F.rank().over(year.orderBy(F.col("hpi").desc_nulls_last())))
+        .alias("position"),
+        F.count("hpi").over(year).alias("indexed_zips"), F.min("hpi").over(year).alias("lowest"),
+        F.avg("hpi").over(year).alias("mean"), F.max("hpi").over(year).alias("highest"))
+    return placed.join(focus, "zipcode", "left_semi")
+
+
 def price_change_consistency(prices: DataFrame) -> DataFrame:
     """Stored changes that disagree with the change implied by consecutive HPIs.
 

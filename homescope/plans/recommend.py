@@ -156,6 +156,20 @@ def combine_predictions(predictions: DataFrame) -> DataFrame:
             .agg(F.min("pred").alias("pred"), F.count(F.lit(1)).alias("rows")))
 
 
+def grid_demand(encoded: DataFrame, grid: DataFrame, cbsa: int | None = None) -> DataFrame:
+    """Requests per fully coded (cbsa, codes) key, and the ZIP that ``grid`` stores for it.
+
+    ``grid`` is the output of ``combine_predictions``. A metro filter reaches
+    its scan, so a grid stored by metro is read for that metro alone.
+    """
+    if cbsa is not None:
+        encoded, grid = encoded.where(F.col("cbsa") == cbsa), grid.where(F.col("cbsa") == cbsa)
+    key = ["cbsa", *GRID_CODE_COLUMNS]
+    asked = (encoded.dropna(subset=GRID_CODE_COLUMNS).groupBy(*key)
+             .agg(F.count("*").alias("requests")))
+    return asked.join(grid.select(*key, F.col("pred").alias("zipcode")), key, "left")
+
+
 def _scored_detail(requests: DataFrame, schools: DataFrame, mapping: DataFrame,
                    mapping_metro: DataFrame, predictions: DataFrame) -> DataFrame:
     """Every request with its validation, metro, codes, grid match and final status."""
@@ -187,7 +201,7 @@ def score_requests(requests: DataFrame, schools: DataFrame, mapping: DataFrame,
     scored = _scored_detail(requests, schools, mapping, mapping_metro, predictions)
     return scored.select(
         "request_id", F.when(F.col("complete"), F.col("cbsa")).alias("cbsa"),
-        "status", F.col("pred").alias("zipcode"))
+        "status", F.when(F.col("status") == "ok", F.col("pred")).alias("zipcode"))
 
 
 def request_funnel_daily(requests: DataFrame, schools: DataFrame, mapping: DataFrame,

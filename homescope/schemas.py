@@ -65,6 +65,9 @@ SCHEMAS: dict[str, StructType] = {
 
 TABLE_NAMES = list(SCHEMAS)
 
+# What a geocoder answered for listing addresses; derived from ``listing``, so not a raw table.
+SCHEMAS["geocodes"] = _schema(("address", S), ("hit_rank", I), ("lat", D), ("lon", D))
+
 # Tables whose rows are keyed by a ZIP column named ``zipcode``.
 ZIP_KEYED_TABLES = [
     "census_final", "census_final_2020", "accessibility_enriched", "price_census",

@@ -1,11 +1,9 @@
 """The current-listings table and daily arrivals, maintained from the listing feed.
 
-Both are streaming aggregations keyed by listing_id in update mode: the
-state store keeps one row per listing (its winning version and the set of
-scrape times seen, or its first sighting), every micro-batch logs the
-listings it changed, and readers take each listing's newest logged row.
-Late and repeated rows simply update the state, so the final table equals
-the batch result however the feed is split or ordered.
+Both streams are stateless: each micro-batch logs one row per listing_id (its
+winning version with the scrape times seen, or its first sighting), and readers
+combine the logged rows. Late and repeated rows change nothing that a batch job
+over the whole feed would not, however the feed is split or ordered.
 """
 
 from __future__ import annotations
@@ -14,55 +12,43 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from homescope.functions.keys import zip5
-from homescope.operators.latest import preference_order
-from homescope.plans.places import LISTING_COLUMNS, newest_first
-from homescope.streaming.start import start
+from homescope.plans.places import current_from_states, listing_states, merge_listing_states
+from homescope.streaming.start import start_logging
 from homescope.streaming.update_log import UpdateLog
 
 DAY_MICROS = 86_400_000_000
 
 
-def _start(agg: DataFrame, root: str, available_now: bool,
-           state_partitions: int | None) -> StreamingQuery:
-    log = UpdateLog(f"{root}/updates", keys=["listing_id"])
-    writer = (agg.writeStream.outputMode("update")
-              .foreachBatch(lambda batch, batch_id: log.write(batch, batch_id))
-              .option("checkpointLocation", f"{root}/checkpoint"))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return start(writer, agg.sparkSession, state_partitions)
+def start_current_listings_stream(listing: DataFrame, root: str,
+                                  available_now: bool = True) -> StreamingQuery:
+    """Log each micro-batch's version of every listing (newest scrape wins)."""
+    log = UpdateLog(f"{root}/updates", merge_listing_states)
+    return start_logging(listing, lambda batch, _: listing_states(batch), log, root, available_now)
 
 
-def start_current_listings_stream(listing: DataFrame, root: str, available_now: bool = True,
-                                  state_partitions: int | None = None) -> StreamingQuery:
-    """Upsert each micro-batch into the per-listing state (newest scrape wins)."""
-    rows = listing.select(*LISTING_COLUMNS).withColumn("zipcode", zip5("zipcode"))
-    cols = [c for c in LISTING_COLUMNS if c != "listing_id"]
-    order = preference_order(newest_first(), cols)
-    agg = rows.groupBy("listing_id").agg(
-        F.min_by(F.struct(*cols), order).alias("current"),
-        F.collect_set("scraped_at").alias("scrapes"))
-    return _start(agg, root, available_now, state_partitions)
+def current_listings_results(spark: SparkSession, root: str) -> DataFrame:
+    """One row per listing_id: its newest scrape, with its number of versions."""
+    return current_from_states(UpdateLog(f"{root}/updates", merge_listing_states).read(spark))
 
 
-def current_listings_results(spark: SparkSession, root: str) -> DataFrame:
-    latest = UpdateLog(f"{root}/updates").latest(spark, ["listing_id"])
-    cols = [c for c in LISTING_COLUMNS if c != "listing_id"]
-    return latest.select("listing_id", *[F.col(f"current.{c}").alias(c) for c in cols],
-                         F.size("scrapes").cast("long").alias("versions"))
+def first_sightings(seen: DataFrame) -> DataFrame:
+    """Per listing_id, the earliest scrape, smallest source on a tie."""
+    return seen.groupBy("listing_id").agg(F.min("first").alias("first"))
 
 
-def start_listing_arrivals_stream(listing: DataFrame, root: str, available_now: bool = True,
-                                  state_partitions: int | None = None) -> StreamingQuery:
-    """Track each listing's first sighting (earliest scrape, smallest source on a tie)."""
-    agg = listing.groupBy("listing_id").agg(
-        F.min(F.struct("scraped_at", "source")).alias("first"))
-    return _start(agg, root, available_now, state_partitions)
+def start_listing_arrivals_stream(listing: DataFrame, root: str,
+                                  available_now: bool = True) -> StreamingQuery:
+    """Log the first sighting of every listing in each micro-batch."""
+    log = UpdateLog(f"{root}/updates", first_sightings)
+    return start_logging(
+        listing, lambda batch, _: batch.select(
+            "listing_id", F.struct("scraped_at", "source").alias("first")),
+        log, root, available_now)
 
 
 def listing_arrivals_results(spark: SparkSession, root: str) -> DataFrame:
     """New listings per UTC day of first sighting and source."""
-    first = UpdateLog(f"{root}/updates").latest(spark, ["listing_id"])
+    first = UpdateLog(f"{root}/updates", first_sightings).read(spark)
     day = F.date_from_unix_date(
         F.expr(f"unix_micros(first.scraped_at) div {DAY_MICROS}").cast("int"))
     return (first.select(day.alias("day"), F.col("first.source").alias("source"))

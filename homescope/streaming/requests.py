@@ -1,13 +1,9 @@
 """Scoring preference forms and counting submissions as they arrive.
 
-Redelivered submissions are exact copies that arrive shortly after the
-original. They are dropped with ``dropDuplicatesWithinWatermark`` keyed by
-request_id over an *arrival-time* watermark: the state for an id lives for
-``REDELIVERY_WINDOW`` of processing time after it was last seen, so state
-stays bounded, and because the watermark is not on ``submitted_at``, a
-submission arriving days late is never discarded as late data. Scoring is
-deterministic, so a copy that slips past the window yields an identical
-result row, which the keyed sink absorbs.
+Both streams are stateless: each micro-batch logs one row per request_id, and
+the log keeps one row per request_id over all batches. A redelivered submission
+therefore changes nothing, however much later it arrives, and adaptive execution
+plans every micro-batch by its measured sizes.
 """
 
 from __future__ import annotations
@@ -17,19 +13,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from homescope.plans.recommend import metro_lookup, score_requests
-from homescope.streaming.start import start
+from homescope.streaming.start import start_logging
 from homescope.streaming.update_log import UpdateLog
 
-REDELIVERY_WINDOW = "1 hour"
 HOUR_MICROS = 3_600_000_000
 
 
-def drop_redeliveries(stream: DataFrame, window: str = REDELIVERY_WINDOW) -> DataFrame:
-    """Drop repeated request_ids seen within ``window`` of arrival time."""
-    return (stream.withColumn("_arrived", F.current_timestamp())
-            .withWatermark("_arrived", window)
-            .dropDuplicatesWithinWatermark(["request_id"])
-            .drop("_arrived"))
+def newest_batch(logged: DataFrame) -> DataFrame:
+    """Per request_id, the row that the newest micro-batch logged."""
+    values = [c for c in logged.columns if c != "request_id"]
+    newest = F.max_by(F.struct(*values), F.struct("batch", F.struct(*values)))
+    return (logged.groupBy("request_id").agg(newest.alias("newest"))
+            .select("request_id", "newest.*"))
 
 
 def hour_start(ts: Column | str) -> Column:
@@ -40,55 +35,46 @@ def hour_start(ts: Column | str) -> Column:
 
 def start_recommend_stream(requests: DataFrame, schools: DataFrame, mapping: DataFrame,
                            mapping_metro: DataFrame, predictions: DataFrame, root: str,
-                           available_now: bool = True,
-                           state_partitions: int | None = None) -> StreamingQuery:
+                           available_now: bool = True) -> StreamingQuery:
     """Score each micro-batch of requests and log the results by batch id.
 
     ``root`` holds the checkpoint and the results log; restarting with the
     same root resumes after the last committed batch.
     """
-    log = UpdateLog(f"{root}/results", keys=["request_id"])
 
-    def score_batch(batch: DataFrame, batch_id: int) -> None:
-        log.write(score_requests(batch, schools, mapping, mapping_metro, predictions), batch_id)
+    def score(batch: DataFrame, batch_id: int) -> DataFrame:
+        scored = score_requests(batch, schools, mapping, mapping_metro, predictions)
+        return scored.withColumn("batch", F.lit(batch_id))
 
-    writer = (drop_redeliveries(requests).writeStream.foreachBatch(score_batch)
-              .option("checkpointLocation", f"{root}/checkpoint"))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return start(writer, requests.sparkSession, state_partitions)
+    return start_logging(requests, score, UpdateLog(f"{root}/results", newest_batch), root,
+                         available_now)
 
 
 def recommend_stream_results(spark: SparkSession, root: str) -> DataFrame:
     """The results table: one row per request_id (request_id, cbsa, status, zipcode)."""
-    return UpdateLog(f"{root}/results").latest(spark, ["request_id"]).select(
+    return UpdateLog(f"{root}/results", newest_batch).read(spark).select(
         "request_id", "cbsa", "status", "zipcode")
 
 
 def start_request_volume_stream(requests: DataFrame, schools: DataFrame, root: str,
-                                available_now: bool = True,
-                                state_partitions: int | None = None) -> StreamingQuery:
-    """Distinct submissions per (metro, UTC hour), updated every micro-batch.
+                                available_now: bool = True) -> StreamingQuery:
+    """Log the metro and UTC hour of every submission."""
 
-    The per-hour counts are a streaming aggregation in update mode; its state
-    is one row per metro and hour, and each batch logs the groups it changed.
-    """
-    lookup = metro_lookup(schools)
-    deduped = drop_redeliveries(requests)
-    resolved = deduped.join(lookup, deduped["cbsatitle"] == lookup["_title"], "left")
-    counts = (resolved.groupBy(F.col("_cbsa").alias("cbsa"),
-                               hour_start("submitted_at").alias("window_start"))
-              .agg(F.count(F.lit(1)).alias("requests")))
-    log = UpdateLog(f"{root}/counts", keys=["cbsa", "window_start"])
-    writer = (counts.writeStream.outputMode("update")
-              .foreachBatch(lambda batch, batch_id: log.write(batch, batch_id))
-              .option("checkpointLocation", f"{root}/checkpoint"))
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    return start(writer, requests.sparkSession, state_partitions)
+    def place(batch: DataFrame, batch_id: int) -> DataFrame:
+        lookup = metro_lookup(schools)
+        return (batch.join(lookup, batch["cbsatitle"] == lookup["_title"], "left")
+                .select("request_id", F.col("_cbsa").alias("cbsa"),
+                        hour_start("submitted_at").alias("window_start"),
+                        F.lit(batch_id).alias("batch")))
+
+    return start_logging(requests, place, UpdateLog(f"{root}/submissions", newest_batch), root,
+                         available_now)
 
 
 def request_volume_results(spark: SparkSession, root: str) -> DataFrame:
-    return UpdateLog(f"{root}/counts").latest(spark, ["cbsa", "window_start"]).select(
-        "cbsa", "window_start", "requests")
+    """Distinct submissions per metro and UTC hour."""
+    return (UpdateLog(f"{root}/submissions", newest_batch).read(spark)
+            .groupBy("cbsa", "window_start").agg(F.count("*").alias("requests")))
 
 
 # ---------------------------------------------------------------------------

@@ -1,32 +1,22 @@
-"""Starting streaming queries with a deliberate number of state partitions.
-
-Adaptive execution does not resize streaming state: a stateful query keeps
-the shuffle partition count it started with for the life of its checkpoint.
-Batch jobs on a large cluster want thousands of shuffle partitions (adaptive
-execution coalesces them); a stream with that many would run that many
-state stores and tasks in every micro-batch. Streams therefore start with
-their own count, captured into the checkpoint at the first start.
-"""
+"""Starting a stateless stream that logs every micro-batch."""
 
 from __future__ import annotations
 
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
-# Upper bound on the state partitions of a new streaming query (fixed for its
-# checkpoint's life); a session set lower, as in local runs, keeps its own count.
-STATE_PARTITIONS = 200
+from homescope.streaming.update_log import UpdateLog
 
 
-def start(writer: DataStreamWriter, spark, state_partitions: int | None = None) -> StreamingQuery:
-    """Start ``writer`` with ``state_partitions`` shuffle partitions (session setting restored).
+def start_logging(feed: DataFrame, derive: Callable[[DataFrame, int], DataFrame], log: UpdateLog,
+                  root: str, available_now: bool = True) -> StreamingQuery:
+    """Log ``derive(batch, batch_id)`` of each micro-batch; the checkpoint lies under ``root``.
 
-    By default: the session's own count, capped at ``STATE_PARTITIONS``.
+    ``available_now`` ends the stream when the feed is read to its end.
     """
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    n = state_partitions or min(int(before), STATE_PARTITIONS)
-    spark.conf.set(key, str(n))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set(key, before)
+    writer = (feed.writeStream
+              .foreachBatch(lambda batch, batch_id: log.write(derive(batch, batch_id), batch_id))
+              .option("checkpointLocation", f"{root}/checkpoint"))
+    return (writer.trigger(availableNow=True) if available_now else writer).start()

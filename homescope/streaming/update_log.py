@@ -1,89 +1,76 @@
-"""An idempotent micro-batch sink: one folder per batch id, newest version wins.
+"""An idempotent micro-batch sink: one folder per batch id, combined when read.
 
 ``foreachBatch`` hands each micro-batch with its id. Writing it to
 ``<root>/batch_id=<id>`` in overwrite mode makes a replayed batch (after a
 restart from the checkpoint) replace its own earlier, possibly partial,
-output instead of adding to it. Readers take, per key, the row of the
-highest batch id, which is the latest state of that key.
+output instead of adding to it.
 
-``compact`` folds every batch up to the newest into one snapshot folder
-(``<root>/_compact_<id>``, hidden from the batch listing); readers then
-combine the newest snapshot with the batches after it, so reading cost
-follows the live keys rather than the length of the stream's history.
+``reduce`` combines logged rows into one row per key. It must give the same
+result whatever the order or repetition of its input, so each batch is
+reduced before it is logged and the live folders are reduced once more when
+they are read. Streams that use this log need no state of their own.
+
+``compact`` folds every batch up to the newest into one snapshot. Each attempt
+writes to a new folder, and the record ``_compact_<id>.done`` names the one that
+was completed, so a stop at any moment leaves nothing in the way of a restart.
+Readers open the newest snapshot and the batches after it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable
+from functools import reduce as fold
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
-
-from homescope.sources.files import list_names, write_text
 
+from homescope.sources.files import list_names, read_text, write_text
 
 # Micro-batches between automatic compactions of a stream's log.
 COMPACT_EVERY = 50
 
 
 class UpdateLog:
-    def __init__(self, root: str, keys: Sequence[str] | None = None,
-                 compact_every: int | None = None):
+    def __init__(self, root: str, reduce: Callable[[DataFrame], DataFrame]):
         self.root = root.rstrip("/")
-        self.keys = list(keys) if keys else None
-        self.compact_every = COMPACT_EVERY if compact_every is None else compact_every
+        self.reduce = reduce
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        """Log one micro-batch; every ``compact_every`` batches, fold the log up to it."""
-        batch.write.mode("overwrite").parquet(f"{self.root}/batch_id={batch_id}")
-        if self.keys and self.compact_every and batch_id > 0 and batch_id % self.compact_every == 0:
-            self.compact(batch.sparkSession, self.keys)
-
-    def _entries(self, spark: SparkSession) -> list[str] | None:
-        names = list_names(spark, self.root)
-        return names or None
+        """Log one micro-batch; every ``COMPACT_EVERY`` batches, fold the log up to it."""
+        self.reduce(batch).write.mode("overwrite").parquet(self._batch(batch_id))
+        if batch_id > 0 and batch_id % COMPACT_EVERY == 0:
+            self.compact(batch.sparkSession)
 
-    def _snapshot(self, names: list[str]) -> int | None:
-        done = [int(n.split("_")[-1]) for n in names
-                if n.startswith("_compact_") and n.split("_")[-1].isdigit()
-                and f"_compact_{n.split('_')[-1]}.done" in names]
-        return max(done, default=None)
+    def _batch(self, batch_id: int) -> str:
+        return f"{self.root}/batch_id={batch_id}"
 
-    def read(self, spark: SparkSession, schema: StructType | None = None) -> DataFrame:
-        """Every live logged row with its ``batch_id`` (empty when nothing was logged)."""
-        names = self._entries(spark)
-        if names is None:
-            if schema is None:
-                raise ValueError(f"nothing logged under {self.root}")
-            return spark.createDataFrame([], schema.add("batch_id", "long"))
-        upto = self._snapshot(names)
-        rows = spark.read.parquet(self.root)
-        if upto is None:
-            return rows
-        snap = spark.read.parquet(f"{self.root}/_compact_{upto}")
-        return snap.unionByName(rows.where(F.col("batch_id") > upto))
-
-    def compact(self, spark: SparkSession, keys: Sequence[str]) -> int | None:
+    def live(self, spark: SparkSession) -> tuple[int, list[str]]:
+        """(last batch id folded into a snapshot or -1, folders that hold the live rows)."""
+        names = list_names(spark, self.root)
+        done = max((int(n[len("_compact_"):-len(".done")]) for n in names
+                    if n.startswith("_compact_") and n.endswith(".done")), default=-1)
+        later = sorted(int(n.split("=")[1]) for n in names if n.startswith("batch_id="))
+        folders = [self._batch(i) for i in later if i > done]
+        if done >= 0:
+            snapshot = read_text(spark, f"{self.root}/_compact_{done}.done")
+            folders.insert(0, f"{self.root}/{snapshot}")
+        return done, folders
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """One row per key, from all live folders."""
+        _, folders = self.live(spark)
+        if not folders:
+            raise ValueError(f"nothing logged under {self.root}")
+        return self.reduce(fold(DataFrame.unionByName, map(spark.read.parquet, folders)))
+
+    def compact(self, spark: SparkSession) -> int:
         """Fold all logged batches into one snapshot; returns the last batch id it covers."""
-        names = self._entries(spark)
-        if not names:
-            return None
-        ids = [int(n.split("=")[1]) for n in names if n.startswith("batch_id=")]
-        done = self._snapshot(names)
-        if not ids or (done is not None and max(ids) <= done):
-            return done
-        upto = max(ids)
-        latest = self.latest(spark, keys).withColumn("batch_id", F.lit(upto).cast("long"))
-        latest.write.mode("errorifexists").parquet(f"{self.root}/_compact_{upto}")
-        write_text(spark, f"{self.root}/_compact_{upto}.done", str(upto))
+        done, _ = self.live(spark)
+        ids = [int(n.split("=")[1]) for n in list_names(spark, self.root)
+               if n.startswith("batch_id=")]
+        upto = max(ids, default=done)
+        if upto > done:
+            snapshot = f"_snapshot_{upto}_{uuid.uuid4().hex}"
+            self.read(spark).write.parquet(f"{self.root}/{snapshot}")
+            write_text(spark, f"{self.root}/_compact_{upto}.done", snapshot)
         return upto
-
-    def latest(self, spark: SparkSession, keys: Sequence[str], schema: StructType | None = None
-               ) -> DataFrame:
-        """Per key, the columns of the row from the highest batch id."""
-        rows = self.read(spark, schema)
-        values = [c for c in rows.columns if c not in keys and c != "batch_id"]
-        agg = rows.groupBy(*keys).agg(
-            F.max_by(F.struct(*values), "batch_id").alias("_latest"))
-        return agg.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values])

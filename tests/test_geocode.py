@@ -10,8 +10,8 @@ from homescope.sources.tables import Tables
 
 def test_zip_centroid_fallback_covers_every_current_listing(spark, odd_dir):
     t = Tables(spark, odd_dir)
-    out = jobs.geocode_listings(spark, odd_dir)
     current = L.current_listings(t["listing"])
+    out = L.geocode_listings(current, L.zip_centroids(t["yelp_zc"]))
     assert out.count() == current.count()
     pts = collections.defaultdict(list)
     for r in t["yelp_zc"].select(zip5("zipcode").alias("z"), "latitude", "longitude").collect():
@@ -25,6 +25,16 @@ def test_zip_centroid_fallback_covers_every_current_listing(spark, odd_dir):
             assert r.latitude is None and r.precision is None
 
 
+def test_job_uses_the_geocoder_for_known_addresses(spark, odd_dir):
+    t = Tables(spark, odd_dir)
+    found = jobs.geocode_listings(spark, odd_dir)
+    assert found.count() == L.current_listings(t["listing"]).count()
+    known = L.best_geocodes(t["geocodes"]).withColumnRenamed("latitude", "expected")
+    hits = found.join(known.select("address", "expected"), "address")
+    assert hits.count() > 0
+    assert hits.where("precision != 'address' or latitude != expected").count() == 0
+
+
 def test_address_hits_win_over_centroids(spark):
     # Made-up listings, businesses and geocoder hits.
     current = spark.createDataFrame(

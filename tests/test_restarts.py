@@ -1,15 +1,21 @@
 """Batch merges and streams give the whole-table answer however the input is split or replayed."""
 
+import glob
 import os
+import shutil
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
+from homescope import jobs
 from homescope.plans import places as L
 from homescope.plans import recommend as R
 from homescope.sources.tables import Tables
 from homescope.streaming import listings as SL
 from homescope.streaming import requests as SR
+from homescope.streaming import update_log
+from homescope.streaming.update_log import UpdateLog
 
 
 def _rows(df, key):
@@ -108,22 +114,20 @@ def test_arrivals_stream_counts_each_listing_once(spark, odd_dir):
 
 
 def test_compacted_log_reads_the_same(spark, odd_dir):
-    from homescope.streaming.update_log import UpdateLog
-
     listing = Tables(spark, odd_dir)["listing"]
     base = tempfile.mkdtemp(prefix="feed-")
     root = tempfile.mkdtemp(prefix="stream-")
     parts = _split(listing, 3)
     _write_parts(base, "listing", parts[:2])
     SL.start_current_listings_stream(Tables(spark, base).stream("listing", 1), root).awaitTermination()
-    log = UpdateLog(f"{root}/updates")
-    assert log.compact(spark, ["listing_id"]) == 1
-    assert log.compact(spark, ["listing_id"]) == 1
+    log = UpdateLog(f"{root}/updates", L.merge_listing_states)
+    assert log.compact(spark) == 1
+    assert log.compact(spark) == 1
     _write_parts(base, "listing", parts[2:])
     SL.start_current_listings_stream(Tables(spark, base).stream("listing", 1), root).awaitTermination()
     assert (_rows(SL.current_listings_results(spark, root), "listing_id")
             == _rows(L.current_listings(listing), "listing_id"))
-    assert log.compact(spark, ["listing_id"]) == 2
+    assert log.compact(spark) == 2
     assert (_rows(SL.current_listings_results(spark, root), "listing_id")
             == _rows(L.current_listings(listing), "listing_id"))
 
@@ -182,24 +186,7 @@ def test_arrivals_resume_after_stop(spark, odd_dir):
     assert _rows(SL.listing_arrivals_results(spark, root), "day") == _rows(want, "day")
 
 
-def test_streams_cap_their_state_partitions(spark, odd_dir):
-    t = Tables(spark, odd_dir)
-    root = tempfile.mkdtemp(prefix="stream-")
-    before = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", "300")
-    try:
-        SR.start_request_volume_stream(t.stream("requests"), t["listings_enriched_final"],
-                                       root).awaitTermination()
-        assert spark.conf.get("spark.sql.shuffle.partitions") == "300"
-    finally:
-        spark.conf.set("spark.sql.shuffle.partitions", before)
-    with open(os.path.join(root, "checkpoint", "offsets", "0")) as fh:
-        assert '"spark.sql.shuffle.partitions":"200"' in fh.read()
-
-
 def test_stream_log_compacts_itself(spark, odd_dir, monkeypatch):
-    from homescope.streaming import update_log
-
     listing = Tables(spark, odd_dir)["listing"]
     base = tempfile.mkdtemp(prefix="feed-")
     root = tempfile.mkdtemp(prefix="stream-")
@@ -211,3 +198,52 @@ def test_stream_log_compacts_itself(spark, odd_dir, monkeypatch):
     assert "_compact_4.done" in names and "_compact_2.done" in names
     assert (_rows(SL.current_listings_results(spark, root), "listing_id")
             == _rows(L.current_listings(listing), "listing_id"))
+
+
+def test_stop_during_compaction_leaves_the_stream_able_to_restart(spark, odd_dir, monkeypatch):
+    listing = Tables(spark, odd_dir)["listing"]
+    base, root = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="stream-")
+    _write_parts(base, "listing", _split(listing, 4))
+    monkeypatch.setattr(update_log, "COMPACT_EVERY", 2)
+    write_text = update_log.write_text
+
+    def stop(*args):
+        raise RuntimeError("stopped before the snapshot was recorded")
+
+    def run():
+        SL.start_current_listings_stream(Tables(spark, base).stream("listing", 1),
+                                         root).awaitTermination()
+
+    monkeypatch.setattr(update_log, "write_text", stop)
+    with pytest.raises(Exception, match="stopped before"):
+        run()
+    monkeypatch.setattr(update_log, "write_text", write_text)
+    run()
+    log = UpdateLog(f"{root}/updates", L.merge_listing_states)
+    done, folders = log.live(spark)
+    assert done == 2 and len(folders) == 2
+    assert (_rows(SL.current_listings_results(spark, root), "listing_id")
+            == _rows(L.current_listings(listing), "listing_id"))
+
+
+def test_jobs_go_on_from_their_state_folder(spark, odd_dir):
+    listing = Tables(spark, odd_dir)["listing"]
+    base, state = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="state-")
+    first, second, third = _split(listing, 3)
+    path = _write_parts(base, "listing", [first, second.limit(5)])
+    jobs.listing_upsert(spark, base, f"{state}/store").count()
+    jobs.listing_arrivals_daily(spark, base, f"{state}/stream").count()
+    store = L.ListingStore(spark, f"{state}/store")
+    assert store.merge_new_files(path) == []
+    _write_parts(base, "listing", [third])
+    # The newest file is replaced under its old name, as a feed that corrects itself would.
+    replaced = max(glob.glob(f"{path}/*.parquet"), key=os.path.getmtime)
+    whole = tempfile.mkdtemp(prefix="new-") + "/listing"
+    second.unionByName(third).coalesce(1).write.parquet(whole)
+    shutil.copyfile(glob.glob(f"{whole}/*.parquet")[0], replaced)
+    checksum = os.path.join(path, f".{os.path.basename(replaced)}.crc")
+    shutil.copyfile(glob.glob(f"{whole}/.*.parquet.crc")[0], checksum)
+    assert (_rows(jobs.listing_upsert(spark, base, f"{state}/store"), "listing_id")
+            == _rows(L.current_listings(listing), "listing_id"))
+    total = jobs.listing_arrivals_daily(spark, base, f"{state}/stream").agg(F.sum("new_listings"))
+    assert total.first()[0] == listing.select("listing_id").distinct().count()
