@@ -124,9 +124,9 @@ def resampling_key(docs: DataFrame, labels: DataFrame,
     sample = labelled_documents(docs, labels, labelled_rows)
     target = bucket_probabilities(sample.where("quality = 1 and toxic = 0"))
     weight = log_weight(F.col("text"), np.log(target / bucket_probabilities(docs)))
-    rated = (sample.select("doc_id", "quality", weight.alias("weight")).toPandas()
+    rated = (sample.select("doc_id", "quality", "toxic", weight.alias("weight")).toPandas()
              .sort_values(["doc_id", "weight"]))
-    good = rated["quality"].to_numpy() == 1
+    good = (rated["quality"].to_numpy() == 1) & (rated["toxic"].to_numpy() == 0)
     cut = least_good_weight(rated["weight"].to_numpy(), good) if good.any() else float("-inf")
     shared_root(docs.sparkSession)
     weights = docs.select("doc_id", weight.alias("weight")).checkpoint()
