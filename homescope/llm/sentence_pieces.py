@@ -52,9 +52,8 @@ class Pieces:
             raise ValueError("the model joins words; pieces may hold blanks only in front")
         # Every character becomes two bytes from 1 to 254, so that byte strings sort and
         # compare like texts and 255 lies behind all of them.
-        self.code = {c: bytes([1 + i // 254, 1 + i % 254])
-                     for i, c in enumerate(sorted(self.alphabet - {SPACE}) + [SPACE], 1)}
-        self.code[SEPARATOR] = b"\1\1"
+        self.code = {ord(c): (1 + i // 254) << 8 | 1 + i % 254
+                     for i, c in enumerate([SEPARATOR, *sorted(self.alphabet)])}
         self.length = np.zeros(len(self.text), np.int64)
         self.length[plain] = [len(self.text[i]) for i in plain]
         self.width = 2 * int(self.length.max())
@@ -83,7 +82,7 @@ class Pieces:
                 size += len(runs[end]) + 1
                 end += 1
             found = self.relax(runs[at:end])
-            ids.update(zip(runs[at:end], (f.astype("<i4").tobytes() for f in found)))
+            ids.update(zip(runs[at:end], found))
             at = end
         for word, split in parts.items():
             for unknown in split[1::2]:
@@ -106,7 +105,7 @@ class Pieces:
         return b"".join(map(self.surface.__getitem__, ids)).decode("utf-8", "replace")[1:]
 
     def encoded(self, text: str) -> bytes:
-        return b"".join(map(self.code.__getitem__, text))
+        return text.translate(self.code).encode("utf-16-be")
 
     def merged(self, text: str) -> list[str]:
         """The pieces of ``text`` by repeated merging of the best pair, leftmost first."""
@@ -142,8 +141,8 @@ class Pieces:
         within = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
         return array[np.repeat(low, times) + within], np.repeat(self.plain, times)
 
-    def relax(self, words: list[str]) -> list[np.ndarray]:
-        """Piece ids of words whose characters are all in the alphabet."""
+    def relax(self, words: list[str]) -> list[bytes]:
+        """Piece ids of words whose characters are all in the alphabet, as in ``encode``."""
         lengths = np.array([len(w) for w in words])
         begins = np.cumsum(lengths + 1) - lengths - 1
         text = SEPARATOR.join(words)
@@ -173,7 +172,9 @@ class Pieces:
             owner, place = owner[more], place[more]
         owners, found = np.concatenate(owners[::-1]), np.concatenate(found[::-1])
         order = np.argsort(owners, kind="stable")
-        return np.split(found[order], np.cumsum(np.bincount(owners, minlength=len(words)))[:-1])
+        ids = found[order].astype("<i4").tobytes()
+        ends = [0, *(4 * np.cumsum(np.bincount(owners, minlength=len(words)))).tolist()]
+        return [ids[a:b] for a, b in zip(ends, ends[1:])]
 
 
 @functools.lru_cache(maxsize=1)
