@@ -396,7 +396,7 @@ def housing_tab(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def business_tabs(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each ZIP's top businesses as the food and fun tabs show them."""
-    return L.business_table(L.top_businesses(Tables(spark, source_dir)["yelp_zc"]))
+    return L.business_table(L.top_businesses(Tables(spark, source_dir)["yelp_zc"]), ("zipcode",))
 
 
 def business_map_points(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -230,10 +230,10 @@ def listing_table(sample: DataFrame) -> DataFrame:
         format_value("yearbuilt", "integer").alias("Year Built"))
 
 
-def business_table(top: DataFrame) -> DataFrame:
-    """Businesses as the food and fun tabs show them, without coordinates."""
+def business_table(top: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Businesses as the food and fun tabs show them: no ZIP or coordinates, but ``keys``."""
     return top.select(
-        "zipcode", "position", F.col("term").alias("Yelp Category"), F.col("name").alias("Name"),
+        *keys, "position", F.col("term").alias("Yelp Category"), F.col("name").alias("Name"),
         format_value("rating", "integer").alias("Rating"),
         format_value("review_count", "integer").alias("Review Count"),
         F.col("categories").alias("Business Categories"))

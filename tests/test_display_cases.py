@@ -90,5 +90,5 @@ def test_display_tables(spark):
     assert tuple(home) == ("02134", 1, "1 A St", "X", "MA", "CONDO", "900", "2", "1", "1950")
     yelp = _table(spark, "yelp_zc", {"zipcode": "02134", "term": "Food ", "name": "N", "rating": 4.5,
                                      "review_count": 12, "categories": "pizza"})
-    place = L.business_table(L.top_businesses(yelp)).first()
+    place = L.business_table(L.top_businesses(yelp), ("zipcode",)).first()
     assert tuple(place) == ("02134", 1, "food", "N", "4", "12", "pizza")
