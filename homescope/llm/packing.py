@@ -54,22 +54,25 @@ class WordIds(dict):
         self.model = self.tokenizer.model
 
     def __missing__(self, word: bytes) -> bytes:
-        ids = self._from_parts(word) or self._tokenised(word)
+        if word.isalpha() and word.islower():
+            ids = self._modelled(word.decode())
+        else:
+            ids = self._from_parts(word) or self._tokenised(word)
         if len(word) <= CACHED_WORD_BYTES:
             if len(self) >= CACHED_WORDS:
                 self.clear()
             self[word] = ids
         return ids
 
+    def _modelled(self, letters: str) -> bytes:
+        """Ids of a word with nothing to normalise or split, most of the tokenizer's work."""
+        return array("I", [token.id for token in self.model.tokenize(letters)]).tobytes()
+
     def _tokenised(self, word: bytes) -> bytes:
         text = word.decode("utf-8", "replace")
         if text.isalpha() and text == text.lower() and is_normalized("NFC", text):
-            # Nothing to normalise or split, which is most of the tokenizer's work.
-            letters = word.decode("latin-1").translate(BYTE_LETTERS)
-            ids = [token.id for token in self.model.tokenize(letters)]
-        else:
-            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return array("I", ids).tobytes()
+            return self._modelled(word.decode("latin-1").translate(BYTE_LETTERS))
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
     def _from_parts(self, word: bytes) -> bytes | None:
         """Ids by way of a more frequent word, where that is sure to give the same.
