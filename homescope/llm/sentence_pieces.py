@@ -17,6 +17,7 @@ import math
 import os
 import re
 from collections.abc import Iterable
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +29,8 @@ from homescope.llm.common import read_corpus
 
 MODEL_FILE = "piece_bpe_32k.model"
 SPACE = "▁"
-CACHED_WORDS = 800_000
+CACHED_WORDS = 500_000
+CACHED_PAIRS = 1_000_000
 ROWS_PER_BATCH = 500
 BATCH_CHARACTERS = 1 << 19
 # A word is a run of blanks and what follows up to the next blank or line break.
@@ -72,8 +74,14 @@ class Pieces:
 
     def learn(self, words: Iterable[str]) -> None:
         """Encode new words and remember them; unknown characters become their bytes."""
-        parts = {word: self.known.split(word.replace(" ", SPACE)) for word in words}
-        runs = sorted({run for split in parts.values() for run in split[::2] if run})
+        whole, parts = {}, {}
+        for word in words:
+            spaced = word.replace(" ", SPACE)
+            if self.alphabet.issuperset(spaced):
+                whole[word] = spaced
+            else:
+                parts[word] = self.known.split(spaced)
+        runs = sorted({*whole.values(), *(r for split in parts.values() for r in split[::2] if r)})
         ids: dict[str, bytes] = {}
         at = 0
         while at < len(runs):
@@ -84,6 +92,7 @@ class Pieces:
             found = self.relax(runs[at:end])
             ids.update(zip(runs[at:end], found))
             at = end
+        self.words.update(zip(whole, map(ids.__getitem__, whole.values())))
         for word, split in parts.items():
             for unknown in split[1::2]:
                 if unknown not in ids:
@@ -94,11 +103,16 @@ class Pieces:
     def encode(self, texts: list[str]) -> list[bytes]:
         """Piece ids of each text, as little-endian 32-bit integers."""
         split = [WORD.findall(" " + t.replace(SPACE, " ")) if t else [] for t in texts]
-        needed = set().union(*split)
-        if len(self.words) + len(needed) > CACHED_WORDS:
-            self.words.clear()
-        self.learn(needed - self.words.keys())
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
+        words = list(chain.from_iterable(split))
+        ids = list(map(self.words.get, words))
+        new = {word for word, found in zip(words, ids) if found is None}
+        if new:
+            if len(self.words) + len(new) > CACHED_WORDS:
+                self.words.clear()
+            self.learn(new)
+            ids = [self.words[word] if found is None else found for word, found in zip(words, ids)]
+        ends = np.cumsum([0, *map(len, split)]).tolist()
+        return [b"".join(ids[a:b]) for a, b in zip(ends, ends[1:])]
 
     def decode(self, ids: Iterable[int]) -> str:
         """The text of piece ids, without the blank that encoding puts in front."""
@@ -121,13 +135,13 @@ class Pieces:
     def can_stand(self, pairs: np.ndarray) -> np.ndarray:
         """Whether the pieces of each pair (first times vocabulary size, plus second) can be neighbours."""
         distinct, place = np.unique(pairs, return_inverse=True)
-        found = np.zeros(len(distinct), bool)
-        for i, pair in enumerate(distinct.tolist()):
-            if pair not in self.stands:
-                a, b = (self.text[x] for x in divmod(pair, len(self.text)))
-                self.stands[pair] = self.merged(a + b) == [a, b]
-            found[i] = self.stands[pair]
-        return found[place]
+        distinct = distinct.tolist()
+        if len(self.stands) > CACHED_PAIRS:
+            self.stands.clear()
+        for pair in set(distinct).difference(self.stands):
+            a, b = (self.text[x] for x in divmod(pair, len(self.text)))
+            self.stands[pair] = self.merged(a + b) == [a, b]
+        return np.fromiter(map(self.stands.__getitem__, distinct), bool, len(distinct))[place]
 
     def occurrences(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """(start, piece) of every occurrence of every piece, by suffix array."""
@@ -182,36 +196,60 @@ def pieces(model: bytes) -> Pieces:
     return Pieces(model)
 
 
+def encode_array(texts: pa.Array, vocabulary: Pieces) -> pa.Array:
+    """A list of piece ids for each text; null stays null, empty gives no ids."""
+    parts = []
+    for at in range(0, len(texts), ROWS_PER_BATCH):
+        part = texts.slice(at, ROWS_PER_BATCH)
+        ids = vocabulary.encode([t or "" for t in part.to_pylist()])
+        ends = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
+        parts.append(pa.ListArray.from_arrays(
+            pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4")), mask=part.is_null()))
+    return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+
+
+def decode_array(lists: pa.Array, vocabulary: Pieces) -> pa.Array:
+    """The text of each list of piece ids; null stays null."""
+    # One list at a time becomes Python numbers, which take ten times the room.
+    return pa.array([vocabulary.decode(x.values.to_numpy().tolist()) if x.is_valid else None
+                     for x in lists], pa.string())
+
+
 def encoded(text: Column, model: bytes) -> Column:
-    """Piece ids of each text as an array of int; null stays null, empty gives no ids."""
+    """``encode_array`` as a column."""
 
     @F.arrow_udf("array<int>")
     def encode(texts: pa.Array) -> pa.Array:
-        vocabulary = pieces(model)
-        parts = []
-        for at in range(0, len(texts), ROWS_PER_BATCH):
-            part = texts.slice(at, ROWS_PER_BATCH)
-            ids = vocabulary.encode([t or "" for t in part.to_pylist()])
-            ends = np.cumsum([0, *(len(i) // 4 for i in ids)], dtype=np.int32)
-            parts.append(pa.ListArray.from_arrays(
-                pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4")), mask=part.is_null()))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+        return encode_array(texts, pieces(model))
 
     return encode(text)
 
 
 def decoded(ids: Column, model: bytes) -> Column:
-    """The text of each array of piece ids; null stays null."""
+    """``decode_array`` as a column."""
 
     @F.arrow_udf("string")
     def decode(lists: pa.Array) -> pa.Array:
-        vocabulary = pieces(model)
-        return pa.array([None if x is None else vocabulary.decode(x) for x in lists.to_pylist()],
-                        pa.string())
+        return decode_array(lists, pieces(model))
 
     return decode(ids)
 
 
+def encoded_and_decoded(text: Column, model: bytes) -> Column:
+    """Struct of a text's piece ids and the ``text`` they decode to.
+
+    Spark would encode twice if ``decoded`` were applied to a column of ``encoded``.
+    """
+
+    @F.arrow_udf("ids array<int>, text string")
+    def convert(texts: pa.Array) -> pa.Array:
+        ids = encode_array(texts, pieces(model))
+        return pa.StructArray.from_arrays([ids, decode_array(ids, pieces(model))],
+                                          names=["ids", "text"])
+
+    return convert(text)
+
+
 def read_model(folder: str, name: str = MODEL_FILE) -> bytes:
     with open(f"{folder}/{name}", "rb") as file:
         return file.read()
@@ -225,5 +263,5 @@ def documents_pieces(spark: SparkSession, source_dir: str,
     """
     model = read_model(tokenizer_dir or os.environ["TOKENIZER_DIR"])
     return (read_corpus(spark, source_dir, "documents")
-            .select("doc_id", encoded(F.col("text"), model).alias("ids"))
-            .select("doc_id", "ids", decoded(F.col("ids"), model).alias("text")))
+            .select("doc_id", encoded_and_decoded(F.col("text"), model).alias("pieces"))
+            .select("doc_id", "pieces.*"))

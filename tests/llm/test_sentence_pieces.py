@@ -20,6 +20,8 @@ def test_ids_match_the_library_and_decode_back(spark):
                                  "doc_id long, text string, ids string")
     rows = (docs.select("doc_id", sentence_pieces.encoded(F.col("text"), model).alias("ids"))
             .select("*", sentence_pieces.decoded(F.col("ids"), model).alias("back")).collect())
+    both = docs.select("doc_id", sentence_pieces.encoded_and_decoded(F.col("text"), model).alias("x"))
+    assert both.select("doc_id", "x.*").collect() == rows
     found = {r["doc_id"]: (r["ids"], r["back"]) for r in rows}
     assert found[len(texts)] == (None, None)
     assert found[len(texts) + 1] == found[5]
