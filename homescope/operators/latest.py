@@ -33,12 +33,12 @@ def reduce_states(states: DataFrame, key: str, preference: Sequence[Column],
     ``preference`` lists ascending sort expressions (negate a time to make
     the newest first); ties fall through to ``value_cols`` so the winner is
     deterministic. ``versions_seen`` is the union of the inputs' sets.
-    Runs as one hash aggregation with map-side partial aggregation.
+    The smallest sort key holds the winner's values, so each row is shuffled
+    once and reduced within its task first.
     """
     cols = [c for c in value_cols if c != key]
-    order = preference_order(preference, cols)
     agg = states.groupBy(key).agg(
-        F.min_by(F.struct(*[F.col(c) for c in cols]), order).alias("_w"),
-        F.array_distinct(F.flatten(F.collect_list("versions_seen"))).alias("versions_seen"),
+        F.min(preference_order(preference, cols)).alias("_w"),
+        F.array_distinct(F.flatten(F.collect_set("versions_seen"))).alias("versions_seen"),
     )
-    return agg.select(key, *[F.col(f"_w.{c}").alias(c) for c in cols], "versions_seen")
+    return agg.select(key, *[F.col(f"_w._v_{c}").alias(c) for c in cols], "versions_seen")

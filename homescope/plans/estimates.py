@@ -1,6 +1,6 @@
 """Cheap estimates for monitoring: distinct listings, price quartiles, categories.
 
-These use Spark's mergeable sketches - HyperLogLog++ for distinct counts
+These use Spark's mergeable sketches - HyperLogLog for distinct counts
 and the Greenwald-Khanna summary behind ``percentile_approx`` - whose
 partial states are combined map-side, so a hot ZIP or metro costs one small
 sketch per task instead of a shuffle of its rows.
@@ -13,18 +13,20 @@ from pyspark.sql import functions as F
 
 from homescope.functions.keys import norm_term, strip_space, zip5
 
-# Relative standard error of the distinct-count sketch (1%: 5% is 5 sigma).
-DISTINCT_RSD = 0.01
+# Base-2 logarithm of a full sketch's registers; 14 gives a standard error of 0.8%. A sketch
+# only grows to its full 16 KB in ZIPs with thousands of listings.
+DISTINCT_LOG_REGISTERS = 14
 # Quantile summary accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
 TOP_CATEGORIES = 20
 
 
-def approx_distinct_listings_per_zip(listing: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def approx_distinct_listings_per_zip(listing: DataFrame,
+                                     log_registers: int = DISTINCT_LOG_REGISTERS) -> DataFrame:
     """Estimated distinct listing ids per ZIP5."""
     rows = listing.select(zip5("zipcode").alias("zipcode"), "listing_id")
     return (rows.where(F.col("zipcode").isNotNull()).groupBy("zipcode")
-            .agg(F.approx_count_distinct("listing_id", rsd).alias("listings")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("listing_id", log_registers)).alias("listings")))
 
 
 def zip_metros(census: DataFrame) -> DataFrame:

@@ -131,14 +131,14 @@ class ListingStore:
         """
         names = [batch_name] if isinstance(batch_name, str) else list(batch_name)
         record = self._record()
-        applied = record["batches"]
-        if all(n in applied for n in names):
+        applied = set(record["batches"])
+        if applied.issuperset(names):
             return False
         version = self._next_number()
         part = f"p{version:06d}"
         merge_listing_states(listing_states(batch)).write.mode("errorifexists").parquet(
             f"{self.root}/{part}")
-        self._commit(version, applied + [n for n in names if n not in applied],
+        self._commit(version, record["batches"] + [n for n in names if n not in applied],
                      record["parts"] + [part])
         if len(record["parts"]) + 1 >= self.compact_every:
             self.compact()
