@@ -111,7 +111,7 @@ def median_relative_error(scored: DataFrame) -> float:
 
 # -- grid model ---------------------------------------------------------------
 
-# Share of grid rows held out to choose the model's key field.
+# Share of grid rows held out to choose the model's key fields.
 GRID_HOLDOUT_PERCENT = 20
 
 
@@ -122,77 +122,70 @@ def _top_zip(counts: DataFrame, keys: list[str]) -> DataFrame:
         F.max("n").alias("top_n"), F.sum("n").alias("total"))
 
 
-def _field_rows(df: DataFrame) -> DataFrame:
-    """One row per grid row and field: (cbsa, field, code, pred)."""
+def _field_rows(df: DataFrame, chosen: list[str]) -> DataFrame:
+    """One row per row and further code field: all columns of ``df``, ``field`` and ``code``."""
     pairs = F.array(*[F.struct(F.lit(c).alias("field"), F.col(c).alias("code"))
-                      for c in GRID_CODE_COLUMNS])
-    return df.select("cbsa", "pred", F.inline(pairs))
+                      for c in GRID_CODE_COLUMNS if c not in chosen])
+    return df.select("*", F.inline(pairs))
+
+
+def _top_by(df: DataFrame, keys: list[str]) -> DataFrame:
+    return _top_zip(df.groupBy(*keys, "pred").agg(F.count(F.lit(1)).alias("n")), keys)
 
 
 @dataclass
 class GridModel:
-    """Back-off frequency model: metro and one chosen code field, else metro alone."""
-    field: str | None
-    field_top: DataFrame
-    metro_top: DataFrame
+    """Back-off frequency model: the metro and all chosen code fields, then ever fewer of them."""
+    fields: list[str]
+    # The most frequent ZIP by metro, by metro and first field, by metro and first two, ...
+    levels: list[DataFrame]
 
     def transform(self, keys: DataFrame) -> DataFrame:
-        m = self.metro_top.select(F.col("cbsa").alias("_mc"), F.col("top").alias("_mt"),
-                                  (F.col("top_n") / F.col("total")).alias("_ms"))
-        out = keys.join(m, keys["cbsa"] == m["_mc"], "left")
-        if self.field is None:
-            return (out.withColumn("predicted_zip", F.col("_mt"))
-                    .withColumn("confidence", F.col("_ms"))
-                    .withColumn("basis", F.lit("metro")).drop("_mc", "_mt", "_ms"))
-        f = self.field_top.select(F.col("cbsa").alias("_fc"), F.col("code").alias("_fk"),
-                                  F.col("top").alias("_ft"),
-                                  (F.col("top_n") / F.col("total")).alias("_fs"))
-        out = out.join(f, (out["cbsa"] == f["_fc"]) & (out[self.field] == f["_fk"]), "left")
-        hit = F.col("_ft").isNotNull()
-        return (out.withColumn("predicted_zip", F.coalesce("_ft", "_mt"))
-                .withColumn("confidence", F.when(hit, F.col("_fs")).otherwise(F.col("_ms")))
-                .withColumn("basis", F.when(hit, F.lit(self.field)).otherwise(F.lit("metro")))
-                .drop("_mc", "_mt", "_ms", "_fc", "_fk", "_ft", "_fs"))
+        out = keys.withColumns({"predicted_zip": F.lit(None).cast("string"),
+                                "confidence": F.lit(None).cast("double"), "basis": F.lit("metro")})
+        for n, level in enumerate(self.levels):
+            hit = F.col("top").isNotNull()
+            basis = "+".join(self.fields[:n]) or "metro"
+            out = out.join(level, ["cbsa", *self.fields[:n]], "left").withColumns({
+                "predicted_zip": F.coalesce("top", "predicted_zip"),
+                "confidence": F.coalesce(F.col("top_n") / F.col("total"), "confidence"),
+                "basis": F.when(hit, basis).otherwise(F.col("basis")),
+            }).drop("top", "top_n", "total")
+        return out.select(*keys.columns, "predicted_zip", "confidence", "basis")
 
 
 def fit_grid_model(predictions: DataFrame,
                    holdout_percent: int = GRID_HOLDOUT_PERCENT) -> GridModel:
-    """Choose the code field that best predicts the grid's ZIP within a metro.
-
-    Grid rows with a ZIP are split by a hash of the row; on the training
-    part, each (metro, field, code) gets its most frequent ZIP; the field
-    whose lookup (backed off to the metro's most frequent ZIP) is most
-    accurate on the held-out part is kept, if it beats the metro alone.
-    All fields are scored in one job over an unpivoted copy of the rows;
-    the final tables are then refitted on every row.
+    """Choose the code fields that best predict the grid's ZIP within a metro.
+
+    Grid rows with a ZIP are split by a hash of the row. Starting from the
+    metro's most frequent ZIP, the field that most improves the predictions of
+    the held-out part joins the key, until none improves them. Each step scores
+    all remaining fields in one job over an unpivoted copy of the rows; the
+    final tables are refitted on every row.
     """
     rows = predictions.where(F.col("pred").isNotNull()).select("cbsa", *GRID_CODE_COLUMNS, "pred")
     held = F.pmod(F.xxhash64(*rows.columns), F.lit(100)) < holdout_percent
     train, valid = rows.where(~held), rows.where(held)
-
-    def metro_top(df: DataFrame) -> DataFrame:
-        return _top_zip(df.groupBy("cbsa", "pred").agg(F.count(F.lit(1)).alias("n")), ["cbsa"])
-
-    def field_top(df: DataFrame) -> DataFrame:
-        counts = (_field_rows(df).groupBy("cbsa", "field", "code", "pred")
-                  .agg(F.count(F.lit(1)).alias("n")))
-        return _top_zip(counts, ["cbsa", "field", "code"])
-
-    mt = metro_top(train).select("cbsa", F.col("top").alias("mtop"))
-    ft = field_top(train)
-    scored = (_field_rows(valid).join(ft, ["cbsa", "field", "code"], "left")
-              .join(mt, "cbsa", "left"))
-    hit = (F.coalesce("top", "mtop") == F.col("pred")).cast("double")
-    by_field = {r.field: r.acc for r in scored.groupBy("field").agg(F.avg(hit).alias("acc"))
-                .collect()}
-    metro_acc = (valid.join(mt, "cbsa", "left")
-                 .select(F.avg((F.col("mtop") == F.col("pred")).cast("double"))).first()[0])
-    best = max(by_field, key=lambda k: (by_field[k] or 0.0), default=None)
-    chosen = best if best is not None and (by_field[best] or 0.0) > (metro_acc or 0.0) else None
-    all_fields = field_top(rows)
-    if chosen is not None:
-        all_fields = all_fields.where(F.col("field") == chosen)
-    return GridModel(chosen, all_fields, metro_top(rows))
+    fields: list[str] = []
+    valid = (valid.join(_top_by(train, ["cbsa"]).select("cbsa", F.col("top").alias("known")),
+                        "cbsa", "left"))
+    right = F.avg(F.coalesce(F.col("known") == F.col("pred"), F.lit(False)).cast("double"))
+    best = valid.select(right).first()[0] or 0.0
+    while len(fields) < len(GRID_CODE_COLUMNS):
+        keys = ["cbsa", *fields, "field", "code"]
+        tops = _top_by(_field_rows(train, fields), keys).select(*keys, "top")
+        scored = (_field_rows(valid, fields).join(tops, keys, "left")
+                  .withColumn("known", F.coalesce("top", "known"))
+                  .groupBy("field").agg(right.alias("share")).orderBy(F.desc("share"), "field").first())
+        if scored is None or scored["share"] <= best:
+            break
+        best = scored["share"]
+        fields.append(scored["field"])
+        top = _top_by(train, ["cbsa", *fields]).select("cbsa", *fields, "top")
+        valid = (valid.join(top, ["cbsa", *fields], "left")
+                 .withColumn("known", F.coalesce("top", "known")).drop("top"))
+    return GridModel(fields, [_top_by(rows, ["cbsa", *fields[:n]]) for n in range(len(fields) + 1)])
 
 
 def missing_grid_keys(encoded: DataFrame, predictions: DataFrame) -> DataFrame:

@@ -156,6 +156,22 @@ def test_grid_model_matches_metro_majority_on_held_out_rows(spark, sf_mid):
     assert scored.join(pairs, ["cbsa", "predicted_zip"], "left_anti").count() == 0
 
 
+def test_grid_model_finds_a_rule_on_two_codes(spark):
+    # A made-up grid whose ZIP depends on the price and bedroom codes alone.
+    codes = {c: F.pmod(F.xxhash64("id", F.lit(c)), F.lit(4)).cast("int") for c in M.GRID_CODE_COLUMNS}
+    grid = spark.range(3000).select((F.col("id") % 2).cast("int").alias("cbsa"),
+                                    *[v.alias(c) for c, v in codes.items()])
+    grid = grid.withColumn("pred", F.format_string("%05d", F.greatest(
+        F.col("price_dummy") * 10, F.lit(10)) + F.col("bedroom_bucket_dummy")))
+    model = M.fit_grid_model(grid)
+    assert set(model.fields) == {"price_dummy", "bedroom_bucket_dummy"}
+    scored = model.transform(grid)
+    assert scored.where("predicted_zip != pred or confidence != 1").count() == 0
+    # An unknown second code backs off to the first.
+    unknown = grid.limit(1).withColumn(model.fields[1], F.lit(99))
+    assert model.transform(unknown).first()["basis"] == model.fields[0]
+
+
 def test_grid_fill_only_for_missing_keys(spark, sf_mid):
     out = jobs.prediction_grid_model(spark, sf_mid)
     grid = Tables(spark, sf_mid)["predictions"].where("pred IS NOT NULL")
