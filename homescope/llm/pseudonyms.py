@@ -6,6 +6,15 @@ values of the format), so equal values get equal pseudonyms in every document,
 different values stay different, and the key's owner can reverse it. Every
 pseudonym is as long as the value it replaces.
 
+Other numbers or capitals may stand right beside a value. So the search tries
+every format at every place, an IBAN or phone number ends at its country's
+length, and cards in their usual groups are found between other digits. Digits
+in any other grouping are a card only if their whole run is one: tables of small
+numbers hold runs that pass the Luhn check by chance. Phone numbers of countries
+without a fixed length take in a number that follows. Text can be turned back
+unless groups of four digits stand right before a card in such groups, where a
+pseudonym may pass the check together with them.
+
 ===========  ======================================  ==========================
 kind         check                                   what stays
 ===========  ======================================  ==========================
@@ -26,7 +35,7 @@ from __future__ import annotations
 import datetime
 import hashlib
 import re
-from collections.abc import Callable
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,18 +48,36 @@ ROUNDS = 8
 FIRST_DAY = datetime.date(1900, 1, 1).toordinal()
 DAYS = datetime.date(2100, 1, 1).toordinal() - FIRST_DAY
 DIGITS, HEX, LETTERS = "0123456789", "0123456789abcdef", "abcdefghijklmnopqrstuvwxyz"
-PATTERN = re.compile(r"""
-    (?P<email>(?<![\w.+-])[A-Za-z0-9_%+-]+(?:\.[A-Za-z0-9_%+-]+)*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})
-  | (?P<iban>\b[A-Z]{2}[0-9]{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?\b)
-  | (?P<date>\b(?:[0-9]{4}(?P<a>[-/.])[0-9]{2}(?P=a)[0-9]{2}|[0-9]{2}(?P<b>[-/.])[0-9]{2}(?P=b)[0-9]{4})\b(?![-/.][0-9]))
-  | (?P<ip>(?<![\w.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![\w]|\.[0-9]))
-  | (?P<ssn>\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b)
-  | (?P<phone>(?<![\w+])(?:\+[0-9]{1,3}[ .-]?)(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}\b
-      |(?<![\w+])\([0-9]{3}\)[ ]?[0-9]{3}[ .-][0-9]{4}\b|(?<![\w.-])[0-9]{3}[.-][0-9]{3}[.-][0-9]{4}\b)
-  | (?P<card>(?<![\w-])[0-9](?:[ -]?[0-9]){12,18}\b)
-  | (?P<access_key>\b(?:AKIA|ASIA)[0-9A-Z]{16}\b)
-  | (?P<token>\b[0-9A-Fa-f]{16,}\b)
-""", re.VERBOSE)
+FORMATS = {
+    "email": r"(?<![\w.+-])[A-Za-z0-9_%+-]+(?:\.[A-Za-z0-9_%+-]+)*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
+    "iban": r"\b[A-Z]{2}[0-9]{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?\b",
+    "date": r"""\b(?:[0-9]{4}(?P<a>[-/.])[0-9]{2}(?P=a)[0-9]{2}
+        |[0-9]{2}(?P<b>[-/.])[0-9]{2}(?P=b)[0-9]{4})\b(?![-/.][0-9])""",
+    "ip": r"(?<![\w.])[0-9]{1,3}(?:\.[0-9]{1,3}){3}(?![\w]|\.[0-9])",
+    "ssn": r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b",
+    "phone": r"""(?<![\w+])(?:\+[0-9]{1,3}[ .-]?)(?:\([0-9]{1,4}\)[ .-]?)?[0-9]{2,4}(?:[ .-]?[0-9]{2,4}){1,4}\b
+        |(?<![\w+])\([0-9]{3}\)[ ]?[0-9]{3}[ .-][0-9]{4}\b|(?<![\w.-])[0-9]{3}[.-][0-9]{3}[.-][0-9]{4}\b""",
+    # Groups that start like a year are left to CARD_RUN, as rows of years would match.
+    "card": r"""(?:(?<![\w-])|(?<=[0-9]-))(?:[0-9]{13,19}|(?![01]|2[01])[0-9]{4}
+        (?:(?P<c>[ -])[0-9]{4}(?P=c)[0-9]{4}(?P=c)[0-9]{4}|(?P<d>[ -])[0-9]{6}(?P=d)[0-9]{4,5}))\b""",
+    "access_key": r"\b(?:AKIA|ASIA)[0-9A-Z]{16}\b",
+    "token": r"\b[0-9A-Fa-f]{16,}\b",
+}
+PATTERN = re.compile("|".join(f"(?P<{kind}>{form})" for kind, form in FORMATS.items()), re.VERBOSE)
+KINDS = {kind: re.compile(form, re.VERBOSE) for kind, form in FORMATS.items()}
+CARD_RUN = re.compile(r"(?<![\w-])[0-9](?:[ -]?[0-9]){12,18}\b")
+IBAN_LENGTHS = {country: int(length) for length, countries in (row.split(":") for row in (
+    "15:NO", "16:BE", "18:DK FI FK FO GL NL SD", "19:MK SI", "20:AT BA EE KZ LT LU MN XK",
+    "21:CH HR LI LV", "22:BG BH CR DE GB GE IE ME RS VA", "23:AE GI IL IQ OM SO TL",
+    "24:AD CZ ES MD PK RO SA SE SK TN VG", "25:LY PT ST", "26:IS TR", "27:BI DJ FR GR IT MC MR SM",
+    "28:AL AZ BY CY DO GT HN HU LB NI PL SV", "29:BR EG PS QA UA", "30:JO KW MU YE", "31:MT SC",
+    "32:LC", "33:RU")) for country in countries.split()}
+COUNTRY_CODE = re.compile(
+    r"\+(1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3}|[0-9]{1,2})")
+# Digits behind the country code, where all numbers of a country have as many.
+PHONE_DIGITS = {"1": 10, "7": 10, "27": 9, "30": 10, "31": 9, "33": 9, "34": 9, "40": 9, "41": 9,
+                "44": 10, "45": 8, "47": 8, "48": 9, "52": 10, "57": 10, "61": 9, "65": 8, "90": 10,
+                "91": 10, "351": 9, "420": 9, "421": 9}
 SIGN = re.compile("[0-9@]")
 
 
@@ -113,9 +140,22 @@ class Pseudonyms:
             found.append(known[i])
         return "".join(reversed(found))
 
-    def replace(self, found: re.Match) -> str:
-        """The pseudonym of a match of ``PATTERN``, or the match if it fails its check."""
-        return getattr(self, found.lastgroup)(found[0]) or found[0]
+    def values(self, line: str) -> Iterator[tuple[int, str]]:
+        """Start and pseudonym of each value in ``line`` that passes its format's check.
+
+        A format's method may return the pseudonym of the first part of what it is given.
+        """
+        at = 0
+        while found := PATTERN.search(line, at):
+            at = found.start()
+            for kind, form in KINDS.items():
+                match = form.match(line, at)
+                if match and (new := getattr(self, kind)(match[0])):
+                    yield at, new
+                    at += len(new)
+                    break
+            else:
+                at += 1
 
     def email(self, value: str) -> str:
         name, domain = value.split("@")
@@ -126,16 +166,30 @@ class Pseudonyms:
         digits = re.sub("[ -]", "", value)
         if luhn_digit(digits[:-1]) != digits[-1]:
             return None
-        new = self.spell(digits[:-1], "card")
-        return refill(value, new + luhn_digit(new))
+
+        def found_as(digits: str) -> tuple[bool, bool]:
+            return (digits[0] in "01" or digits[:2] in ("20", "21"),
+                    len(digits) > 16 and luhn_digit(digits[:15]) == digits[15])
+
+        new = digits
+        while True:
+            new = self.spell(new[:-1], "card")
+            new += luhn_digit(new)
+            # The pseudonym must be found in the same way, to be turned back.
+            if found_as(new) == found_as(digits):
+                return refill(value, new)
 
     def iban(self, value: str) -> str | None:
-        plain = value.replace(" ", "")
-        country, check, account = plain[:2], plain[2:4], plain[4:]
-        if iban_check(country, account) != check:
-            return None
-        new = refill(account, self.spell(account.lower(), "iban"))
-        return refill(value, country + iban_check(country, new) + new)
+        ends = [m.end() for m in re.finditer(r"[A-Z0-9](?![A-Z0-9])", value)][::-1]
+        length = IBAN_LENGTHS.get(value[:2])
+        ends.sort(key=lambda end: len(value[:end].replace(" ", "")) != length)
+        for end in ends:
+            plain = value[:end].replace(" ", "")
+            country, check, account = plain[:2], plain[2:4], plain[4:]
+            if len(account) >= 8 and iban_check(country, account) == check:
+                new = refill(account, self.spell(account.lower(), "iban"))
+                return refill(value[:end], country + iban_check(country, new) + new)
+        return None
 
     def ssn(self, value: str) -> str | None:
         area, group, serial = map(int, value.split("-"))
@@ -147,11 +201,17 @@ class Pseudonyms:
         return f"{area + 1 + (area >= 665):03d}-{group + 1:02d}-{serial + 1:04d}"
 
     def phone(self, value: str) -> str | None:
-        digits = re.sub("[^0-9]", "", value)
-        country = re.match(r"\+([0-9]*)", value)
-        kept = len(country[1]) if country and len(country[1]) <= 3 else 0
-        if not 8 <= len(digits) <= 15:
+        code = COUNTRY_CODE.match(value)
+        # A zero in brackets is only dialled within the country.
+        kept = len(code[1]) + ("(0)" in value) if code else 0
+        most = PHONE_DIGITS.get(code[1], 0) if code else 0
+        ends = {len(re.sub("[^0-9]", "", value[:m.end()])): m.end()
+                for m in re.finditer("[0-9]+", value)}
+        length = kept + most if kept + most in ends else max((n for n in ends if n <= 15), default=0)
+        if length < 8:
             return None
+        value = value[:ends[length]]
+        digits = re.sub("[^0-9]", "", value)
         return refill(value, digits[:kept] + self.spell(digits[kept:], "phone"))
 
     def ip(self, value: str) -> str | None:
@@ -211,12 +271,20 @@ class Pseudonyms:
 
         def swap(found: re.Match) -> str:
             nonlocal replaced
-            value = self.replace(found)
+            value = self.card(found[0]) or found[0]
             replaced += value != found[0]
             return value
 
-        lines = [PATTERN.sub(swap, line) if SIGN.search(line) else line
-                 for line in text.split("\n")]
+        def rewritten(line: str) -> str:
+            nonlocal replaced
+            parts, end = [], 0
+            for start, value in self.values(line):
+                parts += CARD_RUN.sub(swap, line[end:start]), value
+                end = start + len(value)
+                replaced += value != line[start:end]
+            return "".join(parts) + CARD_RUN.sub(swap, line[end:])
+
+        lines = [rewritten(line) if SIGN.search(line) else line for line in text.split("\n")]
         return "\n".join(lines), replaced
 
 
