@@ -33,6 +33,7 @@ access_key   ``AKIA`` or ``ASIA`` and 16 characters  the first four
 from __future__ import annotations
 
 import datetime
+import functools
 import hashlib
 import re
 from collections.abc import Iterator
@@ -49,7 +50,9 @@ FIRST_DAY = datetime.date(1900, 1, 1).toordinal()
 DAYS = datetime.date(2100, 1, 1).toordinal() - FIRST_DAY
 DIGITS, HEX, LETTERS = "0123456789", "0123456789abcdef", "abcdefghijklmnopqrstuvwxyz"
 FORMATS = {
-    "email": r"(?<![\w.+-])[A-Za-z0-9_%+-]+(?:\.[A-Za-z0-9_%+-]+)*@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}",
+    # Letters of all alphabets, and accents written as characters of their own.
+    "email": r"""(?<![\w%+\u0300-\u036f-])(?<![\w%+\u0300-\u036f-]\.)[\w%+\u0300-\u036f-]+
+        (?:\.[\w%+\u0300-\u036f-]+)*@(?:[\w\u0300-\u036f-]+\.)+[^\W\d_]{2,}""",
     "iban": r"\b[A-Z]{2}[0-9]{2}(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?\b",
     "date": r"""\b(?:[0-9]{4}(?P<a>[-/.])[0-9]{2}(?P=a)[0-9]{2}
         |[0-9]{2}(?P<b>[-/.])[0-9]{2}(?P=b)[0-9]{4})\b(?![-/.][0-9])""",
@@ -93,10 +96,29 @@ def iban_check(country: str, account: str) -> str:
     return f"{98 - number % 97:02d}"
 
 
+def lowered(c: str) -> str:
+    """The lower case of a character, or the character if that could not be turned back."""
+    lower = c.lower()
+    return lower if len(lower) == 1 and lower.upper() == c else c
+
+
+@functools.cache
+def alphabet(c: str) -> str:
+    """The characters that may replace ``c``: for others than ASCII, those like it nearby."""
+    if c.isascii():
+        return DIGITS if c.isdigit() else LETTERS
+
+    def kind(c: str) -> tuple[bool, bool, bool]:
+        return c.isalnum() and lowered(c) == c, c.isalpha(), lowered(c.upper()[:1]) == c != c.upper()
+
+    first = ord(c) & ~127
+    return "".join(d for d in map(chr, range(first, first + 128)) if kind(d) == kind(c))
+
+
 def refill(form: str, characters: str) -> str:
     """``form`` with its letters and digits replaced in order, each letter's case kept."""
     new = iter(characters)
-    return "".join((next(new).upper() if c.isupper() else next(new)) if c.isalnum() else c
+    return "".join((next(new).upper() if lowered(c) != c else next(new)) if c.isalnum() else c
                    for c in form)
 
 
@@ -127,9 +149,9 @@ class Pseudonyms:
         text = f"{i} {half} {size} {kind}".encode()
         return int.from_bytes(hashlib.blake2b(text, key=self.key, digest_size=64).digest(), "big")
 
-    def spell(self, text: str, kind: str, letters: str = LETTERS) -> str:
+    def spell(self, text: str, kind: str, letters: str = "") -> str:
         """Another string with a digit for each digit and a letter for each letter."""
-        sets = [letters if letters == HEX or not c.isdigit() else DIGITS for c in text]
+        sets = [letters or alphabet(c) for c in text]
         number, size = 0, 1
         for c, known in zip(text, sets):
             number, size = number * len(known) + known.index(c), size * len(known)
@@ -159,7 +181,7 @@ class Pseudonyms:
 
     def email(self, value: str) -> str:
         name, domain = value.split("@")
-        plain = "".join(c for c in name.lower() if c.isalnum())
+        plain = "".join(lowered(c) for c in name if c.isalnum())
         return f"{refill(name, self.spell(plain, 'email'))}@{domain}"
 
     def card(self, value: str) -> str | None:
