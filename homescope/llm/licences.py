@@ -1,6 +1,9 @@
 """Licence scan: passages compared to licence templates by their word bigrams.
 
-Every sentence, line, paragraph and whole text is a passage. Texts are
+Every sentence, line, paragraph and whole text is a passage. So is every run of
+as many words as a template has that starts with one of its bigrams: it finds
+notices inside longer sentences, and those wrapped over the lines of a comment.
+Texts are
 normalised to lower-case words without punctuation. The Dice coefficient of two
 bigram sets is twice the shared bigrams over the sum of both sizes, so a
 template can only reach the least score if its size is close to the passage's;
@@ -28,6 +31,7 @@ PUNCTUATION = r"[^\p{L}\p{N}]+"
 # Words too frequent in any English text to tell a licence by.
 FREQUENT = {"a", "and", "any", "be", "by", "can", "for", "free", "in", "is", "it", "of", "or", "that",
             "the", "this", "to", "under", "use", "with", "work", "you"}
+WORD = r"[\p{L}\p{N}]+[^\p{L}\p{N}]*"
 PARAGRAPHS, LINES, SENTENCES = r"\n\s*\n", r"\n", r"(?<=[.!?])\s+"
 
 
@@ -60,11 +64,52 @@ def anchor_words(templates: Sequence[tuple[str, str]], least: float) -> list[str
 
 
 def word_bigrams(text: Column) -> Column:
-    """Distinct pairs of neighbouring normalised words, as ``"first second"``."""
-    words = F.split(F.trim(F.regexp_replace(F.lower(text), PUNCTUATION, " ")), " ")
+    """Pairs of neighbouring normalised words in order, as ``"first second"``."""
+    words = F.split(F.trim(F.lower(F.regexp_replace(text, PUNCTUATION, " "))), " ")
     pairs = F.size(words) - 1
-    return F.array_distinct(F.zip_with(F.slice(words, 1, pairs), F.slice(words, 2, pairs),
-                                       lambda a, b: F.concat(a, F.lit(" "), b)))
+    return F.zip_with(F.slice(words, 1, pairs), F.slice(words, 2, pairs),
+                      lambda a, b: F.concat(a, F.lit(" "), b))
+
+
+def matching_windows(docs: DataFrame, templates: Sequence[tuple[str, str]], least: float) -> DataFrame:
+    """(doc_id, licence, score, passage) of the best run of words for each template.
+
+    A run is compared only if it holds enough bigrams of the template to reach
+    ``least``, which the places of these bigrams in the text tell. The generators
+    keep Spark from computing a column again for each use.
+    """
+    known = F.array(*(F.struct(
+        F.lit(name).alias("licence"), F.array(*(F.lit(" ".join(b)) for b in sorted(bigrams))).alias("bigrams"),
+        F.lit(math.ceil(least / (2 - least) * len(bigrams) - 1e-9)).alias("needed"),
+        F.lit(len(normalised_words(text)) - 1).alias("length"))
+        for name, text in templates for bigrams in [template_bigrams(text)]))
+    every = sorted({" ".join(b) for _, text in templates for b in template_bigrams(text)})
+
+    def with_places(t: Column) -> Column:
+        return F.struct(*(t[c].alias(c) for c in ("licence", "bigrams", "needed", "length")), F.filter(
+            "hits", lambda hit: F.array_contains(t["bigrams"], hit["pair"])).alias("places"))
+
+    def close_together(hit: Column, i: Column) -> Column:
+        return F.get("places", i + F.col("needed") - 1)["at"] < hit["at"] + F.col("length")
+
+    def scored(hit: Column) -> Column:
+        window = F.slice("pairs", hit["at"] + 1, F.col("length"))
+        shared = F.size(F.array_intersect(window, "bigrams"))
+        return F.struct((2 * shared / (F.size(F.array_distinct(window)) + F.size("bigrams"))).alias("score"),
+                        (-hit["at"]).alias("before"))
+
+    words = F.slice(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)), 1 - F.col("before"), F.col("length") + 1)
+    return (docs.select("doc_id", "text", F.explode_outer(F.array(word_bigrams(F.col("text")))).alias("pairs"))
+            .select("*", F.explode_outer(F.array(F.filter(
+                F.transform("pairs", lambda pair, i: F.struct(i.alias("at"), pair.alias("pair"))),
+                lambda hit: hit["pair"].isin(every)))).alias("hits"))
+            .select("doc_id", "text", "pairs", F.inline_outer(F.filter(
+                F.transform(known, with_places), lambda t: F.size(t["places"]) >= t["needed"])))
+            .select("doc_id", "text", "licence", "length", F.inline_outer(F.array(F.array_max(
+                F.transform(F.filter("places", close_together), scored)))))
+            .where(F.col("score") >= least)
+            .select("doc_id", "licence", "score",
+                    F.regexp_replace(F.array_join(words, ""), r"\s[^\p{L}\p{N}]*$", "").alias("passage")))
 
 
 def scan_licences(docs: DataFrame, templates: Sequence[tuple[str, str]] = LICENCE_TEMPLATES,
@@ -72,7 +117,8 @@ def scan_licences(docs: DataFrame, templates: Sequence[tuple[str, str]] = LICENC
     """(doc_id, licence, score, passage) of each licence found in a document.
 
     A licence is reported once per document, with the passage that scores best;
-    ties go to the first passage in text order of characters. Null, empty and
+    ties go to whole sentences, lines, paragraphs and texts, then to the last passage
+    in order of characters. Null, empty and
     licence-free texts give no row. ``score`` is the Dice coefficient, at least
     ``least``.
     """
@@ -86,10 +132,10 @@ def scan_licences(docs: DataFrame, templates: Sequence[tuple[str, str]] = LICENC
     passages = F.concat(
         F.array(text), F.split(text, PARAGRAPHS), F.split(text, LINES),
         F.flatten(F.transform(F.split(text, LINES), lambda line: F.split(line, SENTENCES))))
-    candidates = (docs.where(F.lower("text").rlike(anchors))
-                  .select("doc_id", F.explode(F.array_distinct(passages)).alias("passage"))
+    anchored = docs.where(F.lower("text").rlike(anchors))
+    candidates = (anchored.select("doc_id", F.explode(F.array_distinct(passages)).alias("passage"))
                   .where(F.lower("passage").rlike(anchors))
-                  .select("doc_id", "passage", word_bigrams(F.col("passage")).alias("found")))
+                  .select("doc_id", "passage", F.array_distinct(word_bigrams(F.col("passage"))).alias("found")))
     size, ratio = F.size("found"), least / (2 - least)
 
     def close_in_size(t: Column) -> Column:
@@ -103,10 +149,12 @@ def scan_licences(docs: DataFrame, templates: Sequence[tuple[str, str]] = LICENC
     return (candidates
             .select("doc_id", "passage",
                     F.inline(F.transform(F.filter(known, close_in_size), dice)))
-            .where(F.col("score") >= least)
+            .where(F.col("score") >= least).withColumn("whole", F.lit(True))
+            .union(matching_windows(anchored, templates, least).withColumn("whole", F.lit(False))
+                   .select("doc_id", "passage", "licence", "score", "whole"))
             .groupBy("doc_id", "licence")
             .agg(F.max("score").alias("score"),
-                 F.max_by("passage", F.struct("score", "passage")).alias("passage")))
+                 F.max_by("passage", F.struct("score", "whole", "passage")).alias("passage")))
 
 
 def documents_licences(spark: SparkSession, source_dir: str) -> DataFrame:

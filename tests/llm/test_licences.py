@@ -2,6 +2,7 @@
 
 import random
 import re
+import textwrap
 
 from homescope.llm import licences
 from homescope.llm.licence_templates import LICENCE_TEMPLATES
@@ -21,6 +22,15 @@ def plain_scan(text):
             score = 2 * len(mine & other) / (len(mine) + len(other))
             if score >= licences.LEAST_SCORE:
                 found[name] = max(score, found.get(name, 0))
+    words = licences.normalised_words(text)
+    for name, template in LICENCE_TEMPLATES:
+        other, length = licences.template_bigrams(template), len(licences.normalised_words(template))
+        for at in range(len(words) - 1):
+            if (words[at], words[at + 1]) in other:
+                mine = set(zip(words[at:at + length], words[at + 1:at + length]))
+                score = 2 * len(mine & other) / (len(mine) + len(other))
+                if score >= licences.LEAST_SCORE:
+                    found[name] = max(score, found.get(name, 0))
     return found
 
 
@@ -43,5 +53,26 @@ def test_scan_matches_comparison_with_all_templates(spark):
     assert found == {i: s for i, t in enumerate(texts) if (s := plain_scan(t))}
 
 
+def test_notices_in_comments_and_within_sentences(spark):
+    code = "import os\nprint(os.getcwd())\n" * 30
+    cases = []
+    for name, template in LICENCE_TEMPLATES:
+        for mark in (" * ", "# ", "// "):
+            lines = textwrap.wrap(template, 30, break_on_hyphens=False)
+            header = "\n".join(mark + line for line in ["Copyright 2020 An Author", "", *lines, "", "See the manual."])
+            cases.append((name, template, f"{header}\n{code}"))
+    cases.append(("MIT", "licensed under the MIT License", "This module is licensed under the MIT License and "
+                  "ships with all of its tools for old houses."))
+    docs = spark.createDataFrame([(i, text, None) for i, (_, _, text) in enumerate(cases)], SCHEMA)
+    found = {(r["doc_id"], r["licence"]): r for r in licences.scan_licences(docs).collect()}
+    for i, (name, template, text) in enumerate(cases):
+        row = found[i, name]
+        assert row["score"] == 1 and row["passage"] in text
+        # A shorter notice of the same licence may lie within the longer one.
+        passage, whole = (" ".join(licences.normalised_words(t)) for t in (row["passage"], template))
+        assert passage in whole
+    assert row["passage"] == template
+
+
 def test_empty_table(spark):
     assert licences.scan_licences(spark.createDataFrame([], SCHEMA)).count() == 0
