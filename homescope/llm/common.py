@@ -3,12 +3,34 @@
 from __future__ import annotations
 
 import numpy as np
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homescope.sources.tables import table_path
 
 LABELLED_ROWS = 20_000
+CACHED_WORDS = 300_000
+
+
+class WordHashes(dict):
+    """64-bit hashes of words (bytes); a bounded number is kept for reuse."""
+
+    def __missing__(self, word: bytes) -> int:
+        value = xxhash.xxh64_intdigest(word)
+        if len(self) < CACHED_WORDS:
+            self[word] = value
+        return value
+
+    def of(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
+
+
+def mix64(state: np.ndarray, value: np.ndarray) -> np.ndarray:
+    """Hashes that depend on ``state`` and ``value``, in this order (unsigned 64-bit)."""
+    x = state * np.uint64(0x9E3779B97F4A7C15) + value
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return x ^ (x >> np.uint64(32))
 
 
 def read_corpus(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
