@@ -11,6 +11,7 @@ from homescope.sources.tables import table_path
 
 LABELLED_ROWS = 20_000
 CACHED_WORDS = 300_000
+FILTER_BITS = 24
 
 
 class WordHashes(dict):
@@ -52,6 +53,22 @@ def labelled_documents(docs: DataFrame, labels: DataFrame,
             .join(F.broadcast(chosen), "doc_id"))
 
 
+def likely_among(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """The ``rows`` whose ``keys`` occur in ``wanted``, and perhaps a few others.
+
+    Placed before a join, this keeps most rows without a partner out of its
+    shuffle. The broadcast filter has at most ``2 ** FILTER_BITS / 64`` rows,
+    whatever the number of keys.
+    """
+    slot = F.shiftrightunsigned(F.xxhash64(*keys), 64 - FILTER_BITS)
+    bit = F.expr("shiftleft(1L, cast(_slot % 64 as int))")
+    bits = (wanted.select(slot.alias("_slot")).groupBy(F.expr("_slot div 64").alias("_place"))
+            .agg(F.bit_or(bit).alias("_bits")))
+    return (rows.withColumn("_slot", slot).withColumn("_place", F.expr("_slot div 64"))
+            .join(F.broadcast(bits), "_place").where(F.col("_bits").bitwiseAND(bit) != 0)
+            .select(rows.columns))
+
+
 def best_threshold(score: np.ndarray, bad: np.ndarray) -> float:
     """The score from which most rows are ``bad``: the cut with the fewest wrong decisions.
 

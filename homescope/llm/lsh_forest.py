@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from homescope.llm.common import WordHashes, mix64, read_corpus
+from homescope.llm.common import WordHashes, likely_among, mix64, read_corpus
 from homescope.llm.simhash import spanning_links
 from homescope.operators.components import connected_components
 from homescope.session import fresh_dir
@@ -127,15 +127,19 @@ def _alike_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                 left.append(ids[node + start])
                 right.append(ids[root + start])
         held_place, held_id, held_sig = (x[-WINDOW // 2:] for x in (place, ids, sig))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(np.concatenate(left)), pa.array(np.concatenate(right))], names=["set_id", "root"])
+        # Groups met in several orders link to the same smallest set, so most links coincide.
+        nodes, ends = np.unique(np.concatenate(left + right), return_inverse=True)
+        node, root = spanning_links(*np.split(ends, 2), len(nodes))
+        yield pa.RecordBatch.from_arrays([pa.array(nodes[node]), pa.array(nodes[root])],
+                                         names=["set_id", "root"])
 
 
 def cohorts(sets: DataFrame) -> DataFrame:
     """(set_id, cohort) of all ``sets`` (set_id, keys, signature) with a candidate neighbour."""
     placed = sets.select("set_id", F.posexplode("keys").alias("tree", "key"))
-    shared = placed.groupBy("tree", "key").agg(F.count("*").alias("n")).where("n > 1").drop("n")
-    crowd = (placed.join(shared, ["tree", "key"])
+    shared = (placed.groupBy("tree", "key").agg(F.count("*").alias("n")).where("n > 1").drop("n")
+              .checkpoint())
+    crowd = (likely_among(placed, shared, ["tree", "key"]).join(shared, ["tree", "key"])
              .join(sets.select("set_id", "signature"), "set_id")
              .select("tree", "key", "signature", "set_id"))
     order = ["tree", "key", "signature", "set_id"]
@@ -271,8 +275,7 @@ def similar_document_groups(docs: DataFrame, words: int = SHINGLE_WORDS,
         F.min("row").alias("set_id"), F.min("doc_id").alias("first_id"),
         F.any_value("keys").alias("keys"), F.any_value("signature").alias("signature")).checkpoint()
     members = cohorts(sets)
-    texts = (prints.select(F.col("row").alias("set_id"), "text")
-             .join(members.select("set_id"), "set_id"))
+    texts = likely_among(prints.select(F.col("row").alias("set_id"), "text"), members, ["set_id"])
     links = confirmed_links(members, texts, words, percent)
     grouped = connected_components(links.union(links.select("root", "root")), "set_id", "root")
     rooted = (sets.select("digest", "set_id", "first_id").join(grouped, "set_id", "left")
