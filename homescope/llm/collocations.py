@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from homescope.llm.common import WordHashes, mix64, read_corpus
+from homescope.llm.common import FILTER_BITS, WordHashes, mix64, read_corpus
 from homescope.session import shared_root
 
 MAX_WORDS = 5
@@ -31,7 +31,6 @@ MIN_COUNT = 100
 LISTED = 2000
 WORD_BYTES = 8
 CHUNK_WORDS = 1 << 18
-FILTER_BITS = 24
 BREAK = b"."
 PIECE_ENDS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", BREAK * 10)
 COUNTS = ("lang string, phrase binary, n long, before_low long, before_high long, "
@@ -43,7 +42,8 @@ def tokens(text: bytes) -> list[bytes]:
     return text.lower().translate(PIECE_ENDS).replace(BREAK, b" . ").split() + [BREAK]
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
+def _chunks(batches: Iterator[pa.RecordBatch],
+            words: int = CHUNK_WORDS) -> Iterator[tuple[str, list[bytes]]]:
     """(language, tokens of many texts), a bounded number at a time."""
     held, size = {}, 0
     for batch in batches:
@@ -51,7 +51,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes
             found = tokens(text.as_py())
             held.setdefault(lang, []).extend(found)
             size += len(found)
-            if size >= CHUNK_WORDS:
+            if size >= words:
                 yield from held.items()
                 held, size = {}, 0
     yield from held.items()
@@ -59,7 +59,7 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences of each word, and of all words together as the empty phrase."""
-    for lang, words in _chunks(batches):
+    for lang, words in _chunks(batches, 4 * CHUNK_WORDS):
         counts = Counter(words)
         del counts[BREAK]
         phrases = [xxhash.xxh64_intdigest(w).to_bytes(WORD_BYTES, "little") for w in counts]
@@ -108,18 +108,25 @@ def _passes(bits: np.ndarray, state: np.ndarray) -> np.ndarray:
     return (bits[slots >> 5] >> (slots & 31).astype(np.uint32)) & 1 == 1
 
 
-def _count_phrases(length: int, head_words: int, heads: np.ndarray, words: np.ndarray):
-    """Counts phrases of ``length`` words: each in ``words``, the first ``head_words`` in ``heads``.
+def _count_phrases(length: int, head_words: int, heads: np.ndarray, parts: np.ndarray,
+                   part_words: int, beside: bool):
+    """Counts phrases of ``length`` words whose first ``head_words`` are in ``heads``.
 
-    The lowest and highest hash of the words beside the phrase come along (0: none).
+    All ``part_words`` neighbouring words in them must be in ``parts``. With
+    ``beside``, the lowest and highest hash of the words next to the phrase come
+    along (0: none).
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes({BREAK: 0})
         for lang, found in _chunks(batches):
             ids, seed = hashes.of(found), _seed(lang)
-            usable = np.concatenate([[0], np.cumsum((ids != 0) & _passes(words, mix64(seed, ids)))])
-            at = np.flatnonzero(usable[length:] - usable[:-length] == length)
+            state, whole = mix64(seed, ids), ids != 0
+            for i in range(1, part_words):
+                state, whole = mix64(state[:-1], ids[i:]), whole[:-1] & (ids[i:] != 0)
+            usable = np.concatenate([[0], np.cumsum(whole & _passes(parts, state))])
+            number = length - part_words + 1
+            at = np.flatnonzero(usable[number:] - usable[:-number] == number)
             state = np.repeat(seed, len(at))
             for i in range(length):
                 state = mix64(state, ids[at + i])
@@ -132,7 +139,8 @@ def _count_phrases(length: int, head_words: int, heads: np.ndarray, words: np.nd
             phrases = ids[at[:, None] + np.arange(length)]
             first = np.flatnonzero(np.append(True, (phrases[1:] != phrases[:-1]).any(axis=1)))
             sides = [np.where(at > 0, ids[at - 1], 0).view(np.int64), ids[at + length].view(np.int64)]
-            ends = [f.reduceat(s, first) for s in sides for f in (np.minimum, np.maximum)]
+            ends = [f.reduceat(s, first) if beside else np.zeros(len(first), np.int64)
+                    for s in sides for f in (np.minimum, np.maximum)]
             packed = pa.Array.from_buffers(pa.binary(WORD_BYTES * length), len(first),
                                            [None, pa.py_buffer(phrases[first].tobytes())])
             yield pa.RecordBatch.from_arrays(
@@ -194,14 +202,14 @@ def collocations(docs: DataFrame, listed: int = LISTED, min_count: int = MIN_COU
         F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
         F.col("text").cast("binary").alias("text"))
     words = (texts.mapInArrow(_count_words, "lang string, phrase binary, word binary, n long")
-             .groupBy("lang", "phrase").agg(F.any_value("word").alias("word"), F.sum("n").alias("n"))
+             .groupBy("lang", "phrase", "word").agg(F.sum("n").alias("n"))
              .where((F.col("n") >= min_count) | (F.length("phrase") == 0)).checkpoint())
     known = words.select("lang", "phrase", "n")
     frontier = known.where(F.length("phrase") > 0)
-    usable = phrase_filter(frontier)
+    parts, part_words = phrase_filter(frontier), 1
 
-    def count(length: int, head_words: int, heads: DataFrame) -> DataFrame:
-        counter = _count_phrases(length, head_words, phrase_filter(heads), usable)
+    def count(length: int, head_words: int, heads: DataFrame, beside: bool = True) -> DataFrame:
+        counter = _count_phrases(length, head_words, phrase_filter(heads), parts, part_words, beside)
         same = [(F.min(f"{side}_low") == F.max(f"{side}_high")) & (F.min(f"{side}_low") != 0)
                 for side in ("before", "after")]
         inside = same[0] | same[1] if length < max_words else F.lit(False)
@@ -211,7 +219,13 @@ def collocations(docs: DataFrame, listed: int = LISTED, min_count: int = MIN_COU
 
     scored = None
     for length in range(2, max_words + 1):
-        grown = count(length, length - 1, frontier)
+        if length == 2:
+            # Pairs are many; only the frequent ones are looked at again with their neighbours.
+            pairs = count(2, 1, frontier, beside=False)
+            parts, part_words = phrase_filter(pairs), 2
+            grown = count(2, 2, pairs)
+        else:
+            grown = count(length, length - 1, frontier)
         if scored is not None and grown.isEmpty():
             break
         known = known.union(grown.select("lang", "phrase", "a"))
