@@ -83,6 +83,12 @@ def spanning_links(left: np.ndarray, right: np.ndarray, size: int) -> tuple[np.n
         label = lower
 
 
+def within_radius(a: np.ndarray, b: np.ndarray, radius: int) -> np.ndarray:
+    """Matrix of the fingerprint pairs that differ in at most ``radius`` bits."""
+    # The bits of a signed integer would be counted on its absolute value.
+    return np.bitwise_count((a[:, None] ^ b[None, :]).view(np.uint64)) <= radius
+
+
 def _compare_tiles(radius: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -90,8 +96,7 @@ def _compare_tiles(radius: int):
             for a, b in zip(batch["a"], batch["b"]):
                 a = a.values.to_numpy(zero_copy_only=False)
                 b = b.values.to_numpy(zero_copy_only=False)
-                near = np.bitwise_count(a[:, None] ^ b[None, :]) <= radius
-                i, j = np.nonzero(near)
+                i, j = np.nonzero(within_radius(a, b, radius))
                 both = np.concatenate([a, b])
                 # A tile compared with itself holds each fingerprint twice; those links
                 # join equal values and change nothing.

@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import xxhash
 
 from homescope.llm import simhash
@@ -72,6 +73,17 @@ def test_links_between_many_near_fingerprints(spark):
     assert len(links) < sum(map(len, near.values())) / 2
 
 
+def test_all_differences_of_one_and_two_bits(spark):
+    masks = [1 << i for i in range(64)] + [1 << i | 1 << j for i in range(64) for j in range(i)]
+    masks = np.array(masks, np.uint64).view(np.int64)
+    for base in (0, -1, 0x0123456789ABCDEF):
+        assert simhash.within_radius(np.array([base]), base ^ masks, 2).all()
+        assert not simhash.within_radius(np.array([base]), base ^ masks ^ 0x700, 0).any()
+    for mask in (-1 << 63, -1 << 63 | 1, -1 << 62):
+        links = simhash.near_links(spark.createDataFrame([(5,), (5 ^ mask,)], "fp long")).collect()
+        assert {x for link in links for x in link} == {5, 5 ^ mask}
+
+
 def test_one_document_of_each_group_stays(spark):
     docs = made_up_documents()
     kept = simhash.keep_one_of_each_group(spark.createDataFrame(docs, SCHEMA))
