@@ -36,6 +36,7 @@ import datetime
 import functools
 import hashlib
 import re
+import secrets
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -122,6 +123,35 @@ def refill(form: str, characters: str) -> str:
                    for c in form)
 
 
+def join_digits(digits: list[int], bases: list[int]) -> tuple[int, tuple]:
+    """The number that ``digits`` spell, each in its own base, and the tree of their bases.
+
+    Halves are joined, so that long values take little more time per digit than short ones.
+    A node of the tree is (product of the bases, left half, right half).
+    """
+    if len(digits) <= 32:
+        number, size = 0, 1
+        for digit, base in zip(digits, bases):
+            number, size = number * base + digit, size * base
+        return number, (size, bases)
+    middle = len(digits) // 2
+    left, high = join_digits(digits[:middle], bases[:middle])
+    right, low = join_digits(digits[middle:], bases[middle:])
+    return left * low[0] + right, (high[0] * low[0], high, low)
+
+
+def split_digits(number: int, sizes: tuple) -> list[int]:
+    """The digits of ``number`` in the bases that ``join_digits`` returned."""
+    if len(sizes) == 3:
+        left, right = divmod(number, sizes[2][0])
+        return split_digits(left, sizes[1]) + split_digits(right, sizes[2])
+    digits = []
+    for base in reversed(sizes[1]):
+        number, digit = divmod(number, base)
+        digits.append(digit)
+    return digits[::-1]
+
+
 class Pseudonyms:
     """Replaces personal data under a key; ``reverse`` turns pseudonyms back."""
 
@@ -138,29 +168,25 @@ class Pseudonyms:
             left, right = number >> half, number & mask
             for i in self.rounds:
                 if self.reverse:
-                    left, right = right ^ self._mix(i, left, size, kind) & mask, left
+                    left, right = right ^ self._mix(i, left, size, kind, half) & mask, left
                 else:
-                    left, right = right, left ^ self._mix(i, right, size, kind) & mask
+                    left, right = right, left ^ self._mix(i, right, size, kind, half) & mask
             number = left << half | right
             if number < size:
                 return number
 
-    def _mix(self, i: int, half: int, size: int, kind: str) -> int:
-        text = f"{i} {half} {size} {kind}".encode()
-        return int.from_bytes(hashlib.blake2b(text, key=self.key, digest_size=64).digest(), "big")
+    def _mix(self, i: int, number: int, size: int, kind: str, bits: int) -> int:
+        """At least ``bits`` keyed random bits for half a value, however long it is."""
+        length = bits // 8 + 1
+        text = b"%b %b %d " % (self.key, kind.encode(), i) + size.to_bytes(2 * length + 1, "big")
+        return int.from_bytes(hashlib.shake_256(text + number.to_bytes(length, "big")).digest(length), "big")
 
     def spell(self, text: str, kind: str, letters: str = "") -> str:
         """Another string with a digit for each digit and a letter for each letter."""
         sets = [letters or alphabet(c) for c in text]
-        number, size = 0, 1
-        for c, known in zip(text, sets):
-            number, size = number * len(known) + known.index(c), size * len(known)
-        number = self.permute(number, size, kind)
-        found = []
-        for known in reversed(sets):
-            number, i = divmod(number, len(known))
-            found.append(known[i])
-        return "".join(reversed(found))
+        number, sizes = join_digits([k.index(c) for c, k in zip(text, sets)], [len(k) for k in sets])
+        digits = split_digits(self.permute(number, sizes[0], kind), sizes)
+        return "".join(known[i] for known, i in zip(sets, digits))
 
     def values(self, line: str) -> Iterator[tuple[int, str]]:
         """Start and pseudonym of each value in ``line`` that passes its format's check.
@@ -335,9 +361,12 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
 def session_key(spark: SparkSession) -> str:
     """The secret key that the setting ``spark.homescope.pseudonyms.key`` holds.
 
-    Without it a fixed key is used, which links equal values but keeps nothing secret.
+    Without it a random key is drawn for this session: equal values stay linked
+    within its jobs, but nobody can turn the pseudonyms back later.
     """
-    return spark.conf.get(KEY_SETTING, "not secret")
+    if not spark.conf.get(KEY_SETTING, None):
+        spark.conf.set(KEY_SETTING, secrets.token_hex(32))
+    return spark.conf.get(KEY_SETTING)
 
 
 def documents_pseudonyms(spark: SparkSession, source_dir: str) -> DataFrame:
