@@ -29,6 +29,8 @@ WINDOW = 2048
 END_ID = 1
 TOKENIZER_FILE = "word_bpe_49k.json"
 GROUP_BYTES = 16 << 20
+# What a piece takes beside its ids; it bounds the number of short pieces in a group.
+PIECE_BYTES = 64
 CACHED_WORDS = 500_000
 CACHED_WORD_BYTES = 64
 MARKS = (b".", b",", b"!", b"?", b":", b";")
@@ -82,7 +84,7 @@ class WordIds(dict):
         """
         if b"<|" in word:
             return None
-        if word[-1:] in MARKS and word[:-1].decode("utf-8", "replace")[-1:].isalnum():
+        if word[-1:] in MARKS and word[:-1].decode("utf-8", "replace").lower()[-1:].isalnum():
             return self[word[:-1]] + self[word[-1:]]
         lower = word.lower()
         return self[lower] if lower != word else None
@@ -200,11 +202,14 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, window: int = WINDOW,
     the piece in its sequence, without gaps). A null or empty text is the end
     id alone. A group holds the pieces of about ``group_bytes`` of text.
     """
-    size = docs.agg(F.sum(F.octet_length("text") + 1)).first()[0] or 0
+    size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + PIECE_BYTES)).first()[0] or 0
     groups = max(1, math.ceil(size / group_bytes))
     pieces = (docs.select("doc_id", F.col("text").cast("binary").alias("text"))
               .mapInArrow(_tokenise(tokenizer_json, window, end_id), PIECES))
-    return (pieces.groupBy(F.pmod(F.xxhash64("doc_id", "start"), F.lit(groups)).alias("part"))
+    # Pieces without a doc_id are spread by their place in the input.
+    dealt = pieces.withColumn("row", F.monotonically_increasing_id()).select(
+        "*", F.xxhash64("doc_id", "start", F.when(F.col("doc_id").isNull(), F.col("row"))).alias("hash"))
+    return (dealt.drop("row").groupBy(F.pmod("hash", F.lit(groups)).alias("part"))
             .applyInArrow(_pack_group(window), PIECES + ", sequence_id long, offset long"))
 
 

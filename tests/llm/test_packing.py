@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 
 import numpy as np
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from homescope.llm import packing
@@ -39,7 +40,8 @@ def test_best_fit_takes_the_tightest_window():
 def test_sequences_hold_every_id_once(spark):
     random.seed(2)
     words = ["hello", "World", "don't", "über", "naïve", "12,345", "<|endoftext|>", "a\u00a0b",
-             "e\u0301", "ΑΣ", "日本語", "\x1c", "x_y", "--"]
+             "e\u0301", "ΑΣ", "日本語", "\x1c", "x_y", "--",
+             *(f"{w}{m}" for w in ("TÜRKÇESİ", "İ", "Σ") for m in ".,!?:;")]
     texts = ["", None, "\n", "z" * 5000, "word " * 9000]
     texts += [random.choice(" \n\t").join(random.choices(words, k=random.randint(1, 900)))
               for _ in range(80)]
@@ -66,6 +68,13 @@ def test_sequences_hold_every_id_once(spark):
         assert end <= 512
 
 
+def test_null_texts_without_id_are_spread_over_groups(spark):
+    docs = spark.createDataFrame([(None, None, None)] * 2000, SCHEMA)
+    packed = packing.pack_documents(docs, tokenizer_json(), group_bytes=10_000)
+    sizes = [r["count"] for r in packed.groupBy(F.shiftright("sequence_id", 32)).count().collect()]
+    assert len(sizes) == 13 and sum(sizes) == 2000 and max(sizes) < 300
+
+
 def test_digests_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "hello", None)], SCHEMA)
     packed = packing.pack_documents(docs, tokenizer_json())
