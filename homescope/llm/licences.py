@@ -72,7 +72,7 @@ def word_bigrams(text: Column) -> Column:
 
 
 def matching_windows(docs: DataFrame, templates: Sequence[tuple[str, str]], least: float) -> DataFrame:
-    """(doc_id, licence, score, passage) of the best run of words for each template.
+    """(doc_id, licence, score, passage, at) of the best run of words for each template.
 
     A run is compared only if it holds enough bigrams of the template to reach
     ``least``, which the places of these bigrams in the text tell. The generators
@@ -108,19 +108,21 @@ def matching_windows(docs: DataFrame, templates: Sequence[tuple[str, str]], leas
             .select("doc_id", "text", "licence", "length", F.inline_outer(F.array(F.array_max(
                 F.transform(F.filter("places", close_together), scored)))))
             .where(F.col("score") >= least)
-            .select("doc_id", "licence", "score",
-                    F.regexp_replace(F.array_join(words, ""), r"\s[^\p{L}\p{N}]*$", "").alias("passage")))
+            .select("doc_id", "text", "licence", "score",
+                    F.regexp_replace(F.array_join(words, ""), r"\s[^\p{L}\p{N}]*$", "").alias("passage"))
+            .withColumn("at", F.position("passage", "text")).drop("text"))
 
 
 def scan_licences(docs: DataFrame, templates: Sequence[tuple[str, str]] = LICENCE_TEMPLATES,
                   least: float = LEAST_SCORE) -> DataFrame:
     """(doc_id, licence, score, passage) of each licence found in a document.
 
-    A licence is reported once per document, with the passage that scores best;
-    ties go to whole sentences, lines, paragraphs and texts, then to the last passage
-    in order of characters. Null, empty and
-    licence-free texts give no row. ``score`` is the Dice coefficient, at least
-    ``least``.
+    One notice names one licence: of passages that overlap, only those of the
+    best-scoring licence count. A licence is reported once per document, with the
+    passage that scores best. Ties go to whole sentences, lines, paragraphs and
+    texts, then to the longer passage, then to the last in order of characters.
+    Null, empty and licence-free texts give no row. ``score`` is the Dice
+    coefficient, at least ``least``.
     """
     words = "|".join(map(re.escape, anchor_words(templates, least)))
     anchors = rf"(?:^|[^\p{{L}}\p{{N}}])(?:{words})"
@@ -133,9 +135,9 @@ def scan_licences(docs: DataFrame, templates: Sequence[tuple[str, str]] = LICENC
         F.array(text), F.split(text, PARAGRAPHS), F.split(text, LINES),
         F.flatten(F.transform(F.split(text, LINES), lambda line: F.split(line, SENTENCES))))
     anchored = docs.where(F.lower("text").rlike(anchors))
-    candidates = (anchored.select("doc_id", F.explode(F.array_distinct(passages)).alias("passage"))
+    candidates = (anchored.select("doc_id", "text", F.explode(F.array_distinct(passages)).alias("passage"))
                   .where(F.lower("passage").rlike(anchors))
-                  .select("doc_id", "passage", F.array_distinct(word_bigrams(F.col("passage"))).alias("found")))
+                  .select("doc_id", "passage", F.position("passage", "text").alias("at"), F.array_distinct(word_bigrams(F.col("passage"))).alias("found")))
     size, ratio = F.size("found"), least / (2 - least)
 
     def close_in_size(t: Column) -> Column:
@@ -146,15 +148,25 @@ def scan_licences(docs: DataFrame, templates: Sequence[tuple[str, str]] = LICENC
         return F.struct(t["licence"].alias("licence"),
                         (2 * shared / (size + F.size(t["bigrams"]))).alias("score"))
 
-    return (candidates
-            .select("doc_id", "passage",
-                    F.inline(F.transform(F.filter(known, close_in_size), dice)))
-            .where(F.col("score") >= least).withColumn("whole", F.lit(True))
-            .union(matching_windows(anchored, templates, least).withColumn("whole", F.lit(False))
-                   .select("doc_id", "passage", "licence", "score", "whole"))
-            .groupBy("doc_id", "licence")
+    matches = (candidates
+               .select("doc_id", "passage", "at",
+                       F.inline(F.transform(F.filter(known, close_in_size), dice)))
+               .where(F.col("score") >= least).withColumn("whole", F.lit(True))
+               .union(matching_windows(anchored, templates, least).withColumn("whole", F.lit(False))
+                      .select("doc_id", "passage", "at", "licence", "score", "whole"))
+               .withColumn("size", F.length("passage")))
+
+    def free(kept: Column, match: Column) -> Column:
+        return ~F.exists(kept, lambda k: (k["licence"] != match["licence"])
+                         & (k["at"] < match["at"] + match["size"]) & (match["at"] < k["at"] + k["size"]))
+
+    best = F.sort_array(F.collect_set(F.struct("score", "whole", "size", "passage", "licence", "at")), False)
+    notices = F.aggregate("matches", F.slice("matches", 1, 0), lambda kept, match: F.when(
+        free(kept, match), F.concat(kept, F.array(match))).otherwise(kept))
+    return (matches.groupBy("doc_id").agg(best.alias("matches"))
+            .select("doc_id", F.inline(notices)).groupBy("doc_id", "licence")
             .agg(F.max("score").alias("score"),
-                 F.max_by("passage", F.struct("score", "whole", "passage")).alias("passage")))
+                 F.max_by("passage", F.struct("score", "whole", "size", "passage")).alias("passage")))
 
 
 def documents_licences(spark: SparkSession, source_dir: str) -> DataFrame:
