@@ -62,12 +62,15 @@ def bucket_probabilities(docs: DataFrame) -> np.ndarray:
 
 
 def log_weight(text: Column, log_ratio: np.ndarray) -> Column:
-    """Sum of ``log_ratio`` over the text's n-grams; 0 for a null or very short text."""
+    """Sum of ``log_ratio`` over the text's n-grams; null for a text too short to have any."""
+
+    def total(text: bytes) -> float | None:
+        sums = [log_ratio[b].sum() for b in ngram_buckets(text) if len(b)]
+        return float(sum(sums)) if sums else None
 
     @F.arrow_udf("double")
     def weigh(texts: pa.Array) -> pa.Array:
-        return pa.array([float(sum(log_ratio[b].sum() for b in ngram_buckets(t.as_py() or b"")))
-                         for t in texts], pa.float64())
+        return pa.array([total(t.as_py() or b"") for t in texts], pa.float64())
 
     return weigh(text.cast("binary"))
 
@@ -124,7 +127,7 @@ def resampling_key(docs: DataFrame, labels: DataFrame,
     sample = labelled_documents(docs, labels, labelled_rows)
     target = bucket_probabilities(sample.where("quality = 1 and toxic = 0"))
     weight = log_weight(F.col("text"), np.log(target / bucket_probabilities(docs)))
-    rated = (sample.select("doc_id", "quality", "toxic", weight.alias("weight")).toPandas()
+    rated = (sample.select("doc_id", "quality", "toxic", weight.alias("weight")).toPandas().dropna()
              .sort_values(["doc_id", "weight"]))
     good = (rated["quality"].to_numpy() == 1) & (rated["toxic"].to_numpy() == 0)
     cut = least_good_weight(rated["weight"].to_numpy(), good) if good.any() else float("-inf")
@@ -139,11 +142,13 @@ def resampling_key(docs: DataFrame, labels: DataFrame,
 def rate(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """(doc_id, log_weight, kept) for each row of ``docs``.
 
-    Null and very short texts have the weight 0. Rows that share a ``doc_id``
+    Null texts, and those too short for an n-gram, have the weight 0 and are not
+    kept. Rows that share a ``doc_id``
     share their noise; equal keys at the end of the sample are all kept.
     """
     weight, key, least = resampling_key(docs, labels)
-    return (docs.select("doc_id", weight.alias("log_weight"), (key >= least).alias("kept")))
+    return docs.select("doc_id", F.coalesce(weight, F.lit(0.0)).alias("log_weight"),
+                       F.coalesce(key >= least, F.lit(False)).alias("kept"))
 
 
 def keep_sampled(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -9,7 +9,6 @@ rate of false positives; the language with the highest share wins.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -28,7 +27,6 @@ SLOTS = 1 << 20
 CHUNK = 1 << 20
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9,
                         0x27D4EB2F165667C5], np.uint64)
-LETTER = re.compile(r"[^\W\d_]")
 
 
 def ngram_hashes(text: str, n: int = NGRAM) -> Iterator[np.ndarray]:
@@ -88,7 +86,7 @@ class LanguageFilters:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """Best language and its corrected share; ties go to the first by name."""
-        if not text or not self.languages or not LETTER.search(text):
+        if not text or not self.languages or not any(map(str.isalpha, text)):
             return UNKNOWN, 0.0
         shares = self.shares(text)
         best = int(shares.argmax())

@@ -81,8 +81,9 @@ def longest_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
     """(host, path, rule, verdict) for each distinct (host, path) that a rule fits."""
     ends = interval_ends(rules).withColumns({"host": F.lit(None).cast("string"),
                                              "path": F.lit(None).cast("string")})
-    # A URL is looked up once for its host and once for each parent domain.
-    domains = F.expr("transform(sequence(1, size(split(host, '[.]'))), "
+    # A URL is looked up once for each parent domain (or its host) that a rule could name.
+    labels = rules.agg(F.max(F.size(F.split(F.substring_index("rule", "/", 1), "[.]")))).first()[0] or 1
+    domains = F.expr(f"transform(sequence(1, least({labels}, size(split(host, '[.]')))), "
                      "n -> substring_index(host, '.', -n))")
     probes = (urls.select("host", "path").where("host != ''").distinct()
               .select("host", "path", F.explode(domains).alias("domain"))

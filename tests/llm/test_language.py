@@ -21,13 +21,13 @@ def test_held_out_documents(spark):
 
 def test_texts_without_language(spark):
     rows = [(1, "the cat and the dog", "en", "x"), (2, "le chat et le chien", "fr", "x"),
-            (3, None, "en", None), (4, "12 + 34 !", None, None), (5, "", "fr", None),
+            (3, None, "en", None), (4, "12 + 34 !", None, None), (5, "", "fr", None), (10, "10 ² ½ ①", "en", None),
             (6, "the dog", None, None), (7, "le chien", None, None), (8, "Ω", None, None),
             (9, "the cat and the dog " * 60_000, None, None), (6, "the dog", None, None)]
     docs = spark.createDataFrame(rows, SCHEMA)
     found = {r["doc_id"]: (r["lang_pred"], r["score"])
              for r in language.identify_languages(docs, F.lit(True)).collect()}
-    assert {i: found[i] for i in (3, 4, 5)} == dict.fromkeys((3, 4, 5), ("und", 0.0))
+    assert {i: found[i] for i in (3, 4, 5, 10)} == dict.fromkeys((3, 4, 5, 10), ("und", 0.0))
     assert [found[i][0] for i in (1, 2, 6, 7, 9)] == ["en", "fr", "en", "fr", "en"]
     assert found[8][0] in ("en", "fr") and all(0 <= s <= 1 for _, s in found.values())
     nothing = language.identify_languages(docs, F.lit(False)).select("lang_pred").distinct().collect()
