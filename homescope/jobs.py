@@ -10,11 +10,16 @@ read back, so downstream work starts from the stored copy.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from homescope.plans import alternatives as A
 from homescope.plans import census as C
 from homescope.plans import entities as N
 from homescope.plans import estimates as E
+from homescope.plans import homes as H
 from homescope.plans import models as M
+from homescope.plans import nearby as B
+from homescope.plans import pages as G
 from homescope.plans import places as L
 from homescope.plans import prices as P
 from homescope.plans import profiles as Z
@@ -130,6 +135,13 @@ def recommendation_popularity(spark: SparkSession, source_dir: str) -> DataFrame
     return R.recommendation_popularity(_scored(Tables(spark, source_dir)))
 
 
+def relaxed_preferences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For forms without a recommendation: the fewest preferences to change to get one."""
+    t = Tables(spark, source_dir)
+    return A.relaxed_preferences(t["requests"], t["listings_enriched_final"], t["mapping"],
+                                 t["mapping_metro"], t["predictions"])
+
+
 def label_popularity(spark: SparkSession, source_dir: str) -> DataFrame:
     """How often each label of each preference field is chosen, per metro title."""
     return R.label_popularity(Tables(spark, source_dir)["requests"])
@@ -326,6 +338,11 @@ def zip_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     return Z.zip_profile(_facts(Tables(spark, source_dir)))
 
 
+def similar_zips(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five ZIPs of its metro most like each ZIP on all area measures."""
+    return A.similar_zips(Z.zip_profile(_facts(Tables(spark, source_dir))))
+
+
 def metro_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each metro's eighteen measures, weighted as the five-way join weights them."""
     return Z.metro_profile(_facts(Tables(spark, source_dir)))
@@ -377,6 +394,24 @@ def listing_upsert(spark: SparkSession, source_dir: str,
     return store.current()
 
 
+def listing_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every version of each listing with the time it was valid; stored as the history table."""
+    return _write_read(spark, H.listing_history(Tables(spark, source_dir)["listing"]), "listing_history",
+                       sort_by=["listing_id", "version"])
+
+
+def homes_at_submission(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Homes on offer in each recommended ZIP at the moment the form was sent."""
+    t = Tables(spark, source_dir)
+    return H.homes_at_submission(t["requests"], _scored(t), H.listing_history(t["listing"]))
+
+
+def matching_homes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Up to ten current homes in each recommended ZIP that fit the form's wishes."""
+    t = Tables(spark, source_dir)
+    return H.matching_homes(t["requests"], _scored(t), t["mapping"], _current(t))
+
+
 def sample_listings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Up to ten current listings per ZIP; stored as the per-ZIP sample table."""
     sample = L.sample_listings(_current(Tables(spark, source_dir)))
@@ -410,6 +445,37 @@ def geocode_listings(spark: SparkSession, source_dir: str) -> DataFrame:
     return L.geocode_listings(_current(t), L.zip_centroids(t["yelp_zc"]), t["geocodes"])
 
 
+def businesses_near_homes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Food and fun places within 1 km of every current home."""
+    t = Tables(spark, source_dir)
+    return B.businesses_near_homes(_current(t), t["geocodes"], t["yelp_zc"])
+
+
+def misspelt_addresses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Coordinates for homes whose address has a typing error, from the address that was meant."""
+    t = Tables(spark, source_dir)
+    return B.misspelt_addresses(_current(t), t["geocodes"])
+
+
+def comparable_prices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated asking price of every current home from comparable homes in its ZIP."""
+    t = Tables(spark, source_dir)
+    return B.comparable_prices(_current(t), t["zipcode_level_listing_detail"])
+
+
+def zip_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole page of every recommendable ZIP as one record; stored by ZIP."""
+    t = Tables(spark, source_dir)
+    facts = _facts(t)
+    profiles = Z.zip_profile(facts)
+    sample = L.sample_listings(_current(t))
+    points = L.geocode_listings(sample, L.zip_centroids(t["yelp_zc"]), t["geocodes"]).select(
+        "listing_id", F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
+    pages = G.zip_pages(t["predictions"], profiles, Z.zip_scorecard(profiles, Z.metro_profile(facts)), _rank_report(t),
+                        _history(t), sample.join(points, "listing_id"), L.top_businesses(t["yelp_zc"]))
+    return _write_read(spark, pages, "zip_pages", sort_by=["zipcode"])
+
+
 def zip_listing_supply(spark: SparkSession, source_dir: str) -> DataFrame:
     """Current listings per ZIP and home type, with median size and mean bedrooms."""
     return L.zip_listing_supply(_current(Tables(spark, source_dir)))

@@ -9,16 +9,14 @@ import os
 import duckdb
 import pandas as pd
 
-from homescope.schemas import TABLE_NAMES
-
 
 def duck(sql: str, folder: str) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in TABLE_NAMES:
-        path = os.path.join(folder, f"{name}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    for file in os.listdir(folder):
+        name, end = os.path.splitext(file)
+        if end == ".parquet":
+            con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(folder, file)}')")
     return con.execute(sql).df()
 
 
@@ -39,6 +37,8 @@ def _norm(v, digits: int):
         return pd.Timestamp(v)
     if isinstance(v, (pd.Timestamp, datetime.datetime)):
         v = pd.Timestamp(v)
+        if v is pd.NaT:
+            return None
         return v.tz_convert(None) if v.tzinfo else v
     try:
         if pd.isna(v):
