@@ -39,6 +39,7 @@ ALIKE_HASHES = 79
 WINDOW = 512
 TILE_ROWS = 256
 COLUMNS = 8192
+LINKS_PER_TASK = 250_000
 PRINTS = ("doc_id long, text binary, digest binary, n_shingles long, keys array<long>, "
           "signature binary")
 
@@ -146,7 +147,8 @@ def cohorts(sets: DataFrame) -> DataFrame:
     links = (crowd.repartitionByRange(*order).sortWithinPartitions(*order)
              .mapInArrow(_alike_neighbours, "set_id long, root long").distinct())
     edges = links.union(links.select("root", "root"))
-    return connected_components(edges, "set_id", "root").withColumnRenamed("component", "cohort")
+    grouped = connected_components(edges, "set_id", "root", rows_per_task=LINKS_PER_TASK)
+    return grouped.withColumnRenamed("component", "cohort")
 
 
 def similar(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np.ndarray:
@@ -234,7 +236,8 @@ def confirmed_links(members: DataFrame, texts: DataFrame, words: int = SHINGLE_W
     large = tiled.where("tiles > 1")
     if large.isEmpty():
         return links
-    grouped = connected_components(links.union(links.select("root", "root")), "set_id", "root")
+    grouped = connected_components(links.union(links.select("root", "root")), "set_id", "root",
+                                   rows_per_task=LINKS_PER_TASK)
     large = (large.join(grouped, "set_id", "left")
              .withColumn("component", F.coalesce("component", "set_id"))).checkpoint()
     main = (large.groupBy("cohort", "component").agg(F.count("*").alias("n"))
@@ -277,7 +280,8 @@ def similar_document_groups(docs: DataFrame, words: int = SHINGLE_WORDS,
     members = cohorts(sets)
     texts = likely_among(prints.select(F.col("row").alias("set_id"), "text"), members, ["set_id"])
     links = confirmed_links(members, texts, words, percent)
-    grouped = connected_components(links.union(links.select("root", "root")), "set_id", "root")
+    grouped = connected_components(links.union(links.select("root", "root")), "set_id", "root",
+                                   rows_per_task=LINKS_PER_TASK)
     rooted = (sets.select("digest", "set_id", "first_id").join(grouped, "set_id", "left")
               .withColumn("component", F.coalesce("component", "set_id")))
     smallest = rooted.groupBy("component").agg(F.min("first_id").alias("component_id"))
