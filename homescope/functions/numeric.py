@@ -50,6 +50,11 @@ def to_fraction(x: Column | str) -> Column:
     return _col(x) / F.lit(100.0)
 
 
+def to_percent(x: Column | str) -> Column:
+    """A fraction as a percent value: 0.075 -> 7.5. Decimals stay exact."""
+    return _col(x) * 100
+
+
 def nan_to_null(x: Column | str) -> Column:
     """NaN becomes null, so that it neither sorts first nor takes a rank."""
     c = _col(x)

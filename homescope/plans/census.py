@@ -19,7 +19,7 @@ from homescope.constants import (
     CENSUS_LOWER_PAD, CENSUS_METRIC_COLUMNS, CENSUS_METRICS, CENSUS_UPPER_PAD,
     CENSUS_YEARS, RATE_METRICS, SNAPSHOT_METRICS,
 )
-from homescope.functions.numeric import as_decimal, nan_to_null, truncate
+from homescope.functions.numeric import as_decimal, nan_to_null, truncate, to_percent
 from homescope.functions.text import rank_caption
 from homescope.operators.ranking import average_rank, positions
 
@@ -106,7 +106,7 @@ def census_charts(census: DataFrame) -> DataFrame:
     bars = metric_leaderboard(census_long(census_panel(census)))
     ranges = census_metric_range(census).select("cbsa", "metric", "lower", "upper")
     is_rate = F.col("metric").isin(RATE_METRICS)
-    percent = F.format_number(F.round(as_decimal(F.col("value") * 100), 2), 2)
+    percent = F.format_number(F.round(as_decimal(to_percent("value")), 2), 2)
     whole = F.format_number(F.round(as_decimal("value"), 0), 0)
     labels = F.create_map(*(F.lit(x) for pair in CENSUS_METRICS for x in pair))
     return bars.join(ranges, ["cbsa", "metric"], "left").select(

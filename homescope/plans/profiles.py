@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from homescope.constants import BUSINESS_TERMS, SCORECARD_METRICS
 from homescope.functions.keys import norm_term, zip5, zip5_sql
 from homescope.functions.numeric import (
-    as_decimal, r2, round_whole, safe_ratio, weighted_mean,
+    as_decimal, r2, round_whole, safe_ratio, to_percent, weighted_mean,
 )
 
 DETAIL_MEASURES = [("bedrooms_final", "avg_bd"), ("bathrooms_final", "avg_bt"),
@@ -195,7 +195,7 @@ def zip_scorecard(zip_prof: DataFrame, metro_prof: DataFrame) -> DataFrame:
     for metric, polarity in SCORECARD_METRICS:
         v, mv = F.col(metric), F.col(f"_m_{metric}")
         if metric == "pct_unemp":
-            v, mv = r2(as_decimal(v) * 100), r2(as_decimal(mv) * 100)
+            v, mv = r2(to_percent(as_decimal(v))), r2(to_percent(as_decimal(mv)))
         diff = as_decimal(v) - as_decimal(mv)
         delta = diff.try_cast("int").cast("double") if metric == "val_age" else r2(diff)
         cards.append(F.struct(F.lit(metric).alias("metric"), v.cast("double").alias("value"),
