@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from homescope.plans import alternatives as A
 from homescope.plans import census as C
+from homescope.plans import effects as O
 from homescope.plans import entities as N
 from homescope.plans import estimates as E
 from homescope.plans import homes as H
@@ -26,7 +27,7 @@ from homescope.plans import profiles as Z
 from homescope.plans import recommend as R
 from homescope.session import fresh_dir
 from homescope.sources import curate as Q
-from homescope.sources.tables import Tables, table_path
+from homescope.sources.tables import Tables
 from homescope.streaming import listings as SL
 from homescope.streaming import requests as SR
 
@@ -343,6 +344,12 @@ def similar_zips(spark: SparkSession, source_dir: str) -> DataFrame:
     return A.similar_zips(Z.zip_profile(_facts(Tables(spark, source_dir))))
 
 
+def preference_effects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What the ZIPs recommended for each preference option are really like."""
+    t = Tables(spark, source_dir)
+    return O.preference_effects(R.combine_predictions(t["predictions"]), Z.zip_profile(_facts(t)))
+
+
 def metro_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each metro's eighteen measures, weighted as the five-way join weights them."""
     return Z.metro_profile(_facts(Tables(spark, source_dir)))
@@ -383,15 +390,12 @@ def _current(t: Tables) -> DataFrame:
 
 def listing_upsert(spark: SparkSession, source_dir: str,
                    state_dir: str | None = None) -> DataFrame:
-    """Merge the listing feed into a restart-safe current-listings store.
+    """Merge the listing files that are new and store the current table, one row per listing.
 
-    Every file of the feed not yet applied is merged in one rewrite; the
-    store records the files it applied, so a rerun with the same ``state_dir``
-    neither loses nor repeats a file.
+    With the same ``state_dir``, a rerun neither loses nor repeats a file.
     """
-    store = L.ListingStore(spark, state_dir or fresh_dir(spark, "stores", "listing_upsert"))
-    store.merge_new_files(table_path(source_dir, "listing"))
-    return store.current()
+    return _write_read(spark, listing_stream_current(spark, source_dir, state_dir),
+                       "current_listings", sort_by=["listing_id"])
 
 
 def listing_history(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,8 +9,6 @@ applied twice or out of order gives the same table.
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +19,6 @@ from homescope.operators.latest import reduce_states, to_state
 from homescope.operators.ranking import positions
 from homescope.plans.profiles import businesses
 from homescope.schemas import SCHEMAS
-from homescope.sources.files import list_names, read_text, write_text
 
 LISTING_COLUMNS = ["listing_id", "source", "scraped_at", "streetAddress", "city", "state",
                    "zipcode", "hometype_cd", "sqft", "bedrooms", "bathrooms", "yearbuilt"]
@@ -56,138 +53,6 @@ def current_listings(listing: DataFrame) -> DataFrame:
     return current_from_states(merge_listing_states(listing_states(listing)))
 
 
-class ListingStore:
-    """A restart-safe current-listings table under one folder, kept as a log of parts.
-
-    A merge writes only the incoming batch, reduced to one state per
-    listing, as a new part folder (``p000001``, ``p000002``, ...), then a
-    commit record (``p000002.commit``) naming the live parts and every batch
-    applied so far. The table is the reduction of its live parts; because
-    that reduction is associative, commutative and idempotent, the result
-    equals a full rewrite, but a merge costs the size of its batch rather
-    than of the table. Every ``compact_every`` parts, the live parts are
-    reduced into a single part.
-
-    A part without its commit record (a merge that stopped half way) is
-    ignored on restart and its number is never reused, so a batch is
-    neither lost nor applied twice; re-applying a batch is also harmless.
-    """
-
-    def __init__(self, spark: SparkSession, root: str, compact_every: int = 8):
-        self.spark = spark
-        self.root = root.rstrip("/")
-        self.compact_every = compact_every
-
-    def _names(self) -> list[str]:
-        return list_names(self.spark, self.root)
-
-    def _commit_path(self, version: int) -> str:
-        return f"{self.root}/p{version:06d}.commit"
-
-    def latest_version(self) -> int | None:
-        done = sorted(int(n[1:7]) for n in self._names()
-                      if n.startswith("p") and n.endswith(".commit"))
-        return done[-1] if done else None
-
-    def _record(self) -> dict:
-        v = self.latest_version()
-        if v is None:
-            return {"batches": [], "parts": []}
-        return json.loads(read_text(self.spark, self._commit_path(v)))
-
-    def applied_batches(self) -> list[str]:
-        return self._record()["batches"]
-
-    def states(self) -> DataFrame | None:
-        """One reduced state per listing (the live parts reduced together)."""
-        parts = self._record()["parts"]
-        if not parts:
-            return None
-        frames = [self.spark.read.parquet(f"{self.root}/{p}") for p in parts]
-        union = frames[0]
-        for f in frames[1:]:
-            union = union.unionByName(f)
-        return union if len(frames) == 1 else merge_listing_states(union)
-
-    def current(self) -> DataFrame:
-        states = self.states()
-        if states is None:
-            raise ValueError(f"no committed snapshot under {self.root}")
-        return current_from_states(states)
-
-    def _next_number(self) -> int:
-        used = [int(n[1:7]) for n in self._names() if n[:1] in "pv" and n[1:7].isdigit()]
-        return max(used, default=0) + 1
-
-    def _commit(self, version: int, batches: list[str], parts: list[str]) -> None:
-        record = {"version": version, "batches": batches, "parts": parts}
-        write_text(self.spark, self._commit_path(version), json.dumps(record))
-
-    def merge(self, batch: DataFrame, batch_name: str | list[str]) -> bool:
-        """Merge one raw listing batch; returns False when it was already applied.
-
-        ``batch_name`` may list several names (the files a batch was read
-        from); the batch counts as applied when all of them are.
-        """
-        names = [batch_name] if isinstance(batch_name, str) else list(batch_name)
-        record = self._record()
-        applied = set(record["batches"])
-        if applied.issuperset(names):
-            return False
-        version = self._next_number()
-        part = f"p{version:06d}"
-        merge_listing_states(listing_states(batch)).write.mode("errorifexists").parquet(
-            f"{self.root}/{part}")
-        self._commit(version, record["batches"] + [n for n in names if n not in applied],
-                     record["parts"] + [part])
-        if len(record["parts"]) + 1 >= self.compact_every:
-            self.compact()
-        return True
-
-    def compact(self) -> None:
-        """Reduce the live parts into one part and commit it."""
-        record = self._record()
-        if len(record["parts"]) <= 1:
-            return
-        version = self._next_number()
-        part = f"p{version:06d}"
-        self.states().write.mode("errorifexists").parquet(f"{self.root}/{part}")
-        self._commit(version, record["batches"], [part])
-
-    def merge_new_files(self, path: str) -> list[str]:
-        """Merge every Parquet file under ``path`` not applied yet, as one batch.
-
-        ``path`` is a listing file or a folder that feed files land in. One
-        run writes one part however many files arrived; the files it read
-        are recorded, so a rerun after a stop skips them. A file that was
-        replaced under its old name counts as new.
-        """
-        applied = set(self.applied_batches())
-        new = {f: p for f, p in _parquet_files(self.spark, path).items() if f not in applied}
-        if new:
-            batch = self.spark.read.schema(SCHEMAS["listing"]).parquet(*new.values())
-            self.merge(batch, list(new))
-        return list(new.values())
-
-
-def _parquet_files(spark: SparkSession, path: str) -> dict[str, str]:
-    """Identity (path, length and modification time) -> path of a table's data files.
-
-    ``path`` is a Parquet file or a folder; hidden files are skipped.
-    """
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = {}
-    files = fs.listFiles(p, True)
-    while files.hasNext():
-        f = files.next()
-        name, full = f.getPath().getName(), f.getPath().toString()
-        if not name.startswith(("_", ".")) and name.endswith(".parquet"):
-            out[f"{full} {f.getLen()} {f.getModificationTime()}"] = full
-    return dict(sorted(out.items()))
-
-
 def sample_listings(current: DataFrame, zipcode: str | None = None,
                     n: int = SAMPLE_LISTINGS) -> DataFrame:
     """Up to n current listings per ZIP (or of one ZIP) in address order, numbered from 1.

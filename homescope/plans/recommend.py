@@ -173,8 +173,7 @@ def grid_demand(encoded: DataFrame, grid: DataFrame, cbsa: int | None = None) ->
 def _scored_detail(requests: DataFrame, schools: DataFrame, mapping: DataFrame,
                    mapping_metro: DataFrame, predictions: DataFrame) -> DataFrame:
     """Every request with its validation, metro, codes, grid match and final status."""
-    r = with_validation(unique_requests(requests))
-    r = with_metro(r, schools)
+    r = with_metro(with_validation(requests), schools)
     r = with_codes(r, mapping, mapping_metro)
     all_codes = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in GRID_CODE_COLUMNS])
     status = (F.when(~F.col("complete"), F.lit("incomplete"))
@@ -189,7 +188,13 @@ def _scored_detail(requests: DataFrame, schools: DataFrame, mapping: DataFrame,
 
 def score_requests(requests: DataFrame, schools: DataFrame, mapping: DataFrame,
                    mapping_metro: DataFrame, predictions: DataFrame) -> DataFrame:
-    """Recommend a ZIP for every request: (request_id, cbsa, status, zipcode).
+    """Recommend a ZIP for every request: (request_id, cbsa, status, zipcode)."""
+    return score_rows(unique_requests(requests), schools, mapping, mapping_metro, predictions)
+
+
+def score_rows(requests: DataFrame, schools: DataFrame, mapping: DataFrame,
+               mapping_metro: DataFrame, predictions: DataFrame) -> DataFrame:
+    """``score_requests`` for each row by itself, repeats included, so also for a stream.
 
     Status is the first of incomplete, unknown_metro, unknown_label,
     no_match and ok that applies. A request that cannot match has a null in
@@ -213,7 +218,7 @@ def request_funnel_daily(requests: DataFrame, schools: DataFrame, mapping: DataF
     and matched (and a ZIP in the grid). One aggregation over the scored
     requests, partial per task.
     """
-    scored = _scored_detail(requests, schools, mapping, mapping_metro, predictions)
+    scored = _scored_detail(unique_requests(requests), schools, mapping, mapping_metro, predictions)
     micros = F.unix_micros("submitted_at")
     day = F.date_from_unix_date(F.floor(micros / F.lit(86_400_000_000)).cast("int"))
     s = F.col("status")

@@ -11,7 +11,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from homescope.functions.keys import zip5, zip5_sql, zip_form
@@ -38,49 +38,44 @@ def zip_key_audit(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def curate(df: DataFrame, has_zip: bool) -> tuple[DataFrame, DataFrame]:
-    """(accepted distinct rows with ZIP5 keys, rejected rows) of one table."""
-    if not has_zip:
-        return df.distinct(), df.limit(0)
-    keyed = df.withColumn("_zip5", zip5("zipcode"))
-    accepted = (keyed.where(F.col("_zip5").isNotNull())
-                .withColumn("zipcode", F.col("_zip5")).drop("_zip5").distinct())
-    rejected = keyed.where(F.col("_zip5").isNull()).drop("_zip5")
-    return accepted, rejected
-
-
-def _curate_one(spark: SparkSession, source_dir: str, out: str, name: str) -> tuple:
-    """Curate one table; its counts are observed while the two writes run."""
-    has_zip = name in ZIP_KEYED_TABLES
-    raw = read_table(spark, source_dir, name)
-    seen, kept = Observation(f"{name}_in"), Observation(f"{name}_out")
-    rejected_expr = F.count_if(zip5("zipcode").isNull()) if has_zip else F.lit(0).cast("long")
-    observed = raw.observe(seen, F.count(F.lit(1)).alias("rows_in"),
-                           rejected_expr.alias("rows_rejected"))
-    accepted, rejected = curate(observed, has_zip)
-    accepted.observe(kept, F.count(F.lit(1)).alias("rows_out")) \
-        .write.mode("errorifexists").parquet(f"{out}/curated/{name}")
-    (curate(raw, has_zip)[1].withColumn("table_name", F.lit(name))
-     .write.mode("errorifexists").parquet(f"{out}/quarantine/{name}"))
-    counts = seen.get
-    return name, counts["rows_in"], counts["rows_rejected"], kept.get["rows_out"]
+def curate(df: DataFrame, has_zip: bool) -> DataFrame:
+    """Distinct rows with ZIP5 keys, how often each came (``copies``) and whether it is ``rejected``.
+
+    Rejected rows, those without a usable ZIP, keep their ``zipcode`` as it was.
+    """
+    columns = df.columns
+    key = zip5("zipcode") if has_zip else F.lit(0)
+    keyed = df.withColumn("rejected", key.isNull())
+    if has_zip:
+        keyed = keyed.withColumn("zipcode", F.coalesce(key, "zipcode"))
+    return keyed.groupBy(*columns, "rejected").agg(F.count("*").alias("copies"))
 
 
 def load_curated_tables(spark: SparkSession, source_dir: str, out_dir: str,
                         names: list[str] | None = None, parallel: int = 4) -> DataFrame:
     """Curate every table into ``out_dir`` and return one summary row per table.
 
-    Writes ``<out>/curated/<table>`` (distinct accepted rows) and
-    ``<out>/quarantine/<table>`` (rejected rows with a ``table_name`` column).
-    Tables are curated as concurrent Spark jobs, and the summary counts are
-    observed metrics of those writes, so no extra pass counts anything.
+    Each table is read once and written once, to ``<out>/table_name=<table>``, with
+    accepted and rejected rows in folders of their own. Tables are curated as
+    concurrent Spark jobs. The summary counts the stored rows, so tasks that ran
+    twice don't change it.
     """
-    out = out_dir.rstrip("/")
+    out, names = out_dir.rstrip("/"), names or TABLE_NAMES
+
+    def store(name: str) -> None:
+        (curate(read_table(spark, source_dir, name), name in ZIP_KEYED_TABLES)
+         .write.partitionBy("rejected").parquet(f"{out}/table_name={name}"))
+
     with ThreadPoolExecutor(max_workers=parallel) as pool:
-        summaries = list(pool.map(lambda n: _curate_one(spark, source_dir, out, n),
-                                  names or TABLE_NAMES))
-    return spark.createDataFrame(
-        summaries, "table_name string, rows_in bigint, rows_rejected bigint, rows_out bigint")
+        list(pool.map(store, names))
+    stored = spark.read.schema("copies bigint, table_name string, rejected boolean").parquet(out)
+    counts = stored.groupBy("table_name").agg(
+        F.sum("copies").alias("rows_in"),
+        F.sum(F.when(F.col("rejected"), F.col("copies"))).alias("rows_rejected"),
+        F.count_if(~F.col("rejected")).alias("rows_out"))
+    # Empty tables store no rows.
+    return (spark.createDataFrame([(n,) for n in names], "table_name string")
+            .join(counts, "table_name", "left").na.fill(0))
 
 
 # ---------------------------------------------------------------------------

@@ -1,9 +1,9 @@
 """The current-listings table and daily arrivals, maintained from the listing feed.
 
-Both streams are stateless: each micro-batch logs one row per listing_id (its
-winning version with the scrape times seen, or its first sighting), and readers
-combine the logged rows. Late and repeated rows change nothing that a batch job
-over the whole feed would not, however the feed is split or ordered.
+Both streams append what they need of each feed row; readers reduce the rows to
+one per listing_id. Late and repeated rows change nothing that a batch job over
+the whole feed would not, however the feed is split or ordered. Feed files are
+never rewritten: a correction arrives as a new file.
 """
 
 from __future__ import annotations
@@ -12,43 +12,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from homescope.plans.places import current_from_states, listing_states, merge_listing_states
-from homescope.streaming.start import start_logging
-from homescope.streaming.update_log import UpdateLog
+from homescope.plans.places import LISTING_COLUMNS, current_listings
+from homescope.streaming.start import appended, start_appending
 
 DAY_MICROS = 86_400_000_000
 
 
 def start_current_listings_stream(listing: DataFrame, root: str,
                                   available_now: bool = True) -> StreamingQuery:
-    """Log each micro-batch's version of every listing (newest scrape wins)."""
-    log = UpdateLog(f"{root}/updates", merge_listing_states)
-    return start_logging(listing, lambda batch, _: listing_states(batch), log, root, available_now)
+    """Append every scraped version of every listing."""
+    return start_appending(listing.select(*LISTING_COLUMNS), root, available_now)
 
 
 def current_listings_results(spark: SparkSession, root: str) -> DataFrame:
     """One row per listing_id: its newest scrape, with its number of versions."""
-    return current_from_states(UpdateLog(f"{root}/updates", merge_listing_states).read(spark))
-
-
-def first_sightings(seen: DataFrame) -> DataFrame:
-    """Per listing_id, the earliest scrape, smallest source on a tie."""
-    return seen.groupBy("listing_id").agg(F.min("first").alias("first"))
+    return current_listings(appended(spark, root))
 
 
 def start_listing_arrivals_stream(listing: DataFrame, root: str,
                                   available_now: bool = True) -> StreamingQuery:
-    """Log the first sighting of every listing in each micro-batch."""
-    log = UpdateLog(f"{root}/updates", first_sightings)
-    return start_logging(
-        listing, lambda batch, _: batch.select(
-            "listing_id", F.struct("scraped_at", "source").alias("first")),
-        log, root, available_now)
+    """Append when and where each listing was seen."""
+    return start_appending(listing.select("listing_id", "scraped_at", "source"), root, available_now)
 
 
 def listing_arrivals_results(spark: SparkSession, root: str) -> DataFrame:
-    """New listings per UTC day of first sighting and source."""
-    first = UpdateLog(f"{root}/updates", first_sightings).read(spark)
+    """New listings per UTC day and source of their earliest scrape (smallest source on a tie)."""
+    first = (appended(spark, root).groupBy("listing_id")
+             .agg(F.min(F.struct("scraped_at", "source")).alias("first")))
     day = F.date_from_unix_date(
         F.expr(f"unix_micros(first.scraped_at) div {DAY_MICROS}").cast("int"))
     return (first.select(day.alias("day"), F.col("first.source").alias("source"))

@@ -1,9 +1,7 @@
 """Scoring preference forms and counting submissions as they arrive.
 
-Both streams are stateless: each micro-batch logs one row per request_id, and
-the log keeps one row per request_id over all batches. A redelivered submission
-therefore changes nothing, however much later it arrives, and adaptive execution
-plans every micro-batch by its measured sizes.
+Both streams append one row per submission; readers keep one row per request_id.
+A redelivered submission therefore changes nothing, however much later it arrives.
 """
 
 from __future__ import annotations
@@ -12,19 +10,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from homescope.plans.recommend import metro_lookup, score_requests
-from homescope.streaming.start import start_logging
-from homescope.streaming.update_log import UpdateLog
+from homescope.plans.recommend import score_rows, with_metro
+from homescope.streaming.start import appended, start_appending
 
 HOUR_MICROS = 3_600_000_000
 
 
-def newest_batch(logged: DataFrame) -> DataFrame:
-    """Per request_id, the row that the newest micro-batch logged."""
-    values = [c for c in logged.columns if c != "request_id"]
-    newest = F.max_by(F.struct(*values), F.struct("batch", F.struct(*values)))
-    return (logged.groupBy("request_id").agg(newest.alias("newest"))
-            .select("request_id", "newest.*"))
+def newest(rows: DataFrame) -> DataFrame:
+    """Per request_id, the row of the latest ``processed_at``."""
+    values = [c for c in rows.columns if c not in ("request_id", "processed_at")]
+    latest = F.max(F.struct("processed_at", *values))
+    return rows.groupBy("request_id").agg(latest.alias("latest")).select("request_id", "latest.*")
 
 
 def hour_start(ts: Column | str) -> Column:
@@ -36,45 +32,34 @@ def hour_start(ts: Column | str) -> Column:
 def start_recommend_stream(requests: DataFrame, schools: DataFrame, mapping: DataFrame,
                            mapping_metro: DataFrame, predictions: DataFrame, root: str,
                            available_now: bool = True) -> StreamingQuery:
-    """Score each micro-batch of requests and log the results by batch id.
+    """Score requests as they arrive and append the results.
 
-    ``root`` holds the checkpoint and the results log; restarting with the
-    same root resumes after the last committed batch.
+    ``root`` holds the checkpoint and the results; restarting with the same
+    root resumes after the last committed batch.
     """
-
-    def score(batch: DataFrame, batch_id: int) -> DataFrame:
-        scored = score_requests(batch, schools, mapping, mapping_metro, predictions)
-        return scored.withColumn("batch", F.lit(batch_id))
-
-    return start_logging(requests, score, UpdateLog(f"{root}/results", newest_batch), root,
-                         available_now)
+    scored = score_rows(requests, schools, mapping, mapping_metro, predictions)
+    return start_appending(scored.withColumn("processed_at", F.current_timestamp()), root,
+                           available_now)
 
 
 def recommend_stream_results(spark: SparkSession, root: str) -> DataFrame:
     """The results table: one row per request_id (request_id, cbsa, status, zipcode)."""
-    return UpdateLog(f"{root}/results", newest_batch).read(spark).select(
-        "request_id", "cbsa", "status", "zipcode")
+    return newest(appended(spark, root)).select("request_id", "cbsa", "status", "zipcode")
 
 
 def start_request_volume_stream(requests: DataFrame, schools: DataFrame, root: str,
                                 available_now: bool = True) -> StreamingQuery:
-    """Log the metro and UTC hour of every submission."""
-
-    def place(batch: DataFrame, batch_id: int) -> DataFrame:
-        lookup = metro_lookup(schools)
-        return (batch.join(lookup, batch["cbsatitle"] == lookup["_title"], "left")
-                .select("request_id", F.col("_cbsa").alias("cbsa"),
-                        hour_start("submitted_at").alias("window_start"),
-                        F.lit(batch_id).alias("batch")))
-
-    return start_logging(requests, place, UpdateLog(f"{root}/submissions", newest_batch), root,
-                         available_now)
+    """Append the metro and UTC hour of every submission."""
+    placed = with_metro(requests, schools).select(
+        "request_id", "cbsa", hour_start("submitted_at").alias("window_start"),
+        F.current_timestamp().alias("processed_at"))
+    return start_appending(placed, root, available_now)
 
 
 def request_volume_results(spark: SparkSession, root: str) -> DataFrame:
     """Distinct submissions per metro and UTC hour."""
-    return (UpdateLog(f"{root}/submissions", newest_batch).read(spark)
-            .groupBy("cbsa", "window_start").agg(F.count("*").alias("requests")))
+    return (newest(appended(spark, root)).groupBy("cbsa", "window_start")
+            .agg(F.count("*").alias("requests")))
 
 
 # ---------------------------------------------------------------------------

@@ -5,7 +5,6 @@ import os
 import shutil
 import tempfile
 
-import pytest
 from pyspark.sql import functions as F
 
 from homescope import jobs
@@ -14,8 +13,7 @@ from homescope.plans import recommend as R
 from homescope.sources.tables import Tables
 from homescope.streaming import listings as SL
 from homescope.streaming import requests as SR
-from homescope.streaming import update_log
-from homescope.streaming.update_log import UpdateLog
+from homescope.streaming.start import appended
 
 
 def _rows(df, key):
@@ -28,40 +26,6 @@ def _split(df, parts):
     return [df.where(h == i) for i in range(parts)]
 
 
-def test_store_merges_in_any_order_and_skips_repeats(spark, odd_dir):
-    listing = Tables(spark, odd_dir)["listing"]
-    want = _rows(L.current_listings(listing), "listing_id")
-    # Batches split by scrape month, so re-scrapes of one listing land in different batches.
-    month = F.month("scraped_at")
-    batches = [(f"m{m}", listing.where(month == m)) for m in range(1, 13)]
-    forward = L.ListingStore(spark, tempfile.mkdtemp(prefix="store-"), compact_every=5)
-    for name, b in batches:
-        forward.merge(b, name)
-    assert len(forward._record()["parts"]) < 5
-    backward = L.ListingStore(spark, tempfile.mkdtemp(prefix="store-"))
-    for name, b in reversed(batches):
-        backward.merge(b, name)
-    assert backward.merge(batches[0][1], batches[0][0]) is False
-    assert _rows(forward.current(), "listing_id") == want
-    assert _rows(backward.current(), "listing_id") == want
-
-
-def test_store_ignores_an_uncommitted_snapshot(spark, odd_dir):
-    listing = Tables(spark, odd_dir)["listing"]
-    halves = _split(listing, 2)
-    root = tempfile.mkdtemp(prefix="store-")
-    store = L.ListingStore(spark, root)
-    store.merge(halves[0], "a")
-    # A merge that stopped after writing its part but before its commit record.
-    L.merge_listing_states(L.listing_states(listing)).write.parquet(os.path.join(root, "p000002"))
-    restarted = L.ListingStore(spark, root)
-    assert restarted.applied_batches() == ["a"]
-    assert restarted.merge(halves[0], "a") is False
-    assert restarted.merge(halves[1], "b") is True
-    assert restarted.latest_version() == 3
-    assert _rows(restarted.current(), "listing_id") == _rows(L.current_listings(listing), "listing_id")
-
-
 def _write_parts(folder, name, parts):
     """Lay a table out as a folder of files arriving one after another."""
     path = os.path.join(folder, f"{name}.parquet")
@@ -70,6 +34,57 @@ def _write_parts(folder, name, parts):
     return path
 
 
+def _run_listings(spark, base, root, files_per_batch=1):
+    SL.start_current_listings_stream(Tables(spark, base).stream("listing", files_per_batch),
+                                     root).awaitTermination()
+
+
+def test_feed_files_in_any_order_and_repeated(spark, odd_dir):
+    listing = Tables(spark, odd_dir)["listing"]
+    # Files split by scrape month, so re-scrapes of one listing land in different files.
+    month = F.month("scraped_at")
+    files = [listing.where(month == m) for m in range(1, 13)]
+    for feed in (files, files[::-1] + files[:1]):
+        base, root = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="stream-")
+        _write_parts(base, "listing", feed)
+        _run_listings(spark, base, root, 4)
+        assert (_rows(SL.current_listings_results(spark, root), "listing_id")
+                == _rows(L.current_listings(listing), "listing_id"))
+
+
+def test_uncommitted_files_are_ignored(spark, odd_dir):
+    listing = Tables(spark, odd_dir)["listing"]
+    first, second = _split(listing, 2)
+    base, root = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="stream-")
+    _write_parts(base, "listing", [first])
+    _run_listings(spark, base, root)
+    # What a batch leaves that stopped after writing files but before committing them.
+    left = tempfile.mkdtemp(prefix="left-") + "/rows"
+    second.select(*L.LISTING_COLUMNS).coalesce(1).write.parquet(left)
+    shutil.copy(glob.glob(f"{left}/*.parquet")[0], f"{root}/rows")
+    assert (_rows(SL.current_listings_results(spark, root), "listing_id")
+            == _rows(L.current_listings(first), "listing_id"))
+
+
+def test_replayed_batch_is_not_doubled(spark, odd_dir):
+    listing = Tables(spark, odd_dir)["listing"]
+    parts = _split(listing, 3)
+    base, root = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="stream-")
+    _write_parts(base, "listing", parts[:2])
+    _run_listings(spark, base, root)
+    rows = appended(spark, root).count()
+    # A stop between the table's commit and the checkpoint's: the last batch runs again.
+    for name in ("1", ".1.crc"):
+        os.remove(f"{root}/checkpoint/commits/{name}")
+    _run_listings(spark, base, root)
+    assert appended(spark, root).count() == rows
+    _write_parts(base, "listing", parts[2:])
+    _run_listings(spark, base, root)
+    assert appended(spark, root).count() == listing.count()
+    assert (_rows(SL.current_listings_results(spark, root), "listing_id")
+            == _rows(L.current_listings(listing), "listing_id"))
+
+
 def test_listing_stream_resumes_after_stop(spark, odd_dir):
     listing = Tables(spark, odd_dir)["listing"]
     base = tempfile.mkdtemp(prefix="feed-")
@@ -113,41 +128,6 @@ def test_arrivals_stream_counts_each_listing_once(spark, odd_dir):
     assert got.agg(F.sum("new_listings")).first()[0] == listing.select("listing_id").distinct().count()
 
 
-def test_compacted_log_reads_the_same(spark, odd_dir):
-    listing = Tables(spark, odd_dir)["listing"]
-    base = tempfile.mkdtemp(prefix="feed-")
-    root = tempfile.mkdtemp(prefix="stream-")
-    parts = _split(listing, 3)
-    _write_parts(base, "listing", parts[:2])
-    SL.start_current_listings_stream(Tables(spark, base).stream("listing", 1), root).awaitTermination()
-    log = UpdateLog(f"{root}/updates", L.merge_listing_states)
-    assert log.compact(spark) == 1
-    assert log.compact(spark) == 1
-    _write_parts(base, "listing", parts[2:])
-    SL.start_current_listings_stream(Tables(spark, base).stream("listing", 1), root).awaitTermination()
-    assert (_rows(SL.current_listings_results(spark, root), "listing_id")
-            == _rows(L.current_listings(listing), "listing_id"))
-    assert log.compact(spark) == 2
-    assert (_rows(SL.current_listings_results(spark, root), "listing_id")
-            == _rows(L.current_listings(listing), "listing_id"))
-
-
-def test_store_merges_new_feed_files_once(spark, odd_dir):
-    listing = Tables(spark, odd_dir)["listing"]
-    base = tempfile.mkdtemp(prefix="feed-")
-    parts = _split(listing, 4)
-    path = _write_parts(base, "listing", parts[:3])
-    store = L.ListingStore(spark, tempfile.mkdtemp(prefix="store-"))
-    assert len(store.merge_new_files(path)) == 3
-    assert store.merge_new_files(path) == []
-    _write_parts(base, "listing", parts[3:])
-    assert len(store.merge_new_files(path)) == 1
-    assert store.latest_version() == 2
-    store.compact()
-    assert store.latest_version() == 3
-    assert _rows(store.current(), "listing_id") == _rows(L.current_listings(listing), "listing_id")
-
-
 def test_volume_counts_resume_after_stop(spark, odd_dir):
     t = Tables(spark, odd_dir)
     requests = t["requests"]
@@ -186,46 +166,6 @@ def test_arrivals_resume_after_stop(spark, odd_dir):
     assert _rows(SL.listing_arrivals_results(spark, root), "day") == _rows(want, "day")
 
 
-def test_stream_log_compacts_itself(spark, odd_dir, monkeypatch):
-    listing = Tables(spark, odd_dir)["listing"]
-    base = tempfile.mkdtemp(prefix="feed-")
-    root = tempfile.mkdtemp(prefix="stream-")
-    _write_parts(base, "listing", _split(listing, 5))
-    monkeypatch.setattr(update_log, "COMPACT_EVERY", 2)
-    SL.start_current_listings_stream(Tables(spark, base).stream("listing", 1),
-                                     root).awaitTermination()
-    names = os.listdir(os.path.join(root, "updates"))
-    assert "_compact_4.done" in names and "_compact_2.done" in names
-    assert (_rows(SL.current_listings_results(spark, root), "listing_id")
-            == _rows(L.current_listings(listing), "listing_id"))
-
-
-def test_stop_during_compaction_leaves_the_stream_able_to_restart(spark, odd_dir, monkeypatch):
-    listing = Tables(spark, odd_dir)["listing"]
-    base, root = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="stream-")
-    _write_parts(base, "listing", _split(listing, 4))
-    monkeypatch.setattr(update_log, "COMPACT_EVERY", 2)
-    write_text = update_log.write_text
-
-    def stop(*args):
-        raise RuntimeError("stopped before the snapshot was recorded")
-
-    def run():
-        SL.start_current_listings_stream(Tables(spark, base).stream("listing", 1),
-                                         root).awaitTermination()
-
-    monkeypatch.setattr(update_log, "write_text", stop)
-    with pytest.raises(Exception, match="stopped before"):
-        run()
-    monkeypatch.setattr(update_log, "write_text", write_text)
-    run()
-    log = UpdateLog(f"{root}/updates", L.merge_listing_states)
-    done, folders = log.live(spark)
-    assert done == 2 and len(folders) == 2
-    assert (_rows(SL.current_listings_results(spark, root), "listing_id")
-            == _rows(L.current_listings(listing), "listing_id"))
-
-
 def test_jobs_go_on_from_their_state_folder(spark, odd_dir):
     listing = Tables(spark, odd_dir)["listing"]
     base, state = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="state-")
@@ -233,8 +173,9 @@ def test_jobs_go_on_from_their_state_folder(spark, odd_dir):
     path = _write_parts(base, "listing", [first, second.limit(5)])
     jobs.listing_upsert(spark, base, f"{state}/store").count()
     jobs.listing_arrivals_daily(spark, base, f"{state}/stream").count()
-    store = L.ListingStore(spark, f"{state}/store")
-    assert store.merge_new_files(path) == []
+    merged = appended(spark, f"{state}/store").count()
+    jobs.listing_upsert(spark, base, f"{state}/store").count()
+    assert appended(spark, f"{state}/store").count() == merged
     _write_parts(base, "listing", [third])
     # The newest file is replaced under its old name, as a feed that corrects itself would.
     replaced = max(glob.glob(f"{path}/*.parquet"), key=os.path.getmtime)
