@@ -75,26 +75,31 @@ def _matrix(rows: pa.StructScalar) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _search_shards(k: int) -> Callable:
+    """Each shard's rows come first, and then every block of queries: one shard is held at a time."""
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, shard = None, None
         for batch in batches:
-            for queries, rows in zip(batch["queries"], batch["rows"]):
-                shard = Shard(*_matrix(rows))
-                found = [(query_id, *shard.search(query_id, query, k))
-                         for query_id, query in zip(*_matrix(queries))]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(np.repeat([f[0] for f in found], [len(f[1]) for f in found])),
-                     pa.array(np.concatenate([f[1] for f in found])),
-                     pa.array(np.concatenate([f[2] for f in found]))],
-                    names=["query_id", "vec_id", "score"])
+            for number, asks, vectors in zip(batch["shard"], batch["asks"], batch["vectors"]):
+                if not asks.as_py():
+                    held, shard = number, Shard(*_matrix(vectors))
+                elif number == held:
+                    found = [(query_id, *shard.search(query_id, query, k))
+                             for query_id, query in zip(*_matrix(vectors))]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(np.repeat([f[0] for f in found], [len(f[1]) for f in found])),
+                         pa.array(np.concatenate([f[1] for f in found])),
+                         pa.array(np.concatenate([f[2] for f in found]))],
+                        names=["query_id", "vec_id", "score"])
 
     return search
 
 
-def _blocks(vectors: DataFrame, rows: int, count: int, block: str, name: str) -> DataFrame:
+def _blocks(vectors: DataFrame, rows: int, count: int) -> DataFrame:
     """``vectors`` in blocks of about ``rows`` rows, dealt by a hash of the id."""
     blocks = max(1, math.ceil(count / rows))
-    return (vectors.groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias(block))
-            .agg(F.collect_set(F.struct("id", "vector")).alias(name)))
+    return (vectors.groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"))
+            .agg(F.collect_set(F.struct("id", "vector")).alias("vectors")))
 
 
 def top_k(vectors: DataFrame, is_query: Column, k: int = K) -> DataFrame:
@@ -113,10 +118,12 @@ def top_k(vectors: DataFrame, is_query: Column, k: int = K) -> DataFrame:
     filled = F.concat("vector", F.array_repeat(F.lit(0).cast("long"), F.lit(width) - F.size("vector")))
     known = known.select("id", filled.alias("vector"))
     shards = max(1, math.ceil(count / SHARD_ROWS))
-    rows = _blocks(known, SHARD_ROWS, count, "shard", "rows")
-    asked = (_blocks(known.where(is_query), QUERY_ROWS, queries, "block", "queries")
-             .select("queries", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard")))
-    found = (asked.join(rows, "shard").select("queries", "rows")
+    rows = (_blocks(known, SHARD_ROWS, count)
+            .select(F.col("block").alias("shard"), F.lit(False).alias("asks"), "vectors"))
+    asked = (_blocks(known.where(is_query), QUERY_ROWS, queries)
+             .select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))),
+                     F.lit(True), "vectors"))
+    found = (rows.union(asked).repartition("shard").sortWithinPartitions("shard", "asks")
              .mapInArrow(_search_shards(k), "query_id long, vec_id long, score long"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)

@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from homescope.llm import top_k
@@ -10,7 +11,10 @@ from homescope.llm import top_k
 SCHEMA = "vec_id long, embedding array<float>, score string"
 
 
-def test_best_matches_are_exact(spark):
+@pytest.mark.parametrize("shard_rows, query_rows", [(4096, 512), (150, 7)])
+def test_best_matches_are_exact(spark, monkeypatch, shard_rows, query_rows):
+    monkeypatch.setattr(top_k, "SHARD_ROWS", shard_rows)
+    monkeypatch.setattr(top_k, "QUERY_ROWS", query_rows)
     random = np.random.default_rng(1)
     vectors = random.normal(0, 0.2, (1500, 16)).astype(np.float32)
     vectors[100:400] = vectors[50]
