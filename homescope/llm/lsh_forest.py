@@ -135,6 +135,29 @@ def _alike_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
                                          names=["set_id", "root"])
 
 
+def _group_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each node of a task's links with the smallest node that these links reach."""
+    sides = [np.empty((2, 0), np.int64)]
+    sides += [np.stack([b["set_id"].to_numpy(), b["root"].to_numpy()]) for b in batches]
+    nodes, ends = np.unique(np.concatenate(sides, axis=1), return_inverse=True)
+    node, root = spanning_links(*ends.reshape(2, -1), len(nodes))
+    tops = np.unique(root)
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(nodes[np.append(node, tops)]), pa.array(nodes[np.append(root, tops)])],
+        names=["set_id", "root"])
+
+
+def linked_sets(links: DataFrame) -> DataFrame:
+    """(set_id, component) of all sets in ``links`` (set_id, root), which must be stored.
+
+    Each task first reduces its share of the links to one for each set, so a large
+    group found in many places does not carry all its links through every step.
+    """
+    tasks = max(-(-links.count() // LINKS_PER_TASK), 1)
+    edges = links.coalesce(tasks).mapInArrow(_group_links, "set_id long, root long")
+    return connected_components(edges, "set_id", "root", rows_per_task=LINKS_PER_TASK)
+
+
 def cohorts(sets: DataFrame) -> DataFrame:
     """(set_id, cohort) of all ``sets`` (set_id, keys, signature) with a candidate neighbour."""
     placed = sets.select("set_id", F.posexplode("keys").alias("tree", "key"))
@@ -145,10 +168,8 @@ def cohorts(sets: DataFrame) -> DataFrame:
              .select("tree", "key", "signature", "set_id"))
     order = ["tree", "key", "signature", "set_id"]
     links = (crowd.repartitionByRange(*order).sortWithinPartitions(*order)
-             .mapInArrow(_alike_neighbours, "set_id long, root long").distinct())
-    edges = links.union(links.select("root", "root"))
-    grouped = connected_components(edges, "set_id", "root", rows_per_task=LINKS_PER_TASK)
-    return grouped.withColumnRenamed("component", "cohort")
+             .mapInArrow(_alike_neighbours, "set_id long, root long").distinct().checkpoint())
+    return linked_sets(links).withColumnRenamed("component", "cohort")
 
 
 def similar(left: list[np.ndarray], right: list[np.ndarray], percent: int) -> np.ndarray:
@@ -236,9 +257,7 @@ def confirmed_links(members: DataFrame, texts: DataFrame, words: int = SHINGLE_W
     large = tiled.where("tiles > 1")
     if large.isEmpty():
         return links
-    grouped = connected_components(links.union(links.select("root", "root")), "set_id", "root",
-                                   rows_per_task=LINKS_PER_TASK)
-    large = (large.join(grouped, "set_id", "left")
+    large = (large.join(linked_sets(links), "set_id", "left")
              .withColumn("component", F.coalesce("component", "set_id"))).checkpoint()
     main = (large.groupBy("cohort", "component").agg(F.count("*").alias("n"))
             .groupBy("cohort").agg(F.max_by("component", F.struct("n", "component")).alias("main")))
@@ -280,9 +299,8 @@ def similar_document_groups(docs: DataFrame, words: int = SHINGLE_WORDS,
     members = cohorts(sets)
     texts = likely_among(prints.select(F.col("row").alias("set_id"), "text"), members, ["set_id"])
     links = confirmed_links(members, texts, words, percent)
-    grouped = connected_components(links.union(links.select("root", "root")), "set_id", "root",
-                                   rows_per_task=LINKS_PER_TASK)
-    rooted = (sets.select("digest", "set_id", "first_id").join(grouped, "set_id", "left")
+    rooted = (sets.select("digest", "set_id", "first_id")
+              .join(linked_sets(links), "set_id", "left")
               .withColumn("component", F.coalesce("component", "set_id")))
     smallest = rooted.groupBy("component").agg(F.min("first_id").alias("component_id"))
     named = rooted.join(smallest, "component").select("digest", "component_id")

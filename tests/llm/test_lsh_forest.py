@@ -62,5 +62,13 @@ def test_similarity_at_the_limit():
     assert near[0, 1] and not near[2, 3] and near.diagonal().all()
 
 
+def test_chained_links_over_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(lsh_forest, "LINKS_PER_TASK", 40)
+    chain = [(i, i + 3) for i in range(300)] + [(900, 901), (902, 901), (900, 901)]
+    links = spark.createDataFrame(chain, "set_id long, root long").repartition(16)
+    found = {r.set_id: r.component for r in lsh_forest.linked_sets(links).collect()}
+    assert found == {i: i % 3 for i in range(303)} | {900: 900, 901: 900, 902: 900}
+
+
 def test_empty_table(spark):
     assert lsh_forest.similar_document_groups(spark.createDataFrame([], SCHEMA)).count() == 0
