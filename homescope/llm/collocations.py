@@ -23,49 +23,93 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from homescope.llm.common import FILTER_BITS, WordHashes, mix64, read_corpus
+from homescope.llm.common import FILTER_BITS, mix64, read_corpus
 from homescope.session import shared_root
 
 MAX_WORDS = 5
 MIN_COUNT = 100
 LISTED = 2000
 WORD_BYTES = 8
-CHUNK_WORDS = 1 << 18
-BREAK = b"."
-PIECE_ENDS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", BREAK * 10)
+CHUNK_BYTES = 1 << 22
+BLOCK_BYTES = 1 << 17
+LONG_WORD = 256
+BREAK, BLANK = b". "
+# A-Z in lower case, one sign for the end of a piece and one for a blank.
+SIGNS = bytes.maketrans(bytes(range(65, 91)) + b".,;:!?\n\x0b\x0c\r\t",
+                        bytes(range(97, 123)) + b"." * 10 + b" ")
 COUNTS = ("lang string, phrase binary, n long, before_low long, before_high long, "
           "after_low long, after_high long")
 
 
-def tokens(text: bytes) -> list[bytes]:
-    """Words with A-Z in lower case, and a ``BREAK`` wherever a piece ends."""
-    return text.lower().translate(PIECE_ENDS).replace(BREAK, b" . ").split() + [BREAK]
-
-
-def _chunks(batches: Iterator[pa.RecordBatch],
-            words: int = CHUNK_WORDS) -> Iterator[tuple[str, list[bytes]]]:
-    """(language, tokens of many texts), a bounded number at a time."""
+def _powers(base: int) -> np.ndarray:
+    return np.cumprod(np.append(np.uint64(1), np.full(BLOCK_BYTES, base, np.uint64)), dtype=np.uint64)
+
+
+BASE = 0x9E3779B97F4A7C15
+POWERS, INVERSES = _powers(BASE), _powers(pow(BASE, -1, 1 << 64))
+WEIGHTS = mix64(np.arange(1, 257, dtype=np.uint64), np.uint64(BASE))
+
+
+def _hash_block(signs: bytes) -> np.ndarray:
+    """Hashes of a block's words: polynomials of their bytes, taken from running sums."""
+    codes = np.frombuffer(signs, np.uint8)
+    ends = codes == BREAK
+    inside = np.zeros(len(codes) + 2, bool)
+    inside[1:-1] = ~(ends | (codes == BLANK))
+    edges = np.flatnonzero(inside[1:] != inside[:-1])
+    first, last = edges[::2], edges[1::2]
+    powers = POWERS if len(codes) <= len(POWERS) else np.resize(POWERS, len(codes))
+    sums = np.zeros(len(codes) + 1, np.uint64)
+    np.cumsum(WEIGHTS[codes] * powers[:len(codes)], out=sums[1:])
+    words = (sums[last] - sums[first]) * INVERSES[first]
+    for i in np.flatnonzero(last - first > LONG_WORD):
+        words[i] = xxhash.xxh64_intdigest(signs[first[i]:last[i]])
+    ends[first] = True
+    found = codes[ends] != BREAK
+    hashes = np.zeros(len(found), np.uint64)
+    hashes[found] = words
+    return hashes
+
+
+def hash_words(signs: bytes) -> np.ndarray:
+    """64-bit hashes of the words of a text translated by ``SIGNS``, and 0 wherever a piece ends."""
+    blocks, start = [], 0
+    while start < len(signs):
+        end = start + BLOCK_BYTES
+        if end < len(signs):
+            # A block ends with a word; one that holds no end is a single long word.
+            end = max(signs.rfind(b" ", start, end), signs.rfind(b".", start, end)) + 1
+            if not end:
+                end = min(at if at >= 0 else len(signs)
+                          for at in (signs.find(sign, start) for sign in (b" ", b".")))
+        blocks.append(_hash_block(signs[start:end]))
+        start = end
+    return np.concatenate([*blocks, np.zeros(1, np.uint64)])
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, bytes]]:
+    """(language, many texts translated by ``SIGNS``), a bounded number at a time."""
     held, size = {}, 0
     for batch in batches:
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
-            found = tokens(text.as_py())
-            held.setdefault(lang, []).extend(found)
-            size += len(found)
-            if size >= words:
-                yield from held.items()
+            signs = text.as_py().translate(SIGNS)
+            held.setdefault(lang, []).append(signs)
+            size += len(signs)
+            if size >= CHUNK_BYTES:
+                yield from ((lang, b" . ".join(texts)) for lang, texts in held.items())
                 held, size = {}, 0
-    yield from held.items()
+    yield from ((lang, b" . ".join(texts)) for lang, texts in held.items())
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Occurrences of each word, and of all words together as the empty phrase."""
-    for lang, words in _chunks(batches, 4 * CHUNK_WORDS):
-        counts = Counter(words)
-        del counts[BREAK]
-        phrases = [xxhash.xxh64_intdigest(w).to_bytes(WORD_BYTES, "little") for w in counts]
+    for lang, signs in _chunks(batches):
+        counts = Counter(signs.replace(b".", b" ").split(b" "))
+        del counts[b""]
+        phrases = hash_words(b" ".join(counts))[:-1]
         yield pa.RecordBatch.from_arrays(
             [pa.array([lang] * (len(counts) + 1), pa.string()),
-             pa.array([*phrases, b""], pa.binary()), pa.array([*counts, b""], pa.binary()),
+             pa.array([*(p.tobytes() for p in phrases), b""], pa.binary()), pa.array([*counts, b""], pa.binary()),
              pa.array([*counts.values(), counts.total()], pa.int64())],
             names=["lang", "phrase", "word", "n"])
 
@@ -108,9 +152,9 @@ def _passes(bits: np.ndarray, state: np.ndarray) -> np.ndarray:
     return (bits[slots >> 5] >> (slots & 31).astype(np.uint32)) & 1 == 1
 
 
-def _count_phrases(length: int, head_words: int, heads: np.ndarray, parts: np.ndarray,
+def _count_phrases(lengths: list[int], grown_words: int, heads: np.ndarray, parts: np.ndarray,
                    part_words: int, beside: bool):
-    """Counts phrases of ``length`` words whose first ``head_words`` are in ``heads``.
+    """Counts phrases of the given lengths that are in ``heads`` without their last ``grown_words``.
 
     All ``part_words`` neighbouring words in them must be in ``parts``. With
     ``beside``, the lowest and highest hash of the words next to the phrase come
@@ -118,39 +162,46 @@ def _count_phrases(length: int, head_words: int, heads: np.ndarray, parts: np.nd
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes = WordHashes({BREAK: 0})
-        for lang, found in _chunks(batches):
-            ids, seed = hashes.of(found), _seed(lang)
+        for lang, signs in _chunks(batches):
+            ids, seed = hash_words(signs), _seed(lang)
             state, whole = mix64(seed, ids), ids != 0
             for i in range(1, part_words):
-                state, whole = mix64(state[:-1], ids[i:]), whole[:-1] & (ids[i:] != 0)
-            usable = np.concatenate([[0], np.cumsum(whole & _passes(parts, state))])
-            number = length - part_words + 1
-            at = np.flatnonzero(usable[number:] - usable[:-number] == number)
-            state = np.repeat(seed, len(at))
-            for i in range(length):
-                state = mix64(state, ids[at + i])
-                if i + 1 == head_words:
-                    kept = _passes(heads, state)
-                    at, state = at[kept], state[kept]
-            if not len(at):
-                continue
-            at = at[np.argsort(state)]
-            phrases = ids[at[:, None] + np.arange(length)]
-            first = np.flatnonzero(np.append(True, (phrases[1:] != phrases[:-1]).any(axis=1)))
-            sides = [np.where(at > 0, ids[at - 1], 0).view(np.int64), ids[at + length].view(np.int64)]
-            ends = [f.reduceat(s, first) if beside else np.zeros(len(first), np.int64)
-                    for s in sides for f in (np.minimum, np.maximum)]
-            packed = pa.Array.from_buffers(pa.binary(WORD_BYTES * length), len(first),
-                                           [None, pa.py_buffer(phrases[first].tobytes())])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * len(first), pa.string()), packed.cast(pa.binary()),
-                 pa.array(np.diff(np.append(first, len(at)))), *map(pa.array, ends)],
-                names=["lang", "phrase", "n", "before_low", "before_high", "after_low", "after_high"])
+                state, whole = mix64(state[:-1], ids[i:]), whole[:-1] & whole[1:]
+            whole[whole] = _passes(parts, state[whole])
+            for length in lengths:
+                usable = whole
+                for _ in range(length - part_words):
+                    usable = usable[:-1] & whole[len(whole) - len(usable) + 1:]
+                at = np.flatnonzero(usable)
+                state = np.repeat(seed, len(at))
+                for i in range(length):
+                    state = mix64(state, ids[at + i])
+                    if i + 1 == length - grown_words:
+                        kept = _passes(heads, state)
+                        at, state = at[kept], state[kept]
+                if len(at):
+                    yield _counted(lang, ids, at, state, length, beside)
 
     return count
 
 
+def _counted(lang: str, ids: np.ndarray, at: np.ndarray, state: np.ndarray, length: int,
+             beside: bool) -> pa.RecordBatch:
+    """One row per phrase for its occurrences ``at``, which have the hashes ``state``."""
+    at = at[np.argsort(state)]
+    phrases = ids[at[:, None] + np.arange(length)]
+    first = np.flatnonzero(np.append(True, (phrases[1:] != phrases[:-1]).any(axis=1)))
+    sides = [np.where(at > 0, ids[at - 1], 0).view(np.int64), ids[at + length].view(np.int64)]
+    ends = [f.reduceat(s, first) if beside else np.zeros(len(first), np.int64)
+            for s in sides for f in (np.minimum, np.maximum)]
+    packed = pa.Array.from_buffers(pa.binary(WORD_BYTES * length), len(first),
+                                   [None, pa.py_buffer(phrases[first].tobytes())])
+    return pa.RecordBatch.from_arrays(
+        [pa.array([lang] * len(first), pa.string()), packed.cast(pa.binary()),
+         pa.array(np.diff(np.append(first, len(at)))), *map(pa.array, ends)],
+        names=["lang", "phrase", "n", "before_low", "before_high", "after_low", "after_high"])
+
+
 def _part(start: int | str, words: int | str) -> Column:
     """``words`` words of the phrase from number ``start`` on."""
     return F.expr(f"substring(phrase, {WORD_BYTES} * ({start}) + 1, {WORD_BYTES} * ({words}))")
@@ -208,11 +259,11 @@ def collocations(docs: DataFrame, listed: int = LISTED, min_count: int = MIN_COU
     frontier = known.where(F.length("phrase") > 0)
     parts, part_words = phrase_filter(frontier), 1
 
-    def count(length: int, head_words: int, heads: DataFrame, beside: bool = True) -> DataFrame:
-        counter = _count_phrases(length, head_words, phrase_filter(heads), parts, part_words, beside)
+    def count(lengths: list[int], grown_words: int, heads: DataFrame, beside: bool = True) -> DataFrame:
+        counter = _count_phrases(lengths, grown_words, phrase_filter(heads), parts, part_words, beside)
         same = [(F.min(f"{side}_low") == F.max(f"{side}_high")) & (F.min(f"{side}_low") != 0)
                 for side in ("before", "after")]
-        inside = same[0] | same[1] if length < max_words else F.lit(False)
+        inside = same[0] | same[1] if lengths[-1] < max_words else F.lit(False)
         return (texts.mapInArrow(counter, COUNTS).groupBy("lang", "phrase")
                 .agg(F.sum("n").alias("a"), inside.alias("inside"))
                 .where(F.col("a") >= min_count).checkpoint())
@@ -221,20 +272,23 @@ def collocations(docs: DataFrame, listed: int = LISTED, min_count: int = MIN_COU
     for length in range(2, max_words + 1):
         if length == 2:
             # Pairs are many; only the frequent ones are looked at again with their neighbours.
-            pairs = count(2, 1, frontier, beside=False)
+            pairs = count([2], 1, frontier, beside=False)
             parts, part_words = phrase_filter(pairs), 2
-            grown = count(2, 2, pairs)
+            grown = count([2], 0, pairs)
         else:
-            grown = count(length, length - 1, frontier)
+            grown = count([length], 1, frontier)
         if scored is not None and grown.isEmpty():
             break
         known = known.union(grown.select("lang", "phrase", "a"))
-        # The second part may start with a word from which nothing was grown.
-        tails = grown.select("lang", _part(1, length - 1).alias("phrase")).distinct()
-        missing = tails.join(known, ["lang", "phrase"], "left_anti").checkpoint()
-        if not missing.isEmpty():
-            counted = count(length - 1, length - 1, missing).select("lang", "phrase", "a")
-            known = known.union(counted.join(known, ["lang", "phrase"], "left_anti")).checkpoint()
+        # The second part may start with a word from which nothing was grown; all pairs are known.
+        lengths = list(range(3, length))
+        if lengths:
+            tails = grown.select("lang", F.explode(F.array(*(
+                _part(length - words, words) for words in lengths))).alias("phrase")).distinct()
+            missing = tails.join(known, ["lang", "phrase"], "left_anti").checkpoint()
+            if not missing.isEmpty():
+                counted = count(lengths, 0, missing, beside=False).select("lang", "phrase", "a")
+                known = known.union(counted.join(known, ["lang", "phrase"], "left_anti")).checkpoint()
         found = _scored(grown, length, known)
         scored = (found if scored is None else scored.union(found)).checkpoint()
         floors = _lowest_listed(scored, listed)

@@ -63,5 +63,22 @@ def test_lists_match_plain_counts(spark, listed, min_count):
     assert sorted(map(tuple, found)) == plain_collocations(docs, listed, min_count)
 
 
+def test_every_cut_of_a_phrase_counts(spark):
+    """The best cut may leave a second part that only starts and ends with frequent words."""
+    lines = ["v w x y z"] * 10 + ["x y z"] * 200 + ["v w"] * 50 + ["w"] * 1940 + ["x"] * 1790
+    for i in range(20):
+        lines += [f"g{i} h{i}"] * 10 + [f"g{i}"] * 60 + [f"h{i}"] * 60
+    docs = [(i, line, "en", "x") for i, line in enumerate(lines)]
+    found = collocations(spark.createDataFrame(docs, SCHEMA), 20, 10).collect()
+    assert sorted(map(tuple, found)) == plain_collocations(docs, 20, 10)
+
+
+def test_words_longer_than_a_block(spark):
+    texts = ["a" * 300_000 + " b", "é." * 100_000 + "c d", "\x00 \x00\x00", "B " * 70_000 + "x" * 300]
+    docs = [(i, text, "en", "x") for i, text in enumerate(texts * 3)]
+    found = collocations(spark.createDataFrame(docs, SCHEMA), 50, 3).collect()
+    assert sorted(map(tuple, found)) == plain_collocations(docs, 50, 3)
+
+
 def test_empty_table(spark):
     assert collocations(spark.createDataFrame([], SCHEMA)).count() == 0
