@@ -20,10 +20,12 @@ from homescope.operators.ranking import positions
 from homescope.operators.tiles import tiles
 from homescope.plans.recommend import encode_preferences, grid_lookup
 from homescope.schemas import GRID_CODE_COLUMNS
+from homescope.session import shared_root
 
 CODES = len(GRID_CODE_COLUMNS)
 # Forms one or two changes away from the grid are found by joins on the other codes.
 MOST_MASKED = 2
+NEAREST = "struct<changes:int,candidate:array<int>,zipcode:string>"
 ASKED_TILE, GRID_TILE, ZIP_TILE = 256, 4096, 512
 SIMILAR_ZIPS = 5
 NUMERIC_MEASURES = [m for m in PROFILE_MEASURES if m != "val_ind"]
@@ -45,7 +47,7 @@ def _masked_match(asked: DataFrame, grid: DataFrame, masked: int) -> DataFrame:
     near = (without(grid).groupBy("cbsa", "way", "rest")
             .agg(F.min(F.struct(F.lit(masked).alias("changes"), F.col("codes").alias("candidate"),
                                 F.col("pred").alias("zipcode"))).alias("nearest")))
-    return (without(asked).join(near, ["cbsa", "way", "rest"])
+    return (without(asked).join(near.hint("merge"), ["cbsa", "way", "rest"])
             .groupBy("cbsa", "codes").agg(F.min("nearest").alias("nearest")))
 
 
@@ -87,25 +89,30 @@ def relaxed_preferences(requests: DataFrame, schools: DataFrame, mapping: DataFr
     from the nearest key with a ZIP, in form order, with that key's codes. Of
     equally near keys the one with the smallest codes is taken. All three are
     null if the metro's grid names no ZIP at all. Each distinct key is searched
-    once, however many forms ask for it.
+    once, however many forms ask for it. Every step is stored before the next,
+    which keeps the plans short, and its keys are joined by sorting, never
+    gathered for a broadcast.
     """
-    grid = grid_lookup(predictions).select("cbsa", F.array(*GRID_CODE_COLUMNS).alias("codes"), "pred")
+    shared_root(requests.sparkSession)
+    grid = (grid_lookup(predictions).select("cbsa", F.array(*GRID_CODE_COLUMNS).alias("codes"), "pred")
+            .checkpoint())
     coded = (encode_preferences(requests, schools, mapping, mapping_metro).dropna(subset=GRID_CODE_COLUMNS)
              .select("request_id", "cbsa", F.array(*GRID_CODE_COLUMNS).alias("codes")))
-    unmatched = coded.join(grid, ["cbsa", "codes"], "left_anti")
-    asked = unmatched.select("cbsa", "codes").distinct()
-    found = None
-    for masked in range(1, MOST_MASKED + 1):
-        near = _masked_match(asked, grid, masked)
-        found = near if found is None else found.unionByName(near)
-        asked = asked.join(near, ["cbsa", "codes"], "left_anti")
-    found = found.unionByName(_nearest_of_all(asked, grid))
+    unmatched = coded.join(grid.hint("merge"), ["cbsa", "codes"], "left_anti").checkpoint()
+    found = unmatched.select("cbsa", "codes").distinct().withColumn("nearest", F.lit(None).cast(NEAREST))
+    for masked in [*range(1, MOST_MASKED + 1), None]:
+        found = found.checkpoint()
+        asked = found.where("nearest is null").select("cbsa", "codes")
+        near = _masked_match(asked, grid, masked) if masked else _nearest_of_all(asked, grid)
+        found = (found.join(near.withColumnRenamed("nearest", "_near").hint("merge"), ["cbsa", "codes"], "left")
+                 .select("cbsa", "codes", F.coalesce("nearest", "_near").alias("nearest")))
+    found = found.checkpoint()
     differs = F.filter(F.array(*(
         F.struct(F.lit(field).alias("field"), F.col("nearest.candidate")[i].alias("code"),
                  F.col("codes")[i].alias("asked")) for i, field in enumerate(PREFERENCE_FIELDS))),
         lambda c: c["code"] != c["asked"])
     changed = F.transform(differs, lambda c: F.struct(c["field"].alias("field"), c["code"].alias("code")))
-    return (unmatched.join(found, ["cbsa", "codes"], "left")
+    return (unmatched.join(found.hint("merge"), ["cbsa", "codes"], "left")
             .select("request_id", "cbsa", "nearest.changes", "nearest.zipcode",
                     F.when(F.col("nearest").isNotNull(), changed).alias("changed")))
 

@@ -48,6 +48,12 @@ def test_fewest_changes(spark, request, folder):
         assert (key["cbsa"], *(key[c] for c in R.GRID_CODE_COLUMNS), row["zipcode"]) in grid
 
 
+def test_search_steps_are_stored(spark, sf_small):
+    """The last plan joins forms with their answers; it does not repeat the search."""
+    plan = jobs.relaxed_preferences(spark, sf_small)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1
+
+
 def test_far_candidates_are_found_in_tiles(spark, monkeypatch):
     monkeypatch.setattr(A, "ASKED_TILE", 3)
     monkeypatch.setattr(A, "GRID_TILE", 4)
