@@ -7,6 +7,8 @@ typing error by what is left of them without the misspelt word.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ from homescope.plans.places import LISTING_UPSERT_SQL
 EARTH_KM = 6371.0
 NEAR_KM = 1.0
 LEAST_LETTERS = 5
+# Homes of a like size: a band's upper end is e ** SIZE_BAND times its lower end.
+SIZE_BAND = 0.25
+BLOCK_ROWS = 50_000
 
 
 def first_hits(geocodes: DataFrame) -> DataFrame:
@@ -121,21 +126,96 @@ def misspelt_addresses(current: DataFrame, geocodes: DataFrame) -> DataFrame:
         "address", "homes", "best.match.matched_address", "best.errors", "best.match.lat", "best.match.lon")
 
 
+def _first(holds, rows: int, asked: int) -> np.ndarray:
+    """For each asked home the first row from which ``holds(row, home)`` is true."""
+    low, high, home = np.zeros(asked, np.int64), np.full(asked, rows), np.arange(asked)
+    while (low < high).any():
+        middle = (low + high) // 2
+        true = (low >= high) | holds(np.minimum(middle, rows - 1), home)
+        low, high = np.where(true, low, middle + 1), np.where(true, np.minimum(high, middle), high)
+    return low
+
+
+def _ranked_value(values: np.ndarray, n: np.ndarray, start: np.ndarray, end: np.ndarray,
+                  place: np.ndarray) -> np.ndarray:
+    """The value at ``place`` (from 0) among the sorted values of rows ``start`` to ``end``.
+
+    Row i counts ``n[i]`` times. The values' ranks are settled bit by bit: rows
+    with a 0 go before those with a 1, and each range follows its half.
+    """
+    distinct, rank = np.unique(values, return_inverse=True)
+    found = np.zeros(len(start), np.int64)
+    for bit in reversed(range(len(distinct).bit_length())):
+        one = (rank >> bit) & 1
+        zeros = np.append(0, np.cumsum(1 - one))
+        weight = np.append(0, np.cumsum(np.where(one, 0, n)))
+        below = weight[end] - weight[start]
+        up = place >= below
+        place = np.where(up, place - below, place)
+        start, end = (np.where(up, zeros[-1] + at - zeros[at], zeros[at]) for at in (start, end))
+        found |= up.astype(np.int64) << bit
+        order = np.argsort(one, kind="stable")
+        rank, n = rank[order], n[order]
+    return distinct[found]
+
+
+def _comparable_medians(homes: pd.DataFrame, offers: pd.DataFrame) -> pd.DataFrame:
+    """Number and median price of the comparable offers of each home of a block."""
+    found = homes[["zipcode", "bedrooms", "sqft"]].assign(comparables=0, estimate=np.nan)
+    if not len(offers) or not len(homes):
+        return found.iloc[:0]
+    group = pd.concat([homes, offers]).groupby(["zipcode", "bedrooms", "band"]).ngroup().to_numpy()
+    asked, group = group[:len(homes)], group[len(homes):]
+    order = np.lexsort((offers["space"], group))
+    group, space, price, n = (x[order] for x in (group, *(offers[c].to_numpy() for c in ("space", "price", "n"))))
+    sqft = homes["sqft"].to_numpy()
+
+    def close(row, home):
+        return np.abs(space[row] - sqft[home]) * 10 <= sqft[home]
+
+    start = _first(lambda row, home: (group[row] > asked[home]) | (group[row] == asked[home])
+                   & ((space[row] >= sqft[home]) | close(row, home)), len(space), len(sqft))
+    end = _first(lambda row, home: (group[row] > asked[home]) | (group[row] == asked[home])
+                 & (space[row] > sqft[home]) & ~close(row, home), len(space), len(sqft))
+    end = np.maximum(start, end)
+    total = np.append(0, np.cumsum(n))
+    found["comparables"] = total[end] - total[start]
+    some = found["comparables"].to_numpy() > 0
+    found, start, end = found[some].copy(), start[some], end[some]
+    last = found["comparables"].to_numpy() - 1
+    found["estimate"] = (0.5 * _ranked_value(price, n, start, end, last // 2)
+                         + 0.5 * _ranked_value(price, n, start, end, (last + 1) // 2))
+    return found
+
+
 def comparable_prices(current: DataFrame, detail: DataFrame) -> DataFrame:
     """Asking price of each current home, estimated from comparable homes in its ZIP.
 
     Comparable homes have as many bedrooms and at most a tenth more or less
     space; the estimate is their median price. Homes alike in all three are looked
     up once, and detail rows alike in these and in price are one row with a count.
+    Homes and offers of a like size meet in blocks, where counts and medians are
+    read from sorted offers, so pairs of them are never written out.
     """
     key = ["zipcode", "bedrooms", "sqft"]
-    offers = (detail.where("price is not null").groupBy(
+    offers = (detail.where("price is not null and zipcode is not null and bedrooms_final is not null "
+                           "and SqFt_final >= 0").groupBy(
         "zipcode", F.col("bedrooms_final").alias("bedrooms"), F.col("SqFt_final").alias("space"), "price")
         .agg(F.count("*").alias("n")))
-    close = F.abs(F.col("space") - F.col("sqft")) * 10 <= F.col("sqft")
-    asked = current.select(*key).dropna().distinct()
-    found = (asked.join(offers, ["zipcode", "bedrooms"]).where(close).groupBy(*key)
-             .agg(F.sum("n").alias("comparables"), F.percentile("price", F.lit(0.5), F.col("n")).alias("estimate")))
+
+    def band(size: Column) -> Column:
+        return F.floor(F.log(F.greatest(size, F.lit(1e-9))) / SIZE_BAND)
+
+    # An offer fits homes from 1/1.1 to 1/0.9 of its space; the margins cover rounding.
+    bands = F.sequence(band(F.col("space") / 1.1001), band(F.col("space") / 0.8999))
+    blocks = max(int(detail.sparkSession.conf.get("spark.sql.shuffle.partitions")), detail.count() // BLOCK_ROWS)
+    block = F.pmod(F.xxhash64("zipcode", "bedrooms", "band"), F.lit(blocks)).alias("block")
+    asked = current.select(*key).dropna().where("sqft >= 0").distinct().withColumn("band", band(F.col("sqft")))
+    found = (asked.select(*key, "band", block).groupBy("block")
+             .cogroup(offers.withColumn("band", F.explode(bands)).select(
+                 "zipcode", "bedrooms", "band", "space", "price", "n", block).groupBy("block"))
+             .applyInPandas(_comparable_medians, "zipcode string, bedrooms double, sqft double, "
+                                                 "comparables long, estimate double"))
     return current.join(found, key, "left").select(
         "listing_id", "zipcode", F.coalesce("comparables", F.lit(0).cast("long")).alias("comparables"), "estimate")
 

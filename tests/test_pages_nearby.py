@@ -1,5 +1,8 @@
 """Whole ZIP pages, places near homes, misspelt addresses and comparable prices."""
 
+import random
+from statistics import median
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -72,3 +75,22 @@ def test_exact_addresses_keep_their_match(spark, odd_dir):
     found = jobs.misspelt_addresses(spark, odd_dir)
     assert found.agg(F.sum("homes")).first()[0] == unknown.count()
     assert found.where("matched_address = address").count() == 0
+
+
+def test_median_prices_of_a_crowded_zip(spark):
+    """Counts and medians equal plain ones, without a row for each pair of home and offer."""
+    random.seed(3)
+    homes = [(i, "00001", random.choice([1.0, 2.0, None]), random.choice([0.0, None, *map(float, range(80, 125))]))
+             for i in range(300)]
+    offers = [(random.choice(["00001", "1"]), random.choice([1.0, 2.0, None]), float(random.randrange(0, 140)),
+               random.choice([None, *map(float, range(9))])) for _ in range(900)]
+    found = B.comparable_prices(
+        spark.createDataFrame(homes, "listing_id long, zipcode string, bedrooms double, sqft double"),
+        spark.createDataFrame(offers, "zipcode string, bedrooms_final double, SqFt_final double, price double"))
+    expected = []
+    for i, zipcode, bedrooms, sqft in homes:
+        prices = [p for z, b, s, p in offers if None not in (p, bedrooms, sqft) and (z, b) == (zipcode, bedrooms)
+                  and abs(s - sqft) * 10 <= sqft]
+        expected.append((i, zipcode, len(prices), median(prices) if prices else None))
+    assert sorted(map(tuple, found.collect())) == expected
+    assert "percentile" not in found._jdf.queryExecution().optimizedPlan().toString()
