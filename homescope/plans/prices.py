@@ -13,9 +13,13 @@ from pyspark.sql import functions as F
 from homescope.constants import HPI_LOWER_PAD, HPI_UPPER_PAD
 from homescope.functions.numeric import nan_to_null, safe_ratio, to_fraction
 from homescope.operators.ranking import average_rank, metric_range
+from homescope.operators.tiles import tiles
+from homescope.session import shared_root
 
 # Largest gap, in percent points, tolerated between a stored and an implied change.
 CHANGE_TOLERANCE = 0.01
+# Focus ZIPs and series rows in a tile, and pairs of tiles that one task writes out.
+FOCUS_TILE, SERIES_TILE, TASK_PAIRS = 256, 2048, 32
 
 
 def price_history(prices: DataFrame, cbsa: int | None = None) -> DataFrame:
@@ -72,17 +76,21 @@ def flag_focus(df: DataFrame, focus_zipcode: str) -> DataFrame:
 def recommendation_price_context(history: DataFrame, focus: DataFrame) -> DataFrame:
     """Each focus ZIP with every metro peer's series, the focus ZIP flagged.
 
-    The focus side has at most one row per ZIP code. Adaptive execution
-    measures it after its de-duplication and broadcasts it, so the history
-    is streamed past it and the hot metro is never gathered in one task; if
-    it were ever too large, the join falls back to a shuffle join whose hot
-    metro partition the skew-join handling splits.
+    The result holds all pairs within a metro. Pairs of tiles are dealt out
+    evenly before they are written out as rows, over as many tasks as their
+    number asks for, so no task's share grows with a metro.
     """
+    spark = history.sparkSession
+    shared_root(spark)
     metro_of = (history.join(focus, "zipcode", "left_semi")
-                .select(F.col("zipcode").alias("focus_zipcode"), F.col("cbsa").alias("_fc"))
-                .distinct())
-    joined = history.join(metro_of, history["cbsa"] == metro_of["_fc"])
-    return joined.select("focus_zipcode", "zipcode", "years", "hpi",
+                .select("cbsa", F.col("zipcode").alias("focus_zipcode")).distinct())
+    series = history.select("cbsa", F.struct("zipcode", "years", "hpi").alias("peer"))
+    pairs = (tiles(metro_of, "cbsa", ["focus_zipcode"], FOCUS_TILE).checkpoint()
+             .join(tiles(series, "cbsa", ["peer"], SERIES_TILE).checkpoint(), "cbsa"))
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), pairs.count() // TASK_PAIRS)
+    rows = (pairs.repartition(tasks).withColumn("focus_zipcode", F.explode("focus_zipcode"))
+            .select("focus_zipcode", F.inline("peer")))
+    return rows.select("focus_zipcode", "zipcode", "years", "hpi",
                          (F.col("zipcode") == F.col("focus_zipcode")).alias("is_focus"))
 
 

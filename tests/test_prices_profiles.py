@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from homescope import jobs
 from homescope.plans import prices as P
@@ -38,3 +39,14 @@ CASES = [
 def test_matches_reference_sql(spark, request, folder, name, sql):
     src = request.getfixturevalue(folder)
     assert_same(getattr(jobs, name)(spark, src), sql, src)
+
+
+def test_price_context_of_a_large_metro_is_spread_over_tasks(spark):
+    history = spark.range(0, 20_000, 1, 1).selectExpr(
+        "1 as cbsa", "lpad(id div 10, 5, '0') as zipcode", "cast(2000 + id % 10 as int) as years",
+        "cast(id as double) as hpi")
+    focus = history.select("zipcode").where("zipcode < '00600'").distinct()
+    found = P.recommendation_price_context(history, focus)
+    shares = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(shares) == 600 * 20_000 and max(shares) < sum(shares) / 4
+    assert found.where("is_focus").count() == 600 * 10
