@@ -1,8 +1,9 @@
 """Where current homes are: what lies close to them, and misspelt addresses.
 
 Homes get the geocoder's first answer for their full address. Places within a
-distance are found by a grid of cubes over the sphere, and addresses with a
-typing error by what is left of them without the misspelt word.
+distance are counted within the cubes of a grid over the sphere, by small groups
+of neighbours, and addresses with a typing error are found by what is left of
+them without the misspelt word.
 """
 
 from __future__ import annotations
@@ -19,6 +20,12 @@ from homescope.plans.places import LISTING_UPSERT_SQL
 
 EARTH_KM = 6371.0
 NEAR_KM = 1.0
+# Side of a cube of the grid, as a multiple of the distance asked for.
+CUBE_SIDE = 4
+# A task compares at most about this many homes and places of a cube at a time.
+PART_ROWS = 100_000
+# Homes, and places, that are judged together by the ball around them.
+BALL_ROWS = 64
 LEAST_LETTERS = 5
 # Homes of a like size: a band's upper end is e ** SIZE_BAND times its lower end.
 SIZE_BAND = 0.25
@@ -37,22 +44,84 @@ def located_homes(current: DataFrame, geocodes: DataFrame) -> DataFrame:
     return homes.join(first_hits(geocodes), "address", "left").select("listing_id", "address", "lat", "lon")
 
 
-def _cube(lat: str, lon: str, size_km: float) -> list[Column]:
+def _cube(lat: str, lon: str, size_km: float, shift_km: float = 0.0) -> list[Column]:
     """Number of the cube that holds a point, in three directions from the centre of the earth.
 
-    Points at most ``size_km`` apart lie in the same or in touching cubes, everywhere on earth.
+    ``shift_km`` moves the point in all three, for the first and last cube that it reaches.
     """
     lat, lon = F.radians(lat), F.radians(lon)
     axes = [F.cos(lat) * F.cos(lon), F.cos(lat) * F.sin(lon), F.sin(lat)]
-    return [F.floor(a * EARTH_KM / size_km) for a in axes]
+    return [F.floor((a * EARTH_KM + shift_km) / size_km) for a in axes]
 
 
-def distance_km(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column:
-    """Distance along the surface of the earth (haversine)."""
-    a, b = F.radians(lat_a), F.radians(lat_b)
-    half = (F.pow(F.sin((b - a) / 2), 2)
-            + F.cos(a) * F.cos(b) * F.pow(F.sin((F.radians(lon_b) - F.radians(lon_a)) / 2), 2))
-    return 2 * EARTH_KM * F.asin(F.sqrt(half))
+def _on_earth(points: pd.DataFrame) -> np.ndarray:
+    """The points' positions from the centre of the earth, in km."""
+    lat, lon = np.radians(points["lat"].to_numpy()), np.radians(points["lon"].to_numpy())
+    return EARTH_KM * np.stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)], axis=1)
+
+
+def _neighbours(points: np.ndarray) -> np.ndarray:
+    """Row numbers in groups of up to ``BALL_ROWS`` near points, all of one length.
+
+    Halves are split along their widest side. Numbers from ``len(points)`` on
+    only fill up groups; modulo that length they are rows again.
+    """
+    splits = int(np.ceil(np.log2(max(len(points) / BALL_ROWS, 1))))
+    groups = np.arange(-(-len(points) >> splits) << splits).reshape(1, -1)
+    for _ in range(splits):
+        held = points[groups % len(points)]
+        widest = np.ptp(held, axis=1).argmax(axis=1)[:, None, None]
+        half = groups.shape[1] // 2
+        order = np.argpartition(np.take_along_axis(held, widest, axis=2)[..., 0], half, axis=1)
+        groups = np.take_along_axis(groups, order, axis=1).reshape(-1, half)
+    return groups
+
+
+def _balls(groups: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Centre and radius of a ball around each group of points."""
+    centres = (groups.min(axis=1) + groups.max(axis=1)) / 2
+    return centres, np.sqrt(((groups - centres[:, None]) ** 2).sum(axis=2).max(axis=1))
+
+
+def _sums_within(asked: np.ndarray, points: np.ndarray, weights: np.ndarray, reach: float) -> np.ndarray:
+    """For each asked point the summed weights of the points at most ``reach`` away in a straight line.
+
+    Groups of points that lie wholly within reach of a group of asked points are
+    added as one, those wholly beyond are left out, and only the points of
+    groups on the edge are compared one by one.
+    """
+    homes, places = _neighbours(asked), _neighbours(points)
+    weights = np.where((places < len(points))[..., None], weights[places % len(points)], 0.0)
+    totals = weights.sum(axis=1)
+    homes %= len(asked)
+    asked, points = asked[homes], points[places % len(points)]
+    centres, radii = _balls(points)
+    # |a - p|^2 <= reach^2 as one product: a * -2p + |p|^2 <= reach^2 - |a|^2.
+    limits = reach ** 2 - (asked ** 2).sum(axis=2, keepdims=True)
+    factors = np.concatenate([-2 * points, (points ** 2).sum(axis=2, keepdims=True)], axis=2)
+    sums = np.empty((homes.max() + 1, weights.shape[2]))
+    for rows, group, limit, centre, radius in zip(homes, asked, limits, *_balls(asked)):
+        apart = np.sqrt(((centres - centre) ** 2).sum(axis=1))
+        spread = radii + radius + 1e-9  # the margin covers rounding
+        inside = apart + spread <= reach
+        edge = np.flatnonzero(~inside & (apart - spread <= reach))
+        near = np.insert(group, 3, 1, axis=1) @ factors[edge].reshape(-1, 4).T <= limit
+        sums[rows] = inside.astype(float) @ totals + near.astype(float) @ weights[edge].reshape(-1, weights.shape[2])
+    return sums
+
+
+def _near_counts(homes: pd.DataFrame, places: pd.DataFrame, km: float) -> pd.DataFrame:
+    """Places of each term at most ``km`` from each home of a block, among those of the home's own ``part``."""
+    asked, points, weights = _on_earth(homes), _on_earth(places), places[BUSINESS_TERMS].to_numpy(float)
+    straight = 2 * EARTH_KM * np.sin(min(km / (2 * EARTH_KM), np.pi / 2))
+    sums, held = np.zeros((len(homes), len(BUSINESS_TERMS)), np.int64), places.groupby("part").indices
+    for part, rows in homes.groupby("part").indices.items():
+        if part in held:
+            # Positions from one of the homes keep more digits than those from the centre of the earth.
+            near, origin = held[part], asked[rows[0]]
+            sums[rows] = _sums_within(asked[rows] - origin, points[near] - origin, weights[near], straight)
+    found = homes[["lat", "lon"]].assign(**dict(zip(BUSINESS_TERMS, sums.T)))
+    return found[sums.any(axis=1)]
 
 
 def businesses_near_homes(current: DataFrame, geocodes: DataFrame, yelp: DataFrame,
@@ -60,25 +129,42 @@ def businesses_near_homes(current: DataFrame, geocodes: DataFrame, yelp: DataFra
     """Food and fun places at most ``km`` from each current home, across ZIP borders.
 
     Places that share a point are counted first, and homes that share one are
-    looked up once, so a crowded building is compared as a single point. Homes
-    without coordinates have null counts.
+    looked up once, so a crowded building is compared as a single point. Each
+    place goes to all cubes within its reach. Crowded cubes are dealt out in
+    parts, and every part of the homes meets every part of the places. Pairs of
+    home and place are never written out. Homes without coordinates have null
+    counts.
     """
     homes = located_homes(current, geocodes)
-    places = (yelp.select(norm_term("term").alias("term"), "name", F.col("latitude").alias("_lat"),
-                          F.col("longitude").alias("_lon"))
-              .where(F.col("term").isin(BUSINESS_TERMS) & (F.col("_lat") != 0)).distinct()
-              .groupBy("_lat", "_lon").agg(*[F.count_if(F.col("term") == t).alias(t) for t in BUSINESS_TERMS]))
-    around = F.array(*(F.lit(i) for i in (-1, 0, 1)))
-    x, y, z = _cube("_lat", "_lon", km)
-    reach = (places.withColumns({"x": x, "y": y, "z": z})
-             .withColumn("dx", F.explode(around)).withColumn("dy", F.explode(around))
-             .withColumn("dz", F.explode(around))
-             .select("_lat", "_lon", *BUSINESS_TERMS, (F.col("x") + F.col("dx")).alias("x"),
-                     (F.col("y") + F.col("dy")).alias("y"), (F.col("z") + F.col("dz")).alias("z")))
-    points = homes.where("lat is not null and lon is not null").select("lat", "lon").distinct()
-    x, y, z = _cube("lat", "lon", km)
-    counts = (points.withColumns({"x": x, "y": y, "z": z}).join(reach, ["x", "y", "z"])
-              .where(distance_km("lat", "lon", "_lat", "_lon") <= km)
+    cube, real = ["x", "y", "z"], ~F.isnan(F.cos("lat") + F.cos("lon"))
+    places = (yelp.select(norm_term("term").alias("term"), "name", F.col("latitude").alias("lat"),
+                          F.col("longitude").alias("lon"))
+              .where(F.col("term").isin(BUSINESS_TERMS) & (F.col("lat") != 0) & real).distinct()
+              .groupBy("lat", "lon").agg(*[F.count_if(F.col("term") == t).alias(t) for t in BUSINESS_TERMS]))
+    size, margin = CUBE_SIDE * km, 1.001 * km
+    for axis, first, last in zip(cube, _cube("lat", "lon", size, -margin), _cube("lat", "lon", size, margin)):
+        places = places.withColumn(axis, F.explode(F.sequence(first, last)))
+    points = (homes.where(F.col("lat").isNotNull() & F.col("lon").isNotNull() & real).select("lat", "lon").distinct()
+              .withColumns(dict(zip(cube, _cube("lat", "lon", size)))))
+
+    def parts(df: DataFrame, name: str) -> DataFrame:
+        return df.groupBy(cube).agg(F.ceil(F.count("*") / PART_ROWS).alias(name))
+
+    shared = parts(points, "home_parts").join(parts(places, "place_parts"), cube)
+    blocks = max(int(yelp.sparkSession.conf.get("spark.sql.shuffle.partitions")),
+                 (yelp.count() + geocodes.count()) // BLOCK_ROWS)
+
+    def dealt(df: DataFrame, own: str, other: str, *columns: str):
+        part = F.concat_ws(" ", *cube, "home_parts", "place_parts")
+        return (df.join(shared, cube).withColumn(own, F.pmod(F.xxhash64("lat", "lon"), own) + 1)
+                .withColumn(other, F.explode(F.sequence(F.lit(1), other)))
+                .select("lat", "lon", *columns, part.alias("part"))
+                .withColumn("block", F.pmod(F.xxhash64("part"), F.lit(blocks))).groupBy("block"))
+
+    counts = (dealt(points, "home_parts", "place_parts")
+              .cogroup(dealt(places, "place_parts", "home_parts", *BUSINESS_TERMS))
+              .applyInPandas(lambda a, b: _near_counts(a, b, km),
+                             ", ".join(["lat double, lon double", *[f"{t} long" for t in BUSINESS_TERMS]]))
               .groupBy("lat", "lon").agg(*[F.sum(t).alias(t) for t in BUSINESS_TERMS]))
     found = [F.when(F.col("lat").isNotNull(), F.coalesce(t, F.lit(0).cast("long"))).alias(t) for t in BUSINESS_TERMS]
     return homes.join(counts, ["lat", "lon"], "left").select("listing_id", "lat", "lon", *found)

@@ -3,6 +3,7 @@
 import random
 from statistics import median
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -54,6 +55,29 @@ def test_places_across_the_date_line_and_near_a_pole(spark):
     assert got == {1: (1, 0), 2: (0, 1), 3: (None, None)}
 
 
+def test_places_near_the_homes_of_a_crowded_town(spark, monkeypatch):
+    """Counts equal plain ones, without a row for each pair of home and place (made-up points)."""
+    monkeypatch.setattr(B, "PART_ROWS", 500)
+    rng = np.random.default_rng(5)
+    home = np.column_stack([rng.normal(33.5, 0.02, 1500), rng.normal(-84.5, 0.02, 1500)]).round(4)
+    place = np.column_stack([rng.normal(33.5, 0.02, 4000), rng.normal(-84.5, 0.02, 4000)]).round(6)
+    term = rng.choice(["food", "fun"], 4000)
+    current = spark.createDataFrame([(i, str(i), None, None, None) for i in range(1500)],
+                                    "listing_id long, streetAddress string, city string, state string, zipcode string")
+    geocodes = spark.createDataFrame([(str(i), 0, *at) for i, at in enumerate(home.tolist())],
+                                     "address string, hit_rank int, lat double, lon double")
+    yelp = spark.createDataFrame([(t, str(i), *at) for i, (t, at) in enumerate(zip(term.tolist(), place.tolist()))],
+                                 "term string, name string, latitude double, longitude double")
+    found = B.businesses_near_homes(current, geocodes, yelp)
+    (lat, lon), (lat_b, lon_b) = np.radians(home).T[:, :, None], np.radians(place).T[:, None]
+    half = np.sin((lat_b - lat) / 2) ** 2 + np.cos(lat) * np.cos(lat_b) * np.sin((lon_b - lon) / 2) ** 2
+    near = 2 * 6371 * np.arcsin(np.sqrt(half)) <= 1
+    expected = [(i, int((row & (term == "food")).sum()), int((row & (term == "fun")).sum())) for i, row in enumerate(near)]
+    assert sorted((r.listing_id, r.food, r.fun) for r in found.collect()) == expected
+    assert max(food for _, food, _ in expected) > 100
+    assert "ASIN" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_typing_errors_are_found(spark):
     """Made-up addresses with one typing error each, and others that must not match."""
     street = ["12 Juniper Lane", "12 Junipre Lane", "12 Junper Lane", "12 Junipper Lane", "12 Jumiper Lane", "12 JUNIPER  lane",
